@@ -1,0 +1,28 @@
+"""Join helpers for dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast to every task; beyond it the
+# join falls back to a shuffle join chosen by the optimizer.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check runs a count over the dimension (never over the fact table),
+    so a dimension that grows past the bound is joined with a shuffle
+    instead of exhausting executor memory.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
+def suffixed(dim: DataFrame, key: str, suffix: str, key_alias: str) -> DataFrame:
+    """Rename every non-key column of ``dim`` with ``suffix``; the key becomes ``key_alias``."""
+    return dim.select(F.col(key).alias(key_alias),
+                      *[F.col(c).alias(f"{c}{suffix}") for c in dim.columns if c != key])
