@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hackney.functions.numeric import safe_ratio
 from hackney.functions.time import month_start
+from hackney.plans.cleaning import TYPED_TRIPS_SQL
 from hackney.operators.quality import audit_scope, any_rule, broken_rules, ordered, rule
 from hackney.session import new_output_dir
 from hackney.sources.tables import read_table
@@ -136,3 +137,86 @@ def dataset_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.min("first_pickup").alias("first_pickup"), F.max("last_pickup").alias("last_pickup"))
             .select(F.lit(s.name).alias("service"), "rows", "bytes", "first_pickup", "last_pickup"))
     return _union(frames)
+
+
+# SQL statements of the audit jobs, for checks against an independent engine.
+_TAXI_RULES_SQL = {
+    "zero_duration": "{p} = {d}", "negative_duration": "{p} > {d}",
+    "distance_nonpositive": "{dist} <= 0", "distance_over_100": "{dist} > 100",
+    "no_passengers": "passenger_count = 0", "trip_time_nonpositive": "trip_time <= 0",
+    "fare_nonpositive": "{fare} <= 0", "fare_over_350": "{fare} > 350",
+}
+_AUDIT_SERVICES_SQL = (
+    ("yellow", "yellow_typed", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance",
+     "fare_amount", "passenger_count", "PULocationID", "DOLocationID", 2012, 2024,
+     ("zero_duration", "negative_duration", "distance_nonpositive", "distance_over_100",
+      "no_passengers", "fare_nonpositive", "fare_over_350")),
+    ("green", "green_typed", "lpep_pickup_datetime", "lpep_dropoff_datetime", "trip_distance",
+     "fare_amount", "passenger_count", "PULocationID", "DOLocationID", 2014, 2024,
+     ("zero_duration", "negative_duration", "distance_nonpositive", "distance_over_100",
+      "no_passengers", "fare_nonpositive", "fare_over_350")),
+    ("fhv", "fhv_typed", "pickup_datetime", "dropOff_datetime", "NULL", "NULL", "NULL",
+     "PUlocationID", "DOlocationID", 2015, 2024, ("zero_duration", "negative_duration")),
+    ("hvfhv", "hvfhv_typed", "pickup_datetime", "dropoff_datetime", "trip_miles",
+     "base_passenger_fare", "NULL", "PULocationID", "DOLocationID", 2021, 2024,
+     ("zero_duration", "negative_duration", "distance_nonpositive", "distance_over_100",
+      "trip_time_nonpositive", "fare_nonpositive", "fare_over_350")),
+)
+
+
+def _rule_sql(name: str, p: str, d: str, dist: str, fare: str) -> str:
+    return "coalesce(" + _TAXI_RULES_SQL[name].format(p=p, d=d, dist=dist, fare=fare) + ", false)"
+
+
+def _audit_rows_sql() -> str:
+    parts = []
+    for (svc, table, p, d, dist, fare, pas, pu, do, lo, hi, names) in _AUDIT_SERVICES_SQL:
+        flags = ", ".join(f"{_rule_sql(n, p, d, dist, fare)} AS {n}" for n in names)
+        missing = ", ".join(f"false AS {n}" for n in _TAXI_RULES_SQL if n not in names)
+        parts.append(
+            f"SELECT '{svc}' AS service, year, {p} AS pickup_datetime, {d} AS dropoff_datetime, "
+            f"{pu} AS pu_location_id, {do} AS do_location_id, CAST({dist} AS DOUBLE) AS trip_distance, "
+            f"CAST({fare} AS DOUBLE) AS fare_amount, CAST({pas} AS DOUBLE) AS passenger_count, "
+            f"{flags}{', ' + missing if missing else ''} "
+            f"FROM {table} WHERE year BETWEEN {lo} AND {hi}")
+    return "\n  UNION ALL BY NAME ".join(parts)
+
+
+_RULE_NAMES_SQL = ("zero_duration", "negative_duration", "distance_nonpositive",
+                   "distance_over_100", "no_passengers", "trip_time_nonpositive",
+                   "fare_nonpositive", "fare_over_350")
+_ANY_RULE_SQL = " OR ".join(_RULE_NAMES_SQL)
+AUDIT_ROWS_SQL = TYPED_TRIPS_SQL + ",\naudit_rows AS (\n  " + _audit_rows_sql() + "\n)\n"
+
+AUDIT_QUALITY_BY_YEAR_SQL = AUDIT_ROWS_SQL + f"""
+SELECT service, year, count(*) FILTER (WHERE {_ANY_RULE_SQL}) AS problem_rows, count(*) AS total_rows,
+       count(*) FILTER (WHERE {_ANY_RULE_SQL}) / count(*) AS ratio
+FROM audit_rows GROUP BY 1, 2"""
+
+FLAG_PROBLEM_ROWS_SQL = AUDIT_ROWS_SQL + """
+SELECT service, year, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id,
+       trip_distance, fare_amount, passenger_count,
+       list_filter([""" + ", ".join(f"CASE WHEN {n} THEN '{n}' END" for n in _RULE_NAMES_SQL) + \
+    f"""], lambda x: x IS NOT NULL) AS broken_rules
+FROM audit_rows WHERE {_ANY_RULE_SQL}"""
+
+_SERVICE_RULES_SQL = " UNION ALL ".join(
+    f"SELECT '{svc}' AS service, '{n}' AS rule" for (svc, *_, names) in _AUDIT_SERVICES_SQL
+    for n in names)
+
+QUALITY_BY_MONTH_AND_RULE_SQL = AUDIT_ROWS_SQL + f""",
+months AS (
+  SELECT service, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS total_rows,
+""" + ",\n".join(f"    count(*) FILTER (WHERE {n}) AS {n}" for n in _RULE_NAMES_SQL) + f"""
+  FROM audit_rows GROUP BY 1, 2
+),
+long AS (UNPIVOT months ON {', '.join(_RULE_NAMES_SQL)} INTO NAME rule VALUE broken_rows)
+SELECT l.service, l.month, l.rule, l.broken_rows, l.total_rows, l.broken_rows / l.total_rows AS share
+FROM long l JOIN ({_SERVICE_RULES_SQL}) r ON r.service = l.service AND r.rule = l.rule"""
+
+OUT_OF_RANGE_YEARS_SQL = TYPED_TRIPS_SQL + """
+SELECT 'yellow' AS service, year, count(*) AS rows FROM yellow_typed
+WHERE year NOT BETWEEN 2012 AND 2024 GROUP BY 1, 2
+UNION ALL SELECT 'green', year, count(*) FROM green_typed WHERE year NOT BETWEEN 2014 AND 2024 GROUP BY 1, 2
+UNION ALL SELECT 'fhv', year, count(*) FROM fhv_typed WHERE year NOT BETWEEN 2015 AND 2024 GROUP BY 1, 2
+UNION ALL SELECT 'hvfhv', year, count(*) FROM hvfhv_typed WHERE year NOT BETWEEN 2019 AND 2024 GROUP BY 1, 2"""

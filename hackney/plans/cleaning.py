@@ -124,3 +124,148 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "service", F.col("year").cast("int").alias("year"), "read_rows", "kept_rows",
         (F.col("read_rows") - F.col("kept_rows")).alias("dropped_rows"),
         safe_ratio(F.col("kept_rows"), F.col("read_rows")).alias("kept_share"))
+
+
+# SQL statement of the typed, NaN-free service tables and the cleaned,
+# unified trips, used to check the Spark plans against an independent engine.
+TYPED_TRIPS_SQL = """
+WITH
+yellow_typed AS (
+  SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+         CASE WHEN isnan(passenger_count) THEN NULL ELSE CAST(passenger_count AS DOUBLE) END AS passenger_count,
+         CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
+         CAST(PULocationID AS INTEGER) AS PULocationID, CAST(DOLocationID AS INTEGER) AS DOLocationID,
+         CAST(payment_type AS BIGINT) AS payment_type,
+         CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
+         CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip_amount,
+         CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount,
+         CASE WHEN isnan(airport_fee) THEN NULL ELSE CAST(airport_fee AS DOUBLE) END AS airport_fee,
+         CAST(year(tpep_pickup_datetime) AS INTEGER) AS year
+  FROM yellow_trips
+  UNION ALL
+  SELECT tpep_pickup_datetime, tpep_dropoff_datetime, CAST(passenger_count AS DOUBLE),
+         CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END,
+         CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER), CAST(payment_type AS BIGINT),
+         CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END,
+         CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END,
+         CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END,
+         CAST(airport_fee AS DOUBLE), CAST(year(tpep_pickup_datetime) AS INTEGER)
+  FROM yellow_trips_legacy
+),
+green_typed AS (
+  SELECT lpep_pickup_datetime, lpep_dropoff_datetime, CAST(PULocationID AS INTEGER) AS PULocationID,
+         CAST(DOLocationID AS INTEGER) AS DOLocationID,
+         CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS passenger_count,
+         CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
+         CAST(payment_type AS BIGINT) AS payment_type,
+         CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
+         CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount,
+         CAST(trip_type AS BIGINT) AS trip_type, CAST(year(lpep_pickup_datetime) AS INTEGER) AS year
+  FROM green_trips
+),
+fhv_typed AS (
+  SELECT dispatching_base_num, pickup_datetime, dropOff_datetime, CAST(PUlocationID AS INTEGER) AS PUlocationID,
+         CAST(DOlocationID AS INTEGER) AS DOlocationID, CAST(SR_Flag AS BIGINT) AS SR_Flag,
+         CAST(year(pickup_datetime) AS INTEGER) AS year
+  FROM fhv_trips
+),
+hvfhv_typed AS (
+  SELECT hvfhs_license_num, request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime,
+         CAST(PULocationID AS INTEGER) AS PULocationID, CAST(DOLocationID AS INTEGER) AS DOLocationID,
+         CASE WHEN isnan(trip_miles) THEN NULL ELSE trip_miles END AS trip_miles,
+         CAST(trip_time AS BIGINT) AS trip_time,
+         CASE WHEN isnan(tolls) THEN NULL ELSE tolls END AS tolls,
+         CASE WHEN isnan(bcf) THEN NULL ELSE bcf END AS bcf,
+         CASE WHEN isnan(sales_tax) THEN NULL ELSE sales_tax END AS sales_tax,
+         CASE WHEN isnan(congestion_surcharge) THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
+         CASE WHEN isnan(airport_fee) THEN NULL ELSE airport_fee END AS airport_fee,
+         CASE WHEN isnan(base_passenger_fare) THEN NULL ELSE base_passenger_fare END AS base_passenger_fare,
+         CASE WHEN isnan(tips) THEN NULL ELSE tips END AS tips,
+         CAST(year(pickup_datetime) AS INTEGER) AS year
+  FROM hvfhv_trips
+),
+yellow_clean AS (
+  SELECT * FROM yellow_typed
+  WHERE (year BETWEEN 2012 AND 2024 OR year IS NULL)
+    AND NOT (coalesce(tpep_pickup_datetime = tpep_dropoff_datetime, false)
+          OR coalesce(tpep_pickup_datetime > tpep_dropoff_datetime, false)
+          OR coalesce(trip_distance <= 0, false) OR coalesce(trip_distance > 100, false)
+          OR coalesce(passenger_count = 0, false) OR coalesce(passenger_count >= 10, false)
+          OR coalesce(fare_amount <= 0, false) OR coalesce(fare_amount > 350, false))
+),
+green_clean AS (
+  SELECT * FROM green_typed
+  WHERE (year BETWEEN 2014 AND 2024 OR year IS NULL)
+    AND NOT (coalesce(lpep_pickup_datetime = lpep_dropoff_datetime, false)
+          OR coalesce(lpep_pickup_datetime > lpep_dropoff_datetime, false)
+          OR coalesce(trip_distance <= 0, false) OR coalesce(trip_distance > 100, false)
+          OR coalesce(passenger_count = 0, false) OR coalesce(passenger_count >= 10, false)
+          OR coalesce(fare_amount <= 0, false) OR coalesce(fare_amount > 350, false))
+),
+fhv_clean AS (
+  SELECT * FROM fhv_typed
+  WHERE (year BETWEEN 2015 AND 2024 OR year IS NULL)
+    AND NOT (coalesce(pickup_datetime = dropOff_datetime, false)
+          OR coalesce(pickup_datetime > dropOff_datetime, false))
+),
+hvfhv_clean AS (
+  SELECT * FROM hvfhv_typed
+  WHERE (year BETWEEN 2019 AND 2024 OR year IS NULL)
+    AND NOT (coalesce(pickup_datetime = dropoff_datetime, false)
+          OR coalesce(pickup_datetime > dropoff_datetime, false)
+          OR coalesce(trip_miles <= 0, false) OR coalesce(trip_miles > 100, false)
+          OR coalesce(trip_time <= 0, false)
+          OR coalesce(base_passenger_fare <= 0, false) OR coalesce(base_passenger_fare > 350, false))
+),
+unified AS (
+  SELECT 'yellow' AS service, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+         PULocationID AS pu_location_id, DOLocationID AS do_location_id, trip_distance, fare_amount,
+         tip_amount, passenger_count, total_amount, year
+  FROM yellow_clean
+  UNION ALL
+  SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+         fare_amount, CAST(NULL AS DOUBLE), passenger_count, total_amount, year
+  FROM green_clean
+  UNION ALL
+  SELECT 'fhv', pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID, CAST(NULL AS DOUBLE),
+         CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), year
+  FROM fhv_clean
+  UNION ALL
+  SELECT 'hvfhv', pickup_datetime, dropoff_datetime, PULocationID, DOLocationID, trip_miles,
+         base_passenger_fare, tips, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), year
+  FROM hvfhv_clean
+)
+"""
+
+CLEAN_YELLOW_TRIPS_SQL = TYPED_TRIPS_SQL + "SELECT * FROM yellow_clean"
+CLEAN_GREEN_TRIPS_SQL = TYPED_TRIPS_SQL + "SELECT * FROM green_clean"
+CLEAN_FHV_TRIPS_SQL = TYPED_TRIPS_SQL + "SELECT * FROM fhv_clean"
+CLEAN_HVFHV_TRIPS_SQL = TYPED_TRIPS_SQL + """
+SELECT hvfhs_license_num, request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime,
+       PULocationID, DOLocationID, trip_miles, trip_time, tolls, bcf, sales_tax, congestion_surcharge,
+       airport_fee, base_passenger_fare, tips, year
+FROM hvfhv_clean"""
+PARTITION_YELLOW_SQL = TYPED_TRIPS_SQL + "SELECT * FROM yellow_typed"
+PARTITION_GREEN_SQL = TYPED_TRIPS_SQL + "SELECT * FROM green_typed"
+PARTITION_FHV_SQL = TYPED_TRIPS_SQL + "SELECT * FROM fhv_typed"
+PARTITION_HVFHV_SQL = TYPED_TRIPS_SQL + """
+SELECT hvfhs_license_num, request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime,
+       PULocationID, DOLocationID, trip_miles, tolls, bcf, sales_tax, congestion_surcharge,
+       airport_fee, base_passenger_fare, tips, year
+FROM hvfhv_typed"""
+UNIFIED_TRIPS_SQL = TYPED_TRIPS_SQL + "SELECT * FROM unified"
+
+CLEANING_SUMMARY_SQL = TYPED_TRIPS_SQL + """,
+read_counts AS (
+  SELECT 'yellow' AS service, year, count(*) AS read_rows FROM yellow_typed GROUP BY year
+  UNION ALL SELECT 'green', year, count(*) FROM green_typed GROUP BY year
+  UNION ALL SELECT 'fhv', year, count(*) FROM fhv_typed GROUP BY year
+  UNION ALL SELECT 'hvfhv', year, count(*) FROM hvfhv_typed GROUP BY year
+),
+kept_counts AS (SELECT service, year, count(*) AS kept_rows FROM unified GROUP BY service, year)
+SELECT r.service, r.year, r.read_rows, coalesce(k.kept_rows, 0) AS kept_rows,
+       r.read_rows - coalesce(k.kept_rows, 0) AS dropped_rows,
+       coalesce(k.kept_rows, 0) / r.read_rows AS kept_share
+FROM read_counts r LEFT JOIN kept_counts k
+  ON r.service = k.service AND r.year IS NOT DISTINCT FROM k.year
+"""

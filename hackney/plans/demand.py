@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hackney.functions.numeric import safe_ratio
 from hackney.functions.time import duration_seconds, month_start, round_to_hour
 from hackney.operators.ranking import share_of_total, top_k_per_group
-from hackney.plans.cleaning import unified_trips
+from hackney.plans.cleaning import TYPED_TRIPS_SQL, unified_trips
 from hackney.plans.weather import calendar, hourly_weather_table, with_holiday
 from hackney.sources.dimensions import read_zones
 from hackney.sources.trips import GREEN, HVFHV, SERVICES, YELLOW
@@ -218,3 +218,127 @@ def holiday_demand_by_service(spark: SparkSession, tables_dir: str) -> DataFrame
     return per_date.groupBy("service", "is_holiday").agg(
         F.count(F.lit(1)).alias("days"), F.avg("rides").alias("mean_daily_rides")
     ).orderBy("service", "is_holiday")
+
+
+# SQL statements of the same analytics over the unified cleaned trips, for checks.
+_U = TYPED_TRIPS_SQL
+_DURATION_SQL = "date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1000000.0"
+
+RIDES_PER_MONTH_SQL = _U + """
+SELECT service, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS rides
+FROM unified GROUP BY 1, 2 ORDER BY 1, 2"""
+
+MARKET_SHARE_BY_MONTH_SQL = _U + """
+SELECT month, yellow_rides, green_rides, fhv_rides, hvfhv_rides, total_rides,
+       yellow_rides / greatest(total_rides, 1) * 100 AS yellow_pct,
+       green_rides / greatest(total_rides, 1) * 100 AS green_pct,
+       fhv_rides / greatest(total_rides, 1) * 100 AS fhv_pct,
+       hvfhv_rides / greatest(total_rides, 1) * 100 AS hvfhv_pct
+FROM (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+             count(*) FILTER (WHERE service = 'yellow') AS yellow_rides,
+             count(*) FILTER (WHERE service = 'green') AS green_rides,
+             count(*) FILTER (WHERE service = 'fhv') AS fhv_rides,
+             count(*) FILTER (WHERE service = 'hvfhv') AS hvfhv_rides,
+             count(*) AS total_rides
+      FROM unified GROUP BY 1)
+ORDER BY month"""
+
+DAILY_RIDES_BY_SERVICE_SQL = _U + """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date,
+       count(*) FILTER (WHERE service = 'yellow') AS yellow_rides,
+       count(*) FILTER (WHERE service = 'green') AS green_rides,
+       count(*) FILTER (WHERE service = 'fhv') AS fhv_rides,
+       count(*) FILTER (WHERE service = 'hvfhv') AS hvfhv_rides,
+       count(*) AS total_rides
+FROM unified GROUP BY 1 ORDER BY 1"""
+
+DEMAND_BY_HOUR_SQL = _U + """
+SELECT service, CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS rides,
+       count(*) / sum(count(*)) OVER (PARTITION BY service) AS share
+FROM unified GROUP BY 1, 2 ORDER BY 1, 2"""
+
+DEMAND_BY_WEEKDAY_SQL = _U + """
+SELECT service, CAST(isodow(pickup_datetime) - 1 AS INTEGER) AS weekday, count(*) AS rides,
+       count(*) / sum(count(*)) OVER (PARTITION BY service) AS share
+FROM unified GROUP BY 1, 2 ORDER BY 1, 2"""
+
+DEMAND_BY_MONTH_SQL = _U + """
+SELECT service, CAST(month(pickup_datetime) AS INTEGER) AS month, count(*) AS rides,
+       count(*) / sum(count(*)) OVER (PARTITION BY service) AS share
+FROM unified GROUP BY 1, 2 ORDER BY 1, 2"""
+
+_TOP_ZONES_SQL = _U + """
+SELECT t.service, CAST(t.rank AS INTEGER) AS rank, t.location_id, z.Zone AS zone, z.Borough AS borough,
+       t.rides, t.share
+FROM (SELECT service, {col} AS location_id, count(*) AS rides,
+             count(*) / sum(count(*)) OVER (PARTITION BY service) AS share,
+             row_number() OVER (PARTITION BY service ORDER BY count(*) DESC, {col}) AS rank
+      FROM unified WHERE {col} IS NOT NULL GROUP BY 1, 2) t
+LEFT JOIN taxi_zones z ON z.LocationID = t.location_id
+WHERE t.rank <= 10 ORDER BY 1, 2"""
+TOP_PICKUP_ZONES_SQL = _TOP_ZONES_SQL.format(col="pu_location_id")
+TOP_DROPOFF_ZONES_SQL = _TOP_ZONES_SQL.format(col="do_location_id")
+
+TOP_ROUTES_SQL = _U + f"""
+SELECT service, CAST(rank AS INTEGER) AS rank, pu_location_id, do_location_id, rides, mean_distance,
+       mean_minutes, mean_fare, passengers, pu_location_id = do_location_id AS same_zone
+FROM (SELECT service, pu_location_id, do_location_id, count(*) AS rides,
+             avg(trip_distance) AS mean_distance, avg({_DURATION_SQL} / 60) AS mean_minutes,
+             avg(fare_amount) AS mean_fare, sum(passenger_count) AS passengers,
+             row_number() OVER (PARTITION BY service ORDER BY count(*) DESC, pu_location_id,
+                                do_location_id) AS rank
+      FROM unified WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+      GROUP BY 1, 2, 3)
+WHERE rank <= 10 ORDER BY 1, 2"""
+
+PASSENGER_DISTRIBUTION_SQL = _U + """
+SELECT service, passenger_count, count(*) AS rides,
+       count(*) / sum(count(*)) OVER (PARTITION BY service) AS share
+FROM unified WHERE service IN ('yellow', 'green') GROUP BY 1, 2 ORDER BY 1, 2"""
+
+ZONE_FLOW_BALANCE_SQL = _U + """
+SELECT service, location_id, sum(p) AS pickups, sum(d) AS dropoffs, sum(d) - sum(p) AS net_inflow
+FROM (SELECT service, pu_location_id AS location_id, 1 AS p, 0 AS d FROM unified
+      UNION ALL SELECT service, do_location_id, 0, 1 FROM unified)
+WHERE location_id IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+BOROUGH_FLOWS_BY_SERVICE_SQL = _U + """
+SELECT u.service, p.Borough AS borough_pickup, d.Borough AS borough_dropoff, count(*) AS rides,
+       count(*) / sum(count(*)) OVER (PARTITION BY u.service) AS share
+FROM unified u JOIN taxi_zones p ON p.LocationID = u.pu_location_id
+JOIN taxi_zones d ON d.LocationID = u.do_location_id
+GROUP BY 1, 2, 3"""
+
+BOROUGH_TRAVEL_TIME_BY_HOUR_SQL = _U + f"""
+SELECT u.service, p.Borough AS borough_pickup, d.Borough AS borough_dropoff,
+       CAST(hour(u.pickup_datetime) AS INTEGER) AS hour, count(*) AS rides,
+       avg({_DURATION_SQL} / 60) AS mean_minutes,
+       sum(u.trip_distance) / (sum({_DURATION_SQL}) / 3600) AS mean_mph
+FROM unified u JOIN taxi_zones p ON p.LocationID = u.pu_location_id
+JOIN taxi_zones d ON d.LocationID = u.do_location_id
+WHERE u.service IN ('yellow', 'green', 'hvfhv')
+GROUP BY 1, 2, 3, 4"""
+
+
+def _round_hour_sql(ts: str) -> str:
+    """Nearest hour with ties to the even hour, in SQL."""
+    trunc = f"date_trunc('hour', {ts})"
+    into = f"date_diff('microsecond', {trunc}, {ts})"
+    return (f"(CASE WHEN {into} > 1800000000 OR ({into} = 1800000000 AND hour({ts}) % 2 = 1) "
+            f"THEN {trunc} + INTERVAL 1 HOUR ELSE {trunc} END)")
+
+
+HOURLY_RIDES_WITH_WEATHER_SQL = _U + f""",
+weather AS (
+  SELECT {_round_hour_sql('time')} AS hour,
+         avg(CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m END) AS temperature_2m,
+         avg(CASE WHEN isnan(rain) THEN NULL ELSE rain END) AS rain,
+         avg(CASE WHEN isnan(snowfall) THEN NULL ELSE snowfall END) AS snowfall,
+         avg(CASE WHEN isnan(wind_speed_10m) THEN NULL ELSE wind_speed_10m END) AS wind_speed_10m
+  FROM weather_hourly GROUP BY 1
+)
+SELECT c.service, c.hour, c.rides, w.temperature_2m, w.rain, w.snowfall, w.wind_speed_10m
+FROM (SELECT service, {_round_hour_sql('pickup_datetime')} AS hour, count(*) AS rides
+      FROM unified GROUP BY 1, 2) c
+LEFT JOIN weather w ON w.hour = c.hour
+ORDER BY 1, 2"""
