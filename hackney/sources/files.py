@@ -8,7 +8,8 @@ wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 # Upper bound on rows per written file, so one hot partition value (a busy
 # year) is spread over several files instead of one huge file.
@@ -35,17 +36,28 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return df.select(*schema.fieldNames())
 
 
+def csv_text_times(df: DataFrame) -> DataFrame:
+    """Timestamps without zone as ``yyyy-MM-dd HH:mm:ss``, with ``.SSSSSS`` only when nonzero."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, TimestampNTZType):
+            c = F.when(F.date_format(c, "SSSSSS") == "000000", F.date_format(c, "yyyy-MM-dd HH:mm:ss")) \
+                 .otherwise(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               compression: str | None = None) -> str:
-    """Headed CSV with ``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` timestamps and empty NULLs.
+    """Headed CSV: timestamps as ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``, NULL as an empty field.
 
-    ``single_file`` is for small dimension tables only; it funnels the
-    rows through one task.
+    Leading and trailing spaces of text are kept.  ``single_file`` is for
+    small dimension tables only; it funnels the rows through one task.
     """
-    out = df.coalesce(1) if single_file else df
+    out = csv_text_times(df.coalesce(1) if single_file else df)
     writer = (out.write.option("header", "true")
-              .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -56,4 +68,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV written by ``write_csv`` with a declared schema."""
     return (spark.read.option("header", "true")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("nullValue", "").schema(schema).csv(path))
+            .schema(schema).csv(path))
