@@ -135,8 +135,8 @@ class OnlineKMeansStream:
         pending = self.store.read_latest("pending", RIDE_SCHEMA, before=batch_id)
         models = self.store.read_latest("model", MODEL_SCHEMA, before=batch_id).collect()
         model = models[0].asDict() if models else None
-        ordered = (pending.unionByName(rides).orderBy("pickup_datetime", "partition", "offset")
-                   .coalesce(1))
+        ordered = (pending.unionByName(rides).coalesce(1)
+                   .sortWithinPartitions("pickup_datetime", "partition", "offset"))
         steps = ordered.mapInPandas(fit_in_order(model, self.batch_rides), STEP_SCHEMA).persist()
         batches = steps.where(F.col("kind") == "batch").select(*MODEL_SCHEMA.fieldNames())
         new_model = batches.orderBy(F.desc("batch_no")).limit(1)

@@ -28,7 +28,11 @@ from hackney.streaming.state import BatchStore
 
 WINDOW_ROWS = 1000
 METRICS = ("trip_time", "trip_distance", "fare_amount")
-ORDER = [F.desc("pickup_datetime"), F.desc("partition"), F.desc("offset")]
+
+
+def newest_first() -> list:
+    """Order of a key's trips from the newest: pickup time, then partition, then offset."""
+    return [F.desc("pickup_datetime"), F.desc("partition"), F.desc("offset")]
 
 
 @dataclass(frozen=True)
@@ -96,10 +100,10 @@ class RollingStatsStream:
             return
         key = self.spec.key
         schema = _window_schema(self.spec)
-        recent = top_k_per_group(trips_with_key(batch, self.spec, self.zones), [key], ORDER, self.n)
+        recent = top_k_per_group(trips_with_key(batch, self.spec, self.zones), [key], newest_first(), self.n)
         prev = self.store.read_latest("window", schema, before=batch_id)
         merged = prev.unionByName(recent.select(*schema.fieldNames()))
-        window = top_k_per_group(merged, [key], ORDER, self.n).select(*schema.fieldNames()).persist()
+        window = top_k_per_group(merged, [key], newest_first(), self.n).select(*schema.fieldNames()).persist()
         stats = window_statistics(window, key)
         snap = stats.select(
             F.lit(batch_id).cast("long").alias("batch_id"),
