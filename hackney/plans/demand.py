@@ -155,7 +155,7 @@ def _borough_lookup(spark: SparkSession, tables_dir: str, role: str):
 
 
 def _with_boroughs(spark: SparkSession, tables_dir: str, pairs: DataFrame) -> DataFrame:
-    """Inner-join both zone ids of an aggregated table to their boroughs."""
+    """Inner-join both zone ids to their boroughs from the broadcast zone lookup."""
     pu = _borough_lookup(spark, tables_dir, "pickup")
     do = _borough_lookup(spark, tables_dir, "dropoff")
     return (pairs.join(pu, pairs["pu_location_id"] == pu["pickup_location_id"], "inner")
@@ -165,15 +165,13 @@ def _with_boroughs(spark: SparkSession, tables_dir: str, pairs: DataFrame) -> Da
 def borough_flows_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rides per service and borough pair, with the pair's share of the service.
 
-    Rides are counted per zone pair first; only that aggregate (at most one
-    row per service and zone pair) is joined to the zone lookup.
+    The 265-row zone lookup is broadcast to the trip scan (inner joins drop
+    rides with a NULL or unlisted zone), so the aggregate shuffles at most
+    one partial count per task and borough pair.
     """
-    df = unified_trips(spark, tables_dir)
-    pairs = df.groupBy("service", "pu_location_id", "do_location_id").agg(
+    df = _with_boroughs(spark, tables_dir, unified_trips(spark, tables_dir))
+    flows = df.groupBy("service", "borough_pickup", "borough_dropoff").agg(
         F.count(F.lit(1)).alias("rides"))
-    flows = (_with_boroughs(spark, tables_dir, pairs)
-             .groupBy("service", "borough_pickup", "borough_dropoff")
-             .agg(F.sum("rides").cast("long").alias("rides")))
     return share_of_total(flows, ["service"], "rides").orderBy(
         "service", F.desc("rides"), "borough_pickup", "borough_dropoff")
 
@@ -183,18 +181,12 @@ def borough_travel_time_by_hour(spark: SparkSession, tables_dir: str) -> DataFra
 
     Mean speed is total miles over total ride hours of the group.
     """
-    df = unified_trips(spark, tables_dir, services=(YELLOW, GREEN, HVFHV))
+    df = _with_boroughs(spark, tables_dir, unified_trips(spark, tables_dir, services=(YELLOW, GREEN, HVFHV)))
     secs = duration_seconds("pickup_datetime", "dropoff_datetime")
-    pairs = df.groupBy("service", "pu_location_id", "do_location_id",
-                       F.hour("pickup_datetime").alias("hour")).agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum(secs).alias("sum_seconds"), F.count(secs).alias("n_seconds"),
-        F.sum("trip_distance").alias("sum_miles"))
-    return (_with_boroughs(spark, tables_dir, pairs)
-            .groupBy("service", "borough_pickup", "borough_dropoff", "hour")
-            .agg(F.sum("rides").cast("long").alias("rides"),
-                 (F.sum("sum_seconds") / F.sum("n_seconds") / 60).alias("mean_minutes"),
-                 safe_ratio(F.sum("sum_miles"), F.sum("sum_seconds") / 3600).alias("mean_mph"))
+    return (df.groupBy("service", "borough_pickup", "borough_dropoff", F.hour("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("rides"),
+                 (F.avg(secs) / 60).alias("mean_minutes"),
+                 safe_ratio(F.sum("trip_distance"), F.sum(secs) / 3600).alias("mean_mph"))
             .orderBy("service", "borough_pickup", "borough_dropoff", "hour"))
 
 

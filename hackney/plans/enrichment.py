@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hackney.functions.time import round_to_hour
 from hackney.operators.joins import bounded_broadcast, suffixed
-from hackney.plans.geography import FEATURE_LAYERS, features_by_location
+from hackney.plans.geography import FEATURE_LAYERS, features_by_location, zone_names_by_location
 from hackney.plans.weather import calendar, hourly_weather_table
 from hackney.session import new_output_dir
 from hackney.sources.dimensions import WEATHER_MEASURES
@@ -98,18 +98,18 @@ def enrich_yellow_trips_csv(spark: SparkSession, tables_dir: str, out_dir: str |
 def _borough_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per (pickup borough, drop-off borough) of the enriched rows.
 
-    Trips are counted per zone pair first, so only that aggregate joins the
-    zone features; the result equals grouping the enriched table.
+    Both boroughs come from a broadcast 265-row lookup joined to the trip
+    scan, so the only shuffle carries at most one partial count per task and
+    borough pair.  The boroughs are those of the outline rows the enriched
+    table uses, so the result equals grouping the enriched table.
     """
-    trips = read_yellow_recent(spark, tables_dir)
-    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
-    feats = features_by_location(spark, tables_dir).select("LocationID", "borough")
-    pu = F.broadcast(feats.select(F.col("LocationID").alias("_pu"), F.col("borough").alias("borough_pickup")))
-    do = F.broadcast(feats.select(F.col("LocationID").alias("_do"), F.col("borough").alias("borough_dropoff")))
-    joined = (pairs.join(pu, F.col("PULocationID") == F.col("_pu"), "left")
+    trips = read_yellow_recent(spark, tables_dir).select("PULocationID", "DOLocationID")
+    names = zone_names_by_location(spark, tables_dir)
+    pu = F.broadcast(names.select(F.col("LocationID").alias("_pu"), F.col("borough").alias("borough_pickup")))
+    do = F.broadcast(names.select(F.col("LocationID").alias("_do"), F.col("borough").alias("borough_dropoff")))
+    joined = (trips.join(pu, F.col("PULocationID") == F.col("_pu"), "left")
               .join(do, F.col("DOLocationID") == F.col("_do"), "left"))
-    return joined.groupBy("borough_pickup", "borough_dropoff").agg(
-        F.sum("trips").cast("long").alias("trips"))
+    return joined.groupBy("borough_pickup", "borough_dropoff").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,16 +99,21 @@ def build_zone_features(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_csv(spark, path, ZONE_FEATURES_SCHEMA)
 
 
-def features_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zone features with one row per LocationID (the lowest OBJECTID's name)."""
-    feats = zone_features(spark, tables_dir)
+def zone_names_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone name and borough per LocationID, from its outline with the lowest OBJECTID."""
     outlines = read_zone_shapes(spark, tables_dir)
     names = outlines.groupBy("LocationID").agg(
         F.min_by(F.struct("zone", "borough"), F.col("OBJECTID")).alias("n"))
+    return names.select("LocationID", F.col("n.zone").alias("zone"), F.col("n.borough").alias("borough"))
+
+
+def features_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone features with one row per LocationID (the lowest OBJECTID's name)."""
+    feats = zone_features(spark, tables_dir)
+    names = zone_names_by_location(spark, tables_dir)
     counts = feats.groupBy("LocationID").agg(*[F.max(c).alias(c) for _, c in FEATURE_LAYERS])
-    return names.join(counts, "LocationID").select(
-        "LocationID", F.col("n.zone").alias("zone"), F.col("n.borough").alias("borough"),
-        *[c for _, c in FEATURE_LAYERS])
+    return names.join(counts, "LocationID").select("LocationID", "zone", "borough",
+                                                   *[c for _, c in FEATURE_LAYERS])
 
 
 def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
