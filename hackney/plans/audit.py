@@ -17,7 +17,7 @@ from hackney.plans.cleaning import TYPED_TRIPS_SQL
 from hackney.operators.quality import audit_scope, any_rule, broken_rules, ordered, rule
 from hackney.session import new_output_dir
 from hackney.sources.tables import read_table
-from hackney.sources.files import read_back
+from hackney.sources.files import read_back, write_partitioned
 from hackney.sources.trips import (DOUBLE, INT, SERVICES, STRING, TS, Service, read_service,
                                    schema)
 from pyspark.sql.types import ArrayType, StructField, StructType, StringType
@@ -78,7 +78,7 @@ def flag_problem_rows(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Every audited row that breaks a rule, written as a quarantine table."""
     df = _union([flagged_rows(spark, tables_dir, s) for s in SERVICES])
     path = out_dir or new_output_dir(spark, "problem_rows")
-    df.write.partitionBy("service").parquet(path)
+    write_partitioned(df, path, ("service",))
     return read_back(spark, path, FLAGGED_SCHEMA)
 
 

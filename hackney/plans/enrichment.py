@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions.time import round_to_hour
-from hackney.operators.joins import bounded_broadcast, suffixed
+from hackney.operators.joins import bounded_broadcast
 from hackney.plans.geography import FEATURE_LAYERS, features_by_location, zone_names_by_location
 from hackney.plans.weather import calendar, hourly_weather_table
 from hackney.session import new_output_dir
@@ -32,30 +32,29 @@ CSV_TARGET_BYTES = 200 * 1024 * 1024
 CSV_PER_PARQUET_BYTE = 4.0
 
 
-def _zone_side(feats: DataFrame, role: str, key: str) -> DataFrame:
-    return F.broadcast(suffixed(feats.select("LocationID", *ZONE_COLUMNS), "LocationID",
-                                f"_{role}", key))
-
-
 def enrich(trips: DataFrame, feats: DataFrame, weather: DataFrame, holidays: DataFrame,
            keep_hour: bool = False, drop: tuple[str, ...] = ()) -> DataFrame:
     """Add holiday flag, zone features of both ends and weather at the rounded pickup.
 
     ``feats`` must be unique on LocationID and ``weather`` on hour, which
-    keeps one output row per trip.
+    keeps one output row per trip.  The same broadcast zone table serves
+    both ends, so it is built and shipped once.
     """
     keyed = trips.withColumn("pickup_hour", round_to_hour(PICKUP))
     cal = F.broadcast(holidays.select(F.col("holiday_date").alias("_holiday_date")))
     out = (keyed.join(cal, F.to_date("pickup_hour") == cal["_holiday_date"], "left")
            .withColumn("is_holiday", F.col("_holiday_date").isNotNull()))
-    out = out.join(_zone_side(feats, "pickup", "_pu"), F.col("PULocationID") == F.col("_pu"), "left")
-    out = out.join(_zone_side(feats, "dropoff", "_do"), F.col("DOLocationID") == F.col("_do"), "left")
+    zones = F.broadcast(feats.select("LocationID", *ZONE_COLUMNS))
+    pu, do = zones.alias("pu"), zones.alias("do")
+    out = out.join(pu, F.col("PULocationID") == F.col("pu.LocationID"), "left")
+    out = out.join(do, F.col("DOLocationID") == F.col("do.LocationID"), "left")
     w = bounded_broadcast(weather.select(F.col("hour").alias("_hour"), *WEATHER_MEASURES))
     out = out.join(w, F.col("pickup_hour") == F.col("_hour"), "left")
-    trip_cols = [c for c in YELLOW_TYPED.fieldNames() if c not in drop]
-    zone_cols = [f"{c}_{role}" for role in ("pickup", "dropoff") for c in ZONE_COLUMNS]
-    return out.select(*trip_cols, *(["pickup_hour"] if keep_hour else []), "is_holiday",
-                      *zone_cols, *WEATHER_MEASURES)
+    trip_cols = [F.col(c) for c in YELLOW_TYPED.fieldNames() if c not in drop]
+    zone_cols = [F.col(f"{alias}.{c}").alias(f"{c}_{role}")
+                 for alias, role in (("pu", "pickup"), ("do", "dropoff")) for c in ZONE_COLUMNS]
+    return out.select(*trip_cols, *([F.col("pickup_hour")] if keep_hour else []), F.col("is_holiday"),
+                      *zone_cols, *[F.col(m) for m in WEATHER_MEASURES])
 
 
 def enriched_yellow(spark: SparkSession, tables_dir: str, keep_hour: bool = False,

@@ -87,7 +87,7 @@ def zone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = matches.groupBy("LocationID").agg(
         *[F.count_if(F.col("layer") == layer).alias(col) for layer, col in FEATURE_LAYERS])
     outlines = read_zone_shapes(spark, tables_dir).select("OBJECTID", "LocationID", "zone", "borough")
-    out = outlines.join(counts, "LocationID", "left")
+    out = outlines.join(F.broadcast(counts), "LocationID", "left")
     return out.select("LocationID", "zone", "borough",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for _, c in FEATURE_LAYERS])
 
@@ -112,7 +112,7 @@ def features_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = zone_features(spark, tables_dir)
     names = zone_names_by_location(spark, tables_dir)
     counts = feats.groupBy("LocationID").agg(*[F.max(c).alias(c) for _, c in FEATURE_LAYERS])
-    return names.join(counts, "LocationID").select("LocationID", "zone", "borough",
+    return names.join(F.broadcast(counts), "LocationID").select("LocationID", "zone", "borough",
                                                    *[c for _, c in FEATURE_LAYERS])
 
 
@@ -130,7 +130,7 @@ def zone_demand_vs_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
     pickups = (unified_trips(spark, tables_dir).where(F.col("pu_location_id").isNotNull())
                .groupBy(F.col("pu_location_id").alias("LocationID"))
                .agg(F.count(F.lit(1)).alias("pickups")))
-    feats = features_by_location(spark, tables_dir)
+    feats = F.broadcast(features_by_location(spark, tables_dir))
     amenity_total = sum((F.col(c) for _, c in FEATURE_LAYERS), F.lit(0))
     out = feats.join(pickups, "LocationID", "left").withColumn(
         "pickups", F.coalesce(F.col("pickups"), F.lit(0)).cast("long"))
