@@ -44,8 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, state and job outputs.
 
     Reads ``spark.checkpoint.dir`` or the context's checkpoint folder.  When
-    neither is set (a local session), a fresh folder is created and
-    registered as the checkpoint folder so later calls agree.
+    neither is set, a local session gets a fresh temporary folder (registered
+    as its checkpoint folder so later calls agree); a cluster session must
+    name shared storage, since a machine-local folder would not survive the
+    loss of the machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -53,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="hackney-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder

@@ -167,18 +167,33 @@ class WindowStatsStream:
                   "updates": publishable(moments(touched, spec), spec)}
         formats = {"updates": "json"}
         if self.report:
-            tables["report"] = current_windows(merged, spec, batch_id)
+            tables["report"] = current_windows(merged, spec, batch_id).persist()
         store.commit(batch_id, tables, formats)
+        if self.report:
+            for row in tables["report"].select("line").toLocalIterator():
+                print(row.line)
+            tables["report"].unpersist()
         merged.unpersist()
         batch.unpersist()
 
-    def run(self, max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> "WindowStatsStream":
-        """Process every available message, then stop."""
+    def run(self, max_files_per_trigger: int | None = None, timeout_s: float | None = None,
+            trigger_seconds: int | None = None) -> "WindowStatsStream":
+        """Process every available message, then stop.
+
+        With ``trigger_seconds`` the stream runs on a processing-time trigger
+        (a live deployment) until ``timeout_s`` passes.
+        """
         stream = stream_messages(self.spark, self.tables_dir, max_files_per_trigger)
-        q = (stream.writeStream.foreachBatch(self.process)
-             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
+        writer = (stream.writeStream.foreachBatch(self.process)
+                  .option("checkpointLocation", f"{self.state_dir}/checkpoint"))
+        if trigger_seconds:
+            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        q = writer.start()
         q.awaitTermination(timeout_s)
+        if trigger_seconds and q.isActive:
+            q.stop()
         if q.exception() is not None:
             raise q.exception()
         return self
@@ -268,11 +283,18 @@ def publish_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         *MESSAGE_SCHEMA_FIELDS)
 
 
-def current_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch, the current window's statistics of each borough and watch-list zone."""
+def current_window_report(spark: SparkSession, tables_dir: str, every_seconds: int | None = None,
+                          run_seconds: float | None = None) -> DataFrame:
+    """Per micro-batch, the current window's statistics of each borough and watch-list zone.
+
+    Live, ``every_seconds=30`` reports every 30 seconds while the stream
+    runs; by default the available messages are processed and reported once.
+    Each report line is also logged to the driver's standard output.
+    """
     frames = []
     for spec in (BY_BOROUGH, BY_LOCATION):
-        stream = WindowStatsStream(spark, tables_dir, spec, report=True).run()
+        stream = WindowStatsStream(spark, tables_dir, spec, report=True).run(
+            timeout_s=run_seconds, trigger_seconds=every_seconds)
         schema = StructType([StructField("batch_id", LongType(), True),
                              StructField("entity_type", StringType(), True),
                              StructField("entity", StringType(), True),
