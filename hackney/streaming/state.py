@@ -1,11 +1,13 @@
 """Batch-versioned tables for ``foreachBatch`` streams.
 
 Each micro-batch writes its output and state tables to fresh folders and
-then appends one row per table to a commit log (itself a Parquet table,
-appended atomically per write).  A table written but not committed (the
-batch failed half way) is never read; a micro-batch replayed after a restart
-finds its commit and is skipped, so replays change nothing.  Nothing is
-ever overwritten or deleted.
+then writes one small commit entry naming them.  A table written but not
+committed (the batch failed half way) is never read; a micro-batch replayed
+after a restart finds its commit entry and is skipped, so replays change
+nothing.  Nothing is ever overwritten or deleted.
+
+Looking up one batch reads only that batch's entry, so the cost of a
+micro-batch does not grow with the number of batches before it.
 """
 
 from __future__ import annotations
@@ -29,20 +31,36 @@ class BatchStore:
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
 
-    def commits(self) -> list[tuple[int, str, str]]:
+    def _read_log(self, pattern: str) -> list[tuple[int, str, str]]:
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log).collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(pattern).collect()
         except AnalysisException:
             return []
         return sorted((r.batch_id, r.name, r.path) for r in rows)
 
+    def entry(self, batch_id: int) -> dict[str, str]:
+        """Tables committed by one batch, by name (empty when not committed)."""
+        return {n: p for _, n, p in self._read_log(f"{self.log}/batch={batch_id:09d}-*")}
+
+    def commits(self) -> list[tuple[int, str, str]]:
+        return self._read_log(self.log)
+
     def is_committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _, _ in self.commits())
+        return bool(self.entry(batch_id))
 
     def paths(self, name: str) -> list[tuple[int, str]]:
         return [(b, p) for b, n, p in self.commits() if n == name]
 
     def latest(self, name: str, before: int | None = None) -> str | None:
+        """Path of ``name`` from the newest committed batch before ``before``.
+
+        Batches commit in order, so the previous batch is tried first; only
+        when it is missing is the whole log read.
+        """
+        if before is not None and before > 0:
+            prev = self.entry(before - 1)
+            if name in prev:
+                return prev[name]
         found = [p for b, p in self.paths(name) if before is None or b < before]
         return found[-1] if found else None
 
@@ -60,7 +78,7 @@ class BatchStore:
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame],
                formats: dict[str, str] | None = None) -> None:
-        """Write every table of one batch, then record them in the commit log."""
+        """Write every table of one batch, then its commit entry."""
         attempt = uuid.uuid4().hex[:12]
         written = []
         for name, df in tables.items():
@@ -68,4 +86,4 @@ class BatchStore:
             df.write.format((formats or {}).get(name, "parquet")).save(path)
             written.append((batch_id, name, path))
         (self.spark.createDataFrame(written, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log))
+         .write.parquet(f"{self.log}/batch={batch_id:09d}-{attempt}"))
