@@ -13,14 +13,14 @@ are combined on the driver.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hackney.functions.time import year_range_filter
 from hackney.plans.cleaning import cleaned
-from hackney.session import new_output_dir, shared_dir
+from hackney.session import new_output_dir, run_stamp, shared_dir
+from hackney.sources.files import is_complete
 from hackney.sources.trips import HVFHV, YELLOW
 
 SOURCE_TAGS = {"hvfhv": "High Volume For Hire", "yellow": "Yellow Taxi"}
@@ -87,33 +87,36 @@ MESSAGE_SCHEMA = StructType([StructField("seq", LongType(), False), StructField(
 
 
 def publish_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          page_rows: int = PAGE_ROWS) -> DataFrame:
+                          page_rows: int = PAGE_ROWS, pages_per_job: int = 1) -> DataFrame:
     """Write the replay source as time-ordered JSON messages, page by page.
 
-    Pages are written in order, each as its own committed folder; a rerun
-    on the same ``out_dir`` skips pages already written and continues with
-    the next one, so no message is repeated or skipped.
+    Messages are numbered once (into a staging table sorted by ``seq``, so a
+    page range reads only its own row groups).  Pages are then written in
+    order, ``pages_per_job`` per Spark job, one file per page sorted by
+    ``seq``.  A rerun on the same ``out_dir`` skips every committed group of
+    pages and continues with the next, so no message is repeated or skipped.
     """
     root = out_dir or new_output_dir(spark, "trip_messages")
     staging = f"{root}/numbered"
-    try:
-        numbered = spark.read.schema(MESSAGE_SCHEMA).parquet(staging)
-    except AnalysisException:
+    if not is_complete(spark, staging):
+        staging = f"{root}/numbered-{run_stamp()}"
         order = [F.asc_nulls_first(c) for c in MESSAGE_ORDER]
         msgs = number_rows(combined_trips(spark, tables_dir), order).select(
             "seq", trip_message().alias("value"))
         msgs.sortWithinPartitions("seq").write.parquet(staging)
-        numbered = spark.read.schema(MESSAGE_SCHEMA).parquet(staging)
+        marker = spark.createDataFrame([(staging,)], "path string")
+        marker.coalesce(1).write.json(f"{root}/numbered")
+    else:
+        staging = spark.read.json(f"{root}/numbered").first()["path"]
+    numbered = spark.read.schema(MESSAGE_SCHEMA).parquet(staging)
     total = numbered.count()
     pages = (total + page_rows - 1) // page_rows
-    for page in range(pages):
-        target = f"{root}/pages/page={page:08d}"
-        try:
-            spark.read.schema(MESSAGE_SCHEMA).json(target).limit(1).count()
+    for first in range(0, pages, pages_per_job):
+        target = f"{root}/pages/from={first:08d}"
+        if is_complete(spark, target):
             continue
-        except AnalysisException:
-            pass
-        lo, hi = page * page_rows, (page + 1) * page_rows
-        (numbered.where((F.col("seq") >= lo) & (F.col("seq") < hi)).orderBy("seq").coalesce(1)
-         .write.json(target))
+        lo, hi = first * page_rows, min(pages, first + pages_per_job) * page_rows
+        part = (numbered.where((F.col("seq") >= lo) & (F.col("seq") < hi))
+                .withColumn("page", F.floor(F.col("seq") / page_rows)))
+        part.repartition("page").sortWithinPartitions("seq").write.partitionBy("page").json(target)
     return spark.read.schema(MESSAGE_SCHEMA).json(f"{root}/pages").select("seq", "value").orderBy("seq")

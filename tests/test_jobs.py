@@ -89,9 +89,13 @@ def test_trip_messages_are_numbered_and_resume(spark, small, tmp_path):
     keys = [(v["pickup_datetime"], v["dropoff_datetime"], v["PULocationID"]) for v in values]
     assert keys == sorted(keys)
     pages = sorted(os.listdir(os.path.join(out, "pages")))
-    shutil.rmtree(os.path.join(out, "pages", pages[-1]))     # a page lost before it completed
+    os.remove(os.path.join(out, "pages", pages[-1], "_SUCCESS"))     # a page write that did not commit
+    shutil.rmtree(os.path.join(out, "pages", pages[-1]))
     again = replay.publish_trip_messages(spark, small, out, page_rows=100).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in first]
+    grouped = replay.publish_trip_messages(spark, small, str(tmp_path / "grouped"), page_rows=100,
+                                           pages_per_job=3).collect()
+    assert [tuple(r) for r in grouped] == [tuple(r) for r in first]
 
 
 def test_convert_new_files_only_converts_new_ones(spark, small, tmp_path):
