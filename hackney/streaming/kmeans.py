@@ -151,7 +151,13 @@ class OnlineKMeansStream:
             {"centroid_messages": "json"})
         steps.unpersist()
 
-    def run(self, max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> "OnlineKMeansStream":
+    def run(self, max_files_per_trigger: int | None = 1, timeout_s: float | None = None) -> "OnlineKMeansStream":
+        """Fold all available rides, a bounded number of log files per micro-batch.
+
+        The fold of one micro-batch runs in a single task, so the micro-batch
+        size is capped (one file by default; ``maxOffsetsPerTrigger`` plays
+        this part for a broker source).
+        """
         stream = stream_messages(self.spark, self.tables_dir, max_files_per_trigger)
         q = (stream.writeStream.foreachBatch(self.process)
              .option("checkpointLocation", f"{self.state_dir}/checkpoint")
