@@ -58,6 +58,12 @@ def csv_text_times(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def read_year(spark: SparkSession, path: str, year: int, schema: StructType,
+              column: str = "year") -> DataFrame:
+    """One year of a table written partitioned by year; only that folder is listed and read."""
+    return read_back(spark, path, schema).where(F.col(column) == year)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               compression: str | None = None) -> str:
     """Headed CSV: timestamps as ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``, NULL as an empty field.

@@ -94,6 +94,15 @@ def stream_kafka(spark: SparkSession, servers: str, topics: str) -> DataFrame:
                       F.col("value").cast("string").alias("value"))
 
 
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str, key: str | None = None) -> None:
+    """Send a DataFrame of JSON ``value`` strings to a topic (needs the Kafka connector)."""
+    cols = [F.col("value").cast("string").alias("value")]
+    if key:
+        cols.append(F.col(key).cast("string").alias("key"))
+    (messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Typed trip fields of every message plus ``is_valid``.
 

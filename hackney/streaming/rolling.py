@@ -20,6 +20,7 @@ from pyspark.sql.types import (DataType, DoubleType, IntegerType, LongType, Stri
 
 from hackney.functions.time import duration_seconds
 from hackney.operators.ranking import top_k_per_group
+from hackney.operators.reshape import pivot_mean
 from hackney.session import job_state_dir
 from hackney.sources.dimensions import read_zones
 from hackney.streaming.keys import on_watch_list, with_borough
@@ -175,7 +176,7 @@ def align_duration_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     snaps = RollingStatsStream(spark, tables_dir, BY_BOROUGH).run().snapshots()
     long = snapshot_index(snaps.where(F.col("metric") == "trip_time"))
-    return long.groupBy("index").pivot("borough").agg(F.first("mean_trip_time")).orderBy("index")
+    return pivot_mean(long, ["index"], "borough", "mean_trip_time", places=None).orderBy("index")
 
 
 def snapshot_index(snaps: DataFrame) -> DataFrame:
