@@ -128,9 +128,16 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # SQL statement of the typed, NaN-free service tables and the cleaned,
 # unified trips, used to check the Spark plans against an independent engine.
+_YELLOW_KEEP_SQL = """(year BETWEEN 2012 AND 2024 OR year IS NULL)
+    AND NOT (coalesce(tpep_pickup_datetime = tpep_dropoff_datetime, false)
+          OR coalesce(tpep_pickup_datetime > tpep_dropoff_datetime, false)
+          OR coalesce(trip_distance <= 0, false) OR coalesce(trip_distance > 100, false)
+          OR coalesce(passenger_count = 0, false) OR coalesce(passenger_count >= 10, false)
+          OR coalesce(fare_amount <= 0, false) OR coalesce(fare_amount > 350, false))"""
+
 TYPED_TRIPS_SQL = """
 WITH
-yellow_typed AS (
+yellow_recent_typed AS (
   SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
          CASE WHEN isnan(passenger_count) THEN NULL ELSE CAST(passenger_count AS DOUBLE) END AS passenger_count,
          CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
@@ -142,7 +149,8 @@ yellow_typed AS (
          CASE WHEN isnan(airport_fee) THEN NULL ELSE CAST(airport_fee AS DOUBLE) END AS airport_fee,
          CAST(year(tpep_pickup_datetime) AS INTEGER) AS year
   FROM yellow_trips
-  UNION ALL
+),
+yellow_legacy_typed AS (
   SELECT tpep_pickup_datetime, tpep_dropoff_datetime, CAST(passenger_count AS DOUBLE),
          CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END,
          CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER), CAST(payment_type AS BIGINT),
@@ -152,6 +160,7 @@ yellow_typed AS (
          CAST(airport_fee AS DOUBLE), CAST(year(tpep_pickup_datetime) AS INTEGER)
   FROM yellow_trips_legacy
 ),
+yellow_typed AS (SELECT * FROM yellow_recent_typed UNION ALL SELECT * FROM yellow_legacy_typed),
 green_typed AS (
   SELECT lpep_pickup_datetime, lpep_dropoff_datetime, CAST(PULocationID AS INTEGER) AS PULocationID,
          CAST(DOLocationID AS INTEGER) AS DOLocationID,
@@ -184,15 +193,8 @@ hvfhv_typed AS (
          CAST(year(pickup_datetime) AS INTEGER) AS year
   FROM hvfhv_trips
 ),
-yellow_clean AS (
-  SELECT * FROM yellow_typed
-  WHERE (year BETWEEN 2012 AND 2024 OR year IS NULL)
-    AND NOT (coalesce(tpep_pickup_datetime = tpep_dropoff_datetime, false)
-          OR coalesce(tpep_pickup_datetime > tpep_dropoff_datetime, false)
-          OR coalesce(trip_distance <= 0, false) OR coalesce(trip_distance > 100, false)
-          OR coalesce(passenger_count = 0, false) OR coalesce(passenger_count >= 10, false)
-          OR coalesce(fare_amount <= 0, false) OR coalesce(fare_amount > 350, false))
-),
+yellow_clean AS (SELECT * FROM yellow_typed WHERE """ + _YELLOW_KEEP_SQL + """),
+yellow_recent_clean AS (SELECT * FROM yellow_recent_typed WHERE """ + _YELLOW_KEEP_SQL + """),
 green_clean AS (
   SELECT * FROM green_typed
   WHERE (year BETWEEN 2014 AND 2024 OR year IS NULL)

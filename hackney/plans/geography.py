@@ -138,3 +138,14 @@ def zone_demand_vs_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
                       *[c for _, c in FEATURE_LAYERS],
                       F.when(amenity_total > 0, F.col("pickups") / amenity_total)
                       .alias("pickups_per_amenity")).orderBy("LocationID")
+
+
+# SQL statement of the amenity point parsing, for checks.
+PARSE_AMENITY_POINTS_SQL = """
+SELECT amenity_id, layer,
+       CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x END AS x,
+       CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y END AS y
+FROM (SELECT amenity_id, layer, TRY_CAST(parts[1] AS DOUBLE) AS x, TRY_CAST(parts[2] AS DOUBLE) AS y
+      FROM (SELECT amenity_id, layer,
+                   string_split_regex(trim(regexp_extract(the_geom, '\\(([^()]*)\\)', 1)), '\\s+') AS parts
+            FROM amenities))"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hackney.functions.time import year_range_filter
-from hackney.plans.cleaning import cleaned
+from hackney.plans.cleaning import TYPED_TRIPS_SQL, cleaned
 from hackney.session import new_output_dir, run_stamp, shared_dir
 from hackney.sources.files import is_complete
 from hackney.sources.trips import HVFHV, YELLOW
@@ -120,3 +120,15 @@ def publish_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | N
                 .withColumn("page", F.floor(F.col("seq") / page_rows)))
         part.repartition("page").sortWithinPartitions("seq").write.partitionBy("page").json(target)
     return spark.read.schema(MESSAGE_SCHEMA).json(f"{root}/pages").select("seq", "value").orderBy("seq")
+
+
+# SQL statement of the replay source, for checks.
+COMBINE_STREAM_SOURCE_SQL = TYPED_TRIPS_SQL + """
+SELECT pickup_datetime, dropoff_datetime, PULocationID, DOLocationID, trip_miles AS trip_distance,
+       base_passenger_fare AS fare_amount, 'High Volume For Hire' AS source
+FROM hvfhv_clean WHERE year = 2021
+UNION ALL
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance, fare_amount,
+       'Yellow Taxi'
+FROM yellow_recent_clean WHERE year = 2021
+ORDER BY pickup_datetime"""

@@ -45,3 +45,19 @@ def with_holiday(df: DataFrame, ts: str, calendar: DataFrame, flag: str = "is_ho
 def calendar(spark: SparkSession) -> DataFrame:
     """The default holiday calendar (US federal holidays with observed days)."""
     return holiday_calendar(spark)
+
+
+# SQL statement of the hourly weather table (nearest hour, ties to the even hour), for checks.
+HOURLY_WEATHER_TABLE_SQL = """
+SELECT h AS hour,
+       avg(CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m END) AS temperature_2m,
+       avg(CASE WHEN isnan(rain) THEN NULL ELSE rain END) AS rain,
+       avg(CASE WHEN isnan(snowfall) THEN NULL ELSE snowfall END) AS snowfall,
+       avg(CASE WHEN isnan(snow_depth) THEN NULL ELSE snow_depth END) AS snow_depth,
+       avg(CASE WHEN isnan(wind_speed_10m) THEN NULL ELSE wind_speed_10m END) AS wind_speed_10m,
+       avg(CASE WHEN isnan(wind_gusts_10m) THEN NULL ELSE wind_gusts_10m END) AS wind_gusts_10m
+FROM (SELECT *, CASE WHEN date_diff('microsecond', date_trunc('hour', time), time) > 1800000000
+                       OR (date_diff('microsecond', date_trunc('hour', time), time) = 1800000000 AND hour(time) % 2 = 1)
+                     THEN date_trunc('hour', time) + INTERVAL 1 HOUR ELSE date_trunc('hour', time) END AS h
+      FROM weather_hourly)
+GROUP BY h"""

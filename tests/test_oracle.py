@@ -2,7 +2,7 @@
 
 import pytest
 
-from hackney.plans import audit, cleaning, demand, market, yellow_analytics as ya
+from hackney.plans import audit, cleaning, demand, geography, market, replay, weather, yellow_analytics as ya
 from oracle import assert_same_rows
 
 CASES = [
@@ -35,6 +35,9 @@ CASES = [
     (demand.borough_flows_by_service, demand.BOROUGH_FLOWS_BY_SERVICE_SQL),
     (demand.borough_travel_time_by_hour, demand.BOROUGH_TRAVEL_TIME_BY_HOUR_SQL),
     (demand.hourly_rides_with_weather, demand.HOURLY_RIDES_WITH_WEATHER_SQL),
+    (weather.hourly_weather_table, weather.HOURLY_WEATHER_TABLE_SQL),
+    (geography.parse_amenity_points, geography.PARSE_AMENITY_POINTS_SQL),
+    (replay.combine_stream_source, replay.COMBINE_STREAM_SOURCE_SQL),
     (market.fhv_base_share_by_year, market.FHV_BASE_SHARE_BY_YEAR_SQL),
     (market.hvfhv_license_share_by_month, market.HVFHV_LICENSE_SHARE_BY_MONTH_SQL),
     (market.tip_rate_by_payment_type, market.TIP_RATE_BY_PAYMENT_TYPE_SQL),

@@ -208,3 +208,29 @@ def test_online_kmeans_equals_reference_and_ignores_replays(spark, tmp_path):
         assert [r.rides_seen for r in got] == [2000, 4000]
         for r, e in zip(got, expected):
             assert np.allclose(np.array(r.centroids), e, rtol=1e-12)
+
+
+def test_trailing_last_rows_equal_rolling_state(spark, small):
+    from hackney.plans.trailing import trailing_stats_by_borough
+    from hackney.streaming.messages import COMBINED_TOPIC, read_messages, valid_trips
+    from pyspark.sql import Window
+    order = valid_trips(read_messages(spark, small), COMBINED_TOPIC).select("partition", "offset", "pickup_datetime")
+    trailing = trailing_stats_by_borough(spark, small).join(order, ["partition", "offset"])
+    w = Window.partitionBy("borough").orderBy(F.desc("pickup_datetime"), F.desc("partition"), F.desc("offset"))
+    last = {r.borough: r for r in trailing.withColumn("r", F.row_number().over(w)).where("r = 1").collect()}
+    final = {r.borough: r for r in R.rolling_stats_by_borough(spark, small).collect()}
+    assert set(last) == set(final)
+    for b, r in final.items():
+        for c in ("window_rows", "mean_trip_time", "std_trip_time", "mean_trip_distance", "std_fare_amount"):
+            a, e = getattr(last[b], c), getattr(r, c)
+            assert (a is None and e is None) or math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_published_messages_equal_final_windows(spark, small):
+    msgs = W.publish_window_stats(spark, small)
+    final = {(r.window_start, r.borough): r for r in W.window_stats_by_borough(spark, small).collect()}
+    got = {(r.window_start, r.entity_name): r for r in msgs.where("entity_type = 'borough'").collect()}
+    assert set(got) == set(final)
+    for k, r in final.items():
+        assert got[k]["count"] == r.rides
+        assert (r.std_fare is None and got[k].std_fare is None) or math.isclose(got[k].std_fare, r.std_fare, abs_tol=1e-9)
