@@ -1,4 +1,4 @@
-"""Plain-Python reference computations for the stream jobs (used by tests only)."""
+"""Plain-Python computations of the stream results (used by tests only)."""
 
 from __future__ import annotations
 

@@ -162,7 +162,7 @@ def test_trailing_window_with_hot_key(spark):
             assert (mean_v is None and not vals) or math.isclose(mean_v, sum(vals) / len(vals))
 
 
-def _kmeans_reference(rides, batch=2000):
+def _kmeans_expected(rides, batch=2000):
     """Sequential NumPy fold of rides in the given order."""
     x = np.array([r[1] for r in rides], dtype=float)
     centres, counts, out = None, None, []
@@ -175,7 +175,7 @@ def _kmeans_reference(rides, batch=2000):
     return out
 
 
-def test_online_kmeans_equals_reference_and_ignores_replays(spark, tmp_path):
+def test_online_kmeans_equals_numpy_fold_and_ignores_replays(spark, tmp_path):
     rng = np.random.default_rng(3)
     base = datetime(2021, 1, 1)
     msgs, rides = [], []
@@ -198,10 +198,10 @@ def test_online_kmeans_equals_reference_and_ignores_replays(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist(msgs[3000:], schema=schema), tables / "ride_messages.parquet" / "b.parquet")
     state = str(tmp_path / "state")
     # Rides arrive in two files; each file is in pickup order only within itself,
-    # so the reference follows the order in which the stream folds them.
+    # so the expected fold follows the order in which the stream folds them.
     first = sorted(rides[:3000], key=lambda r: r[0])
     rest = sorted(first[2000:] + rides[3000:], key=lambda r: r[0])
-    expected = _kmeans_reference(first[:2000] + rest)
+    expected = _kmeans_expected(first[:2000] + rest)
     for _ in range(2):
         got = K.OnlineKMeansStream(spark, str(tables), state).run(max_files_per_trigger=1).centroids().collect()
         assert [r.batch_no for r in got] == [1, 2]
