@@ -21,9 +21,20 @@ from hackney.sources.trips import GREEN, HVFHV, SERVICES, YELLOW
 SERVICE_NAMES = tuple(s.name for s in SERVICES)
 
 
-def rides_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_of(spark: SparkSession, tables_dir: str, trips: DataFrame | None = None,
+             services=SERVICES) -> DataFrame:
+    """The unified cleaned trips: ``trips`` when given (for example the table
+    written by ``unify_trip_services``), else built from the raw tables."""
+    if trips is None:
+        return unified_trips(spark, tables_dir, services=services)
+    names = [s.name for s in services]
+    return trips if len(names) == len(SERVICES) else trips.where(F.col("service").isin(*names))
+
+
+def rides_per_month(spark: SparkSession, tables_dir: str,
+                    trips: DataFrame | None = None) -> DataFrame:
     """Cleaned rides per service and calendar month (first day of the month)."""
-    df = unified_trips(spark, tables_dir)
+    df = trips_of(spark, tables_dir, trips)
     return (df.groupBy("service", month_start("pickup_datetime").alias("month"))
             .agg(F.count(F.lit(1)).alias("rides")).orderBy("service", "month"))
 
@@ -34,12 +45,13 @@ def _side_by_side(df: DataFrame, key: str) -> DataFrame:
         *[F.count_if(F.col("service") == s).alias(f"{s}_rides") for s in SERVICE_NAMES])
 
 
-def market_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_share_by_month(spark: SparkSession, tables_dir: str,
+                          trips: DataFrame | None = None) -> DataFrame:
     """Monthly rides of the four services side by side, with percentage shares.
 
     A zero total is replaced by 1, so an empty month never divides by zero.
     """
-    df = unified_trips(spark, tables_dir).select(
+    df = trips_of(spark, tables_dir, trips).select(
         "service", month_start("pickup_datetime").alias("month"))
     wide = _side_by_side(df, "month")
     total = sum((F.col(f"{s}_rides") for s in SERVICE_NAMES), F.lit(0))
@@ -51,38 +63,44 @@ def market_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).orderBy("month")
 
 
-def daily_rides_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_rides_by_service(spark: SparkSession, tables_dir: str,
+                           trips: DataFrame | None = None) -> DataFrame:
     """Cleaned rides per pickup date for the four services side by side, zero-filled."""
-    df = unified_trips(spark, tables_dir).select(
+    df = trips_of(spark, tables_dir, trips).select(
         "service", F.to_date("pickup_datetime").alias("pickup_date"))
     wide = _side_by_side(df, "pickup_date")
     total = sum((F.col(f"{s}_rides") for s in SERVICE_NAMES), F.lit(0))
     return wide.withColumn("total_rides", total.cast("long")).orderBy("pickup_date")
 
 
-def _demand_profile(spark: SparkSession, tables_dir: str, part: F.Column, name: str) -> DataFrame:
-    df = unified_trips(spark, tables_dir)
+def _demand_profile(spark: SparkSession, tables_dir: str, part: F.Column, name: str,
+                    trips: DataFrame | None = None) -> DataFrame:
+    df = trips_of(spark, tables_dir, trips)
     counts = df.groupBy("service", part.alias(name)).agg(F.count(F.lit(1)).alias("rides"))
     return share_of_total(counts, ["service"], "rides").orderBy("service", name)
 
 
-def demand_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_by_hour(spark: SparkSession, tables_dir: str,
+                   trips: DataFrame | None = None) -> DataFrame:
     """Share of each service's cleaned rides per pickup hour of day."""
-    return _demand_profile(spark, tables_dir, F.hour("pickup_datetime"), "hour")
+    return _demand_profile(spark, tables_dir, F.hour("pickup_datetime"), "hour", trips)
 
 
-def demand_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_by_weekday(spark: SparkSession, tables_dir: str,
+                      trips: DataFrame | None = None) -> DataFrame:
     """Share of each service's cleaned rides per weekday (Monday is 0)."""
-    return _demand_profile(spark, tables_dir, F.weekday("pickup_datetime"), "weekday")
+    return _demand_profile(spark, tables_dir, F.weekday("pickup_datetime"), "weekday", trips)
 
 
-def demand_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_by_month(spark: SparkSession, tables_dir: str,
+                    trips: DataFrame | None = None) -> DataFrame:
     """Share of each service's cleaned rides per month of the year, years pooled."""
-    return _demand_profile(spark, tables_dir, F.month("pickup_datetime"), "month")
+    return _demand_profile(spark, tables_dir, F.month("pickup_datetime"), "month", trips)
 
 
-def _top_zones(spark: SparkSession, tables_dir: str, zone_col: str, k: int) -> DataFrame:
-    df = unified_trips(spark, tables_dir).where(F.col(zone_col).isNotNull())
+def _top_zones(spark: SparkSession, tables_dir: str, zone_col: str, k: int,
+               trips: DataFrame | None = None) -> DataFrame:
+    df = trips_of(spark, tables_dir, trips).where(F.col(zone_col).isNotNull())
     counts = df.groupBy("service", F.col(zone_col).alias("location_id")).agg(
         F.count(F.lit(1)).alias("rides"))
     counts = share_of_total(counts, ["service"], "rides")
@@ -96,19 +114,22 @@ def _top_zones(spark: SparkSession, tables_dir: str, zone_col: str, k: int) -> D
             .orderBy("service", "rank"))
 
 
-def top_pickup_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, tables_dir: str, k: int = 10,
+                     trips: DataFrame | None = None) -> DataFrame:
     """The ``k`` busiest pickup zones of each service, with zone name and borough."""
-    return _top_zones(spark, tables_dir, "pu_location_id", k)
+    return _top_zones(spark, tables_dir, "pu_location_id", k, trips)
 
 
-def top_dropoff_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_dropoff_zones(spark: SparkSession, tables_dir: str, k: int = 10,
+                      trips: DataFrame | None = None) -> DataFrame:
     """The ``k`` busiest drop-off zones of each service, with zone name and borough."""
-    return _top_zones(spark, tables_dir, "do_location_id", k)
+    return _top_zones(spark, tables_dir, "do_location_id", k, trips)
 
 
-def top_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_routes(spark: SparkSession, tables_dir: str, k: int = 10,
+               trips: DataFrame | None = None) -> DataFrame:
     """The ``k`` busiest zone-to-zone routes of each service, with route means."""
-    df = unified_trips(spark, tables_dir).where(
+    df = trips_of(spark, tables_dir, trips).where(
         F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
     routes = df.groupBy("service", "pu_location_id", "do_location_id").agg(
         F.count(F.lit(1)).alias("rides"),
@@ -125,20 +146,22 @@ def top_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
                       ).orderBy("service", "rank")
 
 
-def passenger_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passenger_distribution(spark: SparkSession, tables_dir: str,
+                           trips: DataFrame | None = None) -> DataFrame:
     """Cleaned taxi rides per passenger count (NULL its own group) and service."""
-    df = unified_trips(spark, tables_dir, services=(YELLOW, GREEN))
+    df = trips_of(spark, tables_dir, trips, (YELLOW, GREEN))
     counts = df.groupBy("service", "passenger_count").agg(F.count(F.lit(1)).alias("rides"))
     return share_of_total(counts, ["service"], "rides").orderBy("service", "passenger_count")
 
 
-def zone_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_flow_balance(spark: SparkSession, tables_dir: str,
+                      trips: DataFrame | None = None) -> DataFrame:
     """Per service and zone: cleaned pickups, drop-offs and the net inflow.
 
     Each ride is emitted once as a pickup and once as a drop-off and the two
     are summed in one aggregate, so no join of pickups to drop-offs is needed.
     """
-    df = unified_trips(spark, tables_dir)
+    df = trips_of(spark, tables_dir, trips)
     ends = df.select("service", F.explode(F.array(
         F.struct(F.col("pu_location_id").alias("location_id"), F.lit(1).alias("p"), F.lit(0).alias("d")),
         F.struct(F.col("do_location_id").alias("location_id"), F.lit(0).alias("p"), F.lit(1).alias("d"))
@@ -162,26 +185,28 @@ def _with_boroughs(spark: SparkSession, tables_dir: str, pairs: DataFrame) -> Da
             .join(do, pairs["do_location_id"] == do["dropoff_location_id"], "inner"))
 
 
-def borough_flows_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+def borough_flows_by_service(spark: SparkSession, tables_dir: str,
+                             trips: DataFrame | None = None) -> DataFrame:
     """Cleaned rides per service and borough pair, with the pair's share of the service.
 
     The 265-row zone lookup is broadcast to the trip scan (inner joins drop
     rides with a NULL or unlisted zone), so the aggregate shuffles at most
     one partial count per task and borough pair.
     """
-    df = _with_boroughs(spark, tables_dir, unified_trips(spark, tables_dir))
+    df = _with_boroughs(spark, tables_dir, trips_of(spark, tables_dir, trips))
     flows = df.groupBy("service", "borough_pickup", "borough_dropoff").agg(
         F.count(F.lit(1)).alias("rides"))
     return share_of_total(flows, ["service"], "rides").orderBy(
         "service", F.desc("rides"), "borough_pickup", "borough_dropoff")
 
 
-def borough_travel_time_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def borough_travel_time_by_hour(spark: SparkSession, tables_dir: str,
+                                trips: DataFrame | None = None) -> DataFrame:
     """Per service, borough pair and pickup hour: rides, mean minutes and mean speed.
 
     Mean speed is total miles over total ride hours of the group.
     """
-    df = _with_boroughs(spark, tables_dir, unified_trips(spark, tables_dir, services=(YELLOW, GREEN, HVFHV)))
+    df = _with_boroughs(spark, tables_dir, trips_of(spark, tables_dir, trips, (YELLOW, GREEN, HVFHV)))
     secs = duration_seconds("pickup_datetime", "dropoff_datetime")
     return (df.groupBy("service", "borough_pickup", "borough_dropoff", F.hour("pickup_datetime").alias("hour"))
             .agg(F.count(F.lit(1)).alias("rides"),
@@ -190,9 +215,10 @@ def borough_travel_time_by_hour(spark: SparkSession, tables_dir: str) -> DataFra
             .orderBy("service", "borough_pickup", "borough_dropoff", "hour"))
 
 
-def hourly_rides_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_rides_with_weather(spark: SparkSession, tables_dir: str,
+                              trips: DataFrame | None = None) -> DataFrame:
     """Cleaned rides per service and rounded pickup hour, next to that hour's weather."""
-    df = unified_trips(spark, tables_dir)
+    df = trips_of(spark, tables_dir, trips)
     counts = df.groupBy("service", round_to_hour("pickup_datetime").alias("hour")).agg(
         F.count(F.lit(1)).alias("rides"))
     weather = hourly_weather_table(spark, tables_dir).select(
@@ -202,9 +228,10 @@ def hourly_rides_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame
     ).orderBy("service", "hour")
 
 
-def holiday_demand_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holiday_demand_by_service(spark: SparkSession, tables_dir: str,
+                              trips: DataFrame | None = None) -> DataFrame:
     """Mean cleaned rides per date on holidays and other days, per service, unrounded."""
-    df = with_holiday(unified_trips(spark, tables_dir), "pickup_datetime", calendar(spark))
+    df = with_holiday(trips_of(spark, tables_dir, trips), "pickup_datetime", calendar(spark))
     per_date = df.groupBy("service", "is_holiday", F.to_date("pickup_datetime").alias("date")).agg(
         F.count(F.lit(1)).alias("rides"))
     return per_date.groupBy("service", "is_holiday").agg(

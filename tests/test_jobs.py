@@ -120,3 +120,15 @@ def test_format_footprint_reads_back_every_row(spark, medium, tmp_path):
     assert {r.format for r in rows} == {"csv", "csv_gzip", "parquet", "orc"}
     assert all(r.rows_read_back == n for r in rows)
     assert [r.bytes for r in rows] == sorted((r.bytes for r in rows), reverse=True)
+
+
+def test_demand_from_written_unified_table(spark, small, tmp_path):
+    from hackney.plans import demand
+    written = unify_trip_services(spark, small, str(tmp_path / "u"))
+    for query in (demand.top_routes, demand.passenger_distribution, demand.borough_travel_time_by_hour):
+        a = sorted(map(tuple, query(spark, small).collect()), key=lambda r: repr(r[:4]))
+        b = sorted(map(tuple, query(spark, small, trips=written).collect()), key=lambda r: repr(r[:4]))
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            for u, v in zip(x, y):
+                assert u == v or (isinstance(u, float) and math.isclose(u, v, rel_tol=1e-12))
