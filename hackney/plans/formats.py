@@ -3,6 +3,7 @@ incremental Parquet-to-CSV converter."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hackney.functions.time import year_range_filter
-from hackney.session import job_state_dir, new_output_dir
+from hackney.session import new_output_dir, shared_dir
 from hackney.sources.files import csv_text_times, read_csv, write_csv
 from hackney.sources.tables import read_table, table_path
 
@@ -57,11 +58,15 @@ def convert_new_files(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The source folder is read as a file stream; the stream checkpoint
     records converted files, so a rerun converts only new ones and a
-    restart never converts a file twice.  Returns the CSV folder read back.
+    restart never converts a file twice.  Without ``state_dir`` the state
+    lives in a folder named after the source path, so later runs over the
+    same source continue where earlier ones stopped.  Returns the CSV
+    folder read back.
     """
-    state = state_dir or job_state_dir(spark, f"convert_{table}")
-    out = out_dir or f"{state}/csv"
     path = table_path(tables_dir, table)
+    key = hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+    state = state_dir or f"{shared_dir(spark)}/hackney-output/convert_{table}/{key}"
+    out = out_dir or f"{state}/csv"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if os.path.isfile(path):
