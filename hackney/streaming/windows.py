@@ -156,7 +156,8 @@ class WindowStatsStream:
         active_prev = store.read_latest("active", _sums_schema(spec), before=batch_id)
         merged = _merge(active_prev.unionByName(partial.select(*_sums_schema(spec).fieldNames())), spec)
         merged = merged.persist()
-        low_mark = marks.agg(F.min("max_time")).first()[0]
+        # The lowest partition mark, as text so no Python time zone touches it.
+        low_mark = marks.agg(F.date_format(F.min("max_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
         if low_mark is None:
             closing = F.lit(False)
         else:

@@ -234,3 +234,13 @@ def test_published_messages_equal_final_windows(spark, small):
     for k, r in final.items():
         assert got[k]["count"] == r.rides
         assert (r.std_fare is None and got[k].std_fare is None) or math.isclose(got[k].std_fare, r.std_fare, abs_tol=1e-9)
+
+
+def test_window_stats_do_not_depend_on_session_zone(spark, small):
+    expected = {(r.window_start, r.borough, r.rides) for r in W.window_stats_by_borough(spark, small).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {(r.window_start, r.borough, r.rides) for r in W.window_stats_by_borough(spark, small).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == expected
