@@ -110,7 +110,9 @@ def decode(messages: DataFrame) -> DataFrame:
     ``base_fare`` on the yellow topic; passenger count and payment type are
     yellow-only, source is combined-only.  NaN and non-numeric numbers are NULL.
     """
-    j = F.from_json(F.col("value"), PAYLOAD_SCHEMA)
+    # Strict about quoting (a Python-style dict is not JSON); NaN stays readable
+    # because the yellow topic sends it for missing passenger counts.
+    j = F.from_json(F.col("value"), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
     yellow = F.col("topic") == YELLOW_TOPIC
     parsed = messages.withColumn("_j", j)
     pickup = parse_wall_clock(F.col("_j.pickup_datetime"))

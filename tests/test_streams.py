@@ -244,3 +244,18 @@ def test_window_stats_do_not_depend_on_session_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == expected
+
+
+def test_decode_rejects_what_is_not_json(spark):
+    from hackney.streaming.messages import MESSAGE_SCHEMA, decode
+    ok = '{"pickup_datetime": "2021-01-01 00:00:00", "dropoff_datetime": "2021-01-01 00:10:00", ' \
+         '"PULocationID": 1, "DOLocationID": 2, "distance": 1.5, "base_fare": 9.0, "passenger_count": NaN}'
+    # Made-up corrupt payloads for this test.
+    values = [ok, ok.replace('"', "'"), ok[:-5], "null", "", "[1, 2]", ok.replace('"PULocationID": 1', '"PULocationID": "1"'),
+              ok.replace('"PULocationID": 1', '"PULocationID": 1.0'), ok.replace("00:10:00", "2021-01-01 00:10")]
+    rows = [("trips-yellow", 0, i, datetime(2021, 1, 1), None, v) for i, v in enumerate(values)]
+    got = decode(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [r.is_valid for r in got] == [True] + [False] * (len(values) - 1)
+    assert got[0].passenger_count is None and got[0].trip_distance == 1.5
+    for r, v in zip(got, values):
+        assert (decode_one("trips-yellow", v) is not None) == r.is_valid
