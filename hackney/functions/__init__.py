@@ -1,0 +1 @@
+"""Column expressions: time, rounding and geometry."""

@@ -1,0 +1 @@
+"""Batch jobs, each ``job(spark, tables_dir, ...) -> DataFrame``."""

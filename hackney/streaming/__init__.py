@@ -1,0 +1 @@
+"""Structured Streaming jobs over trip message logs."""
