@@ -35,12 +35,11 @@ def cleaned(spark: SparkSession, tables_dir: str, service: Service,
 
 def to_canonical(df: DataFrame, service: Service) -> DataFrame:
     """Rename a service's columns to the shared names; missing ones are NULL."""
-    def pick(col: str | None, name: str, dtype) -> F.Column:
-        c = F.col(col) if col else F.lit(None)
-        return c.cast(dtype).alias(name)
+    def pick(col: str | None, name: str, dtype: str) -> str:
+        return f"CAST({'`' + col + '`' if col else 'NULL'} AS {dtype}) AS {name}"
 
-    return df.select(
-        F.lit(service.name).alias("service"),
+    return df.selectExpr(
+        f"'{service.name}' AS service",
         pick(service.pickup, "pickup_datetime", "timestamp_ntz"),
         pick(service.dropoff, "dropoff_datetime", "timestamp_ntz"),
         pick(service.pu, "pu_location_id", "int"),
@@ -50,7 +49,7 @@ def to_canonical(df: DataFrame, service: Service) -> DataFrame:
         pick(service.tip, "tip_amount", "double"),
         pick(service.passengers, "passenger_count", "double"),
         pick(service.total, "total_amount", "double"),
-        F.col("year").cast("int").alias("year"))
+        "CAST(year AS int) AS year")
 
 
 def unified_trips(spark: SparkSession, tables_dir: str,

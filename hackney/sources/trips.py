@@ -12,11 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
-from hackney.functions.numeric import nan_to_null
 from hackney.sources.tables import read_table
 
 TS = TimestampNTZType()
@@ -131,22 +129,41 @@ SERVICES = (YELLOW, GREEN, FHV, HVFHV)
 SERVICE_BY_NAME = {s.name: s for s in SERVICES}
 
 
-def typed_select(df: DataFrame, typed: StructType) -> DataFrame:
-    """Cast each kept column to its typed form; NaN becomes NULL in doubles."""
-    cols = []
+def typed_exprs(typed: StructType, physical: StructType | None = None) -> list[str]:
+    """SQL expressions casting each kept column to its typed form, NaN to NULL in doubles.
+
+    Casts are written only where the physical type differs, and the whole
+    projection is handed to Spark as one ``selectExpr``.
+    """
+    phys = {f.name: f.dataType for f in physical.fields} if physical is not None else {}
+    out = []
     for f in typed.fields:
-        c = F.col(f.name).cast(f.dataType)
+        c = f"`{f.name}`"
+        if phys.get(f.name) != f.dataType:
+            c = f"CAST({c} AS {f.dataType.simpleString()})"
         if isinstance(f.dataType, DoubleType):
-            c = nan_to_null(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+            c = f"nanvl({c}, CAST(NULL AS DOUBLE))"
+        out.append(f"{c} AS `{f.name}`")
+    return out
+
+
+def typed_select(df: DataFrame, typed: StructType, physical: StructType | None = None) -> DataFrame:
+    """Cast each kept column to its typed form; NaN becomes NULL in doubles."""
+    return df.selectExpr(*typed_exprs(typed, physical))
 
 
 def read_layouts(spark: SparkSession, tables_dir: str,
-                 layouts: tuple[tuple[str, StructType], ...], typed: StructType) -> DataFrame:
-    """Read every physical layout with its declared schema and union them typed."""
-    frames = [typed_select(read_table(spark, tables_dir, table, layout), typed)
-              for table, layout in layouts]
+                 layouts: tuple[tuple[str, StructType], ...], typed: StructType,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Read every physical layout with its declared schema and union them typed.
+
+    ``extra`` holds further SQL expressions over the typed columns (such as
+    the pickup year), evaluated in the same projection.
+    """
+    frames = []
+    for table, layout in layouts:
+        raw = read_table(spark, tables_dir, table, layout)
+        frames.append(raw.selectExpr(*typed_exprs(typed, layout), *extra))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -162,8 +179,8 @@ def read_service(spark: SparkSession, tables_dir: str, service: Service,
     """
     layouts = service.layouts if tables is None else tuple(
         (t, s) for t, s in service.layouts if t in tables)
-    df = read_layouts(spark, tables_dir, layouts, service.typed)
-    return df.withColumn("year", F.year(service.pickup))
+    year = f"CAST(year(`{service.pickup}`) AS INT) AS year"
+    return read_layouts(spark, tables_dir, layouts, service.typed, extra=(year,))
 
 
 def read_yellow_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
