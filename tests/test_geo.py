@@ -117,3 +117,25 @@ def test_points_in_shapes_uses_grid_cells(spark):
                                 "pid int, x double, y double")
     got = sorted((r.pid, r.id) for r in points_in_shapes(pts, shapes, cell_size=3.0).collect())
     assert got == [(1, 1), (1, 2), (3, 2)]
+
+
+def test_zone_centroids_equal_numpy_shoelace(spark, small):
+    from hackney.functions.geo import map_shape, stateplane_ft_to_web_mercator
+    merc = (spark.read.parquet(f"{small}/zone_shapes.parquet")
+            .select("OBJECTID", map_shape(parse_shape("geometry"), stateplane_ft_to_web_mercator).alias("s")))
+    shapes = {r.OBJECTID: r.s for r in merc.collect()}
+    got = {r.OBJECTID: (r.centroid_x, r.centroid_y) for r in geography.zone_centroids(spark, small).collect()}
+    for oid, shape in shapes.items():
+        area = mx = my = 0.0
+        for poly in shape:
+            for i, ring in enumerate(poly):
+                xs = [p.x for p in ring]
+                ys = [p.y for p in ring]
+                a = sum(xs[k] * ys[k + 1] - xs[k + 1] * ys[k] for k in range(len(xs) - 1)) / 2
+                cx = sum((xs[k] + xs[k + 1]) * (xs[k] * ys[k + 1] - xs[k + 1] * ys[k]) for k in range(len(xs) - 1)) / 6
+                cy = sum((ys[k] + ys[k + 1]) * (xs[k] * ys[k + 1] - xs[k + 1] * ys[k]) for k in range(len(xs) - 1)) / 6
+                sign = (1 if i == 0 else -1) * (1 if a > 0 else -1)
+                area += sign * a
+                mx += sign * cx
+                my += sign * cy
+        assert abs(got[oid][0] - mx / area) < 1.0 and abs(got[oid][1] - my / area) < 1.0

@@ -58,3 +58,18 @@ def test_out_of_range_plus_in_range_is_raw_total(spark, odd):
         summary[r.service] += r.read_rows
     assert volume == dict(summary)
     assert all(outside[s] <= volume[s] for s in volume)
+
+
+def test_dataset_volume_rows_and_range_match_sql(spark, small):
+    from oracle import duckdb_rows
+    sql = """
+    SELECT 'yellow' AS service, count(*) AS rows, min(t) AS first_pickup, max(t) AS last_pickup
+    FROM (SELECT tpep_pickup_datetime AS t FROM yellow_trips UNION ALL SELECT tpep_pickup_datetime FROM yellow_trips_legacy)
+    UNION ALL SELECT 'green', count(*), min(lpep_pickup_datetime), max(lpep_pickup_datetime) FROM green_trips
+    UNION ALL SELECT 'fhv', count(*), min(pickup_datetime), max(pickup_datetime) FROM fhv_trips
+    UNION ALL SELECT 'hvfhv', count(*), min(pickup_datetime), max(pickup_datetime) FROM hvfhv_trips"""
+    _, expected = duckdb_rows(small, sql)
+    got = {r.service: (r.rows, r.first_pickup, r.last_pickup, r.bytes) for r in audit.dataset_volume(spark, small).collect()}
+    for service, rows, first, last in expected:
+        assert got[service][:3] == (rows, first, last)
+        assert got[service][3] > 0
