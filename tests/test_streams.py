@@ -259,3 +259,12 @@ def test_decode_rejects_what_is_not_json(spark):
     assert got[0].passenger_count is None and got[0].trip_distance == 1.5
     for r, v in zip(got, values):
         assert (decode_one("trips-yellow", v) is not None) == r.is_valid
+
+
+def test_location_windows_over_several_batches(spark, medium, tmp_path):
+    tables = str(tmp_path / "tables")
+    split_tables(medium, tables, parts=4)
+    watch = {132, 138, 230, 161, 237, 79, 186, 249, 90, 48}
+    expected = window_stats(_messages(medium), lambda e: e["pu_location_id"] if e["pu_location_id"] in watch else None)
+    stream = W.WindowStatsStream(spark, tables, W.BY_LOCATION, str(tmp_path / "state")).run(max_files_per_trigger=1)
+    _check_windows(stream.final().collect(), expected, "location_id")
