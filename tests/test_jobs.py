@@ -132,3 +132,15 @@ def test_demand_from_written_unified_table(spark, small, tmp_path):
         for x, y in zip(a, b):
             for u, v in zip(x, y):
                 assert u == v or (isinstance(u, float) and math.isclose(u, v, rel_tol=1e-12))
+
+
+def test_enrichment_csv_variant_round_trips(spark, small, tmp_path):
+    out = tmp_path / "csv_enriched"
+    df = enrichment.enrich_yellow_trips_csv(spark, small, str(out))
+    assert df.count() == pq.read_metadata(f"{small}/yellow_trips.parquet").num_rows
+    assert "airport_fee" not in df.columns and df.columns.index("pickup_hour") == df.columns.index("is_holiday") - 1
+    parts = [f for f in os.listdir(out / "csv") if f.endswith(".csv")]
+    assert parts and open(out / "csv" / parts[0]).readline().startswith("tpep_pickup_datetime,")
+    assert os.path.isdir(out / "staging")
+    staged = spark.read.parquet(str(out / "staging"))
+    assert staged.exceptAll(df).count() == 0 and df.exceptAll(staged).count() == 0
