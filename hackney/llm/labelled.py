@@ -53,16 +53,16 @@ def training_features(docs: DataFrame, sample: DataFrame, featurize: Featurizer)
             [np.frombuffer(v, np.float32) for v in rows["shares"].to_pylist()])
 
 
-def score_documents(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Add ``score`` for each whole text, keeping every column of ``docs`` (a former ``score`` is replaced)."""
-    docs = docs.drop("score")
+def score_documents(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], column: str = "score") -> DataFrame:
+    """Add each whole text's score as ``column``, keeping the columns of ``docs`` (one of the same name is replaced)."""
+    docs = docs.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [score(batch["text"][a:b]) for a, b in text_slices(batch["text"])]
             found = np.concatenate(parts) if parts else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())],
-                                             names=[*batch.schema.names, "score"])
+                                             names=[*batch.schema.names, column])
 
-    schema = ", ".join(f"`{n.replace('`', '``')}` {t}" for n, t in [*docs.dtypes, ("score", "double")])
+    schema = ", ".join(f"`{n.replace('`', '``')}` {t}" for n, t in [*docs.dtypes, (column, "double")])
     return docs.mapInArrow(run, schema)

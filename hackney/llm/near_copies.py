@@ -143,17 +143,19 @@ def _links(unit: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
 
 
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, row_key, n_shingles, component_id, keeper_key) for every row of ``docs`` (doc_id, text).
 
     Documents are linked when the Jaccard similarity of their sets of
     ``size``-word runs is at least ``percent`` in a hundred.  ``component_id`` is
-    the smallest doc_id reachable by links.  A text with fewer words is one
+    the smallest doc_id reachable by links, and ``keeper_key`` the ``row_key`` of
+    that document.  A text with fewer words is one
     run; null and empty texts have none and stay alone.  Repeated rows are
     linked like any copies.
     """
     sketched = checkpointed(sketch_documents(docs, size))
     classes = checkpointed(sketched.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.min("row_key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"),
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).withColumn("node", F.col("first.row_key")))
     width = 2 * BAND_SIZE
     keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", b * width + 1, width)) for b in range(BANDS)])
     bands = classes.select("node", F.explode(keys).alias("bucket"))
@@ -175,14 +177,28 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     links = (texts.select(F.col("row_key").alias("node"), "n_shingles", "sketch", "text", "component", F.explode("units").alias("unit"))
              .groupBy("component", "unit").applyInArrow(verify, "a long, b long"))
     linked = connected_components(links)
-    labelled = classes.select("set_id", "first_id", "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (sketched.select("doc_id", "n_shingles", "set_id")
-            .join(labelled.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    labelled = classes.select("set_id", "first", "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
+    return (sketched.select("doc_id", "row_key", "n_shingles", "set_id")
+            .join(labelled.join(smallest, "component").select("set_id", "keeper"), "set_id", "left")
+            .select("doc_id", "row_key", "n_shingles", F.coalesce("keeper.doc_id", "doc_id").alias("component_id"),
+                    F.coalesce("keeper.row_key", "row_key").alias("keeper_key")))
+
+
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: that of the smallest doc_id.
+
+    Texts without words are no copies of each other, but a row that repeats
+    both doc_id and text is dropped in any case.
+    """
+    groups = group_near_copies(docs, size, percent)
+    kept = groups.where("row_key = keeper_key").select(F.col("row_key").alias("__row_key")).distinct()
+    keyed = docs.withColumn("__row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    return keyed.join(kept, "__row_key", "left_semi").dropDuplicates(["__row_key"]).select(*docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 in a hundred of their three-word runs."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return group_near_copies(docs, size=3, percent=85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return group_near_copies(docs, size=3, percent=85).select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

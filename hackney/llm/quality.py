@@ -109,8 +109,8 @@ def fit(labels: np.ndarray, features: list[np.ndarray], cost: float = 0.1, passe
     return weights, ratio, float(slope), float(shift + slope * bias)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000) -> DataFrame:
-    """Every row of ``docs`` with ``score``, the probability of quality label 1.
+def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000, column: str = "score") -> DataFrame:
+    """Every row of ``docs`` with the new ``column``, the probability of quality label 1.
 
     ``labels`` (doc_id, quality) says what to learn from; at most
     ``rows_per_class`` documents of each class are used.  Null and empty texts
@@ -129,7 +129,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000
         margin = np.bincount(of, weights[keys] * ratio[keys], minlength=len(texts)) / np.maximum(norm, 1e-9)
         return 1 / (1 + np.exp(-np.clip(slope * margin + shift, -30, 30)))
 
-    return score_documents(docs, score)
+    return score_documents(docs, score, column)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

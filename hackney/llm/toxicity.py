@@ -93,8 +93,8 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, unlabelled: DataFrame | None = None,
-                   rows_per_class: int = 6000) -> DataFrame:
-    """Every row of ``docs`` with ``score``, the probability that its text is toxic.
+                   rows_per_class: int = 6000, column: str = "score") -> DataFrame:
+    """Every row of ``docs`` with the new ``column``, the probability that its text is toxic.
 
     ``labels`` (doc_id, toxic) names the confirmed toxic documents and gives the
     class prior.  ``unlabelled`` (``docs`` when not given) holds the mixed text to
@@ -118,7 +118,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, unlabelled: DataFrame | N
         keys, _, first = word_slots(texts)
         return 1 / (1 + np.exp(-np.clip(_sums(weights, keys, first) + bias, -30, 30)))
 
-    return score_documents(docs, score)
+    return score_documents(docs, score, column)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
