@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from hackney.llm.textbytes import text_slices
 
-#: Makes a text column's sparse features: keys, values and the offset of each text's first one.
-Featurizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: Makes a text column's sparse features: their numbers and the offset of each text's first one.
+Featurizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def fold(doc_id: str, folds: int):
@@ -31,8 +31,8 @@ def sample_labels(labels: DataFrame, column: str, rows_per_class: int) -> DataFr
     return pick(0).unionByName(pick(1))
 
 
-def training_features(docs: DataFrame, sample: DataFrame, featurize: Featurizer) -> tuple[np.ndarray, list, list]:
-    """Labels, feature keys and feature values of the sampled documents.
+def training_features(docs: DataFrame, sample: DataFrame, featurize: Featurizer) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Labels and features of the sampled documents.
 
     ``sample`` is bounded by the caller, so it is broadcast and only the
     sampled documents' features reach the driver, never their texts.
@@ -41,16 +41,15 @@ def training_features(docs: DataFrame, sample: DataFrame, featurize: Featurizer)
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
-                keys, values, first = featurize(batch["text"][a:b])
-                cut = lambda x, t: [x[i:j].astype(t).tobytes() for i, j in zip(first[:-1], first[1:])]
+                keys, first = featurize(batch["text"][a:b])
+                keys = keys.astype(np.int32)
                 yield pa.record_batch({"label": batch["label"][a:b].cast(pa.int32()),
-                                       "keys": pa.array(cut(keys, np.int64), pa.binary()),
-                                       "shares": pa.array(cut(values, np.float32), pa.binary())})
+                                       "keys": pa.array([keys[i:j].tobytes() for i, j in zip(first[:-1], first[1:])], pa.binary())})
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
-    rows = chosen.mapInArrow(extract, "label int, keys binary, shares binary").toArrow()
-    return (rows["label"].to_numpy(), [np.frombuffer(k, np.int64) for k in rows["keys"].to_pylist()],
-            [np.frombuffer(v, np.float32) for v in rows["shares"].to_pylist()])
+    rows = chosen.mapInArrow(extract, "label int, keys binary").toArrow()
+    features = [np.frombuffer(key.as_buffer(), np.int32) for chunk in rows["keys"].chunks for key in chunk]
+    return rows["label"].to_numpy(), features
 
 
 def score_documents(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], column: str = "score") -> DataFrame:

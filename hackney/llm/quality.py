@@ -32,8 +32,8 @@ _SHAPE[48:58] = ord("0")
 _SHAPE[9:14] = ord(" ")
 
 
-def shape_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Indicator numbers of each text, their shares, and the offset of each text's first."""
+def shape_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Indicator numbers of each text and the offset of each text's first."""
     data, bounds = text_bytes(texts)
     shape = _SHAPE[data]
     keep = np.ones(len(shape), dtype=bool)
@@ -58,10 +58,10 @@ def shape_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found, counts = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
     text, slot = found // _SLOTS, found % _SLOTS
     share = counts / np.maximum(n_words[text], 1)
-    marks = [(text[share >= s], slot[share >= s] + band * _SLOTS, share[share >= s]) for band, s in enumerate(_SHARES)]
-    text, slot, share = (np.concatenate(x) for x in zip(*marks))
+    marks = [(text[share >= s], slot[share >= s] + band * _SLOTS) for band, s in enumerate(_SHARES)]
+    text, slot = (np.concatenate(x) for x in zip(*marks))
     order = np.argsort(text, kind="stable")
-    return slot[order], share[order], np.searchsorted(text[order], np.arange(len(texts) + 1))
+    return slot[order], np.searchsorted(text[order], np.arange(len(texts) + 1))
 
 
 def fit(labels: np.ndarray, features: list[np.ndarray], cost: float = 0.1, passes: int = 20) -> tuple[np.ndarray, np.ndarray, float, float]:
@@ -118,12 +118,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8000
     alike.
     """
     sample = sample_labels(labels, "quality", rows_per_class)
-    known, features, _ = training_features(docs, sample, shape_grams)
+    known, features = training_features(docs, sample, shape_grams)
     model = docs.sparkSession.sparkContext.broadcast(fit(known, features))
 
     def score(texts: pa.Array) -> np.ndarray:
         weights, ratio, slope, shift = model.value
-        keys, _, first = shape_grams(texts)
+        keys, first = shape_grams(texts)
         of = np.repeat(np.arange(len(texts)), np.diff(first))
         norm = np.sqrt(np.bincount(of, ratio[keys] ** 2, minlength=len(texts)))
         margin = np.bincount(of, weights[keys] * ratio[keys], minlength=len(texts)) / np.maximum(norm, 1e-9)

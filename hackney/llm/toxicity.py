@@ -27,8 +27,8 @@ _NOT_LETTERS = np.ones(256, dtype=bool)
 _NOT_LETTERS[97:123] = _NOT_LETTERS[128:] = False
 
 
-def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of the distinct words and word beginnings of each text, their counts, and each text's offset."""
+def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the distinct words and word beginnings of each text, and the offset of each text's first."""
     data, bounds = text_bytes(texts)
     lower = LOWER_ASCII[data]
     words = split_bytes(lower, bounds, _NOT_LETTERS)
@@ -41,8 +41,8 @@ def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for k in range(size):
             begin = begin * np.uint64(257) + lower[at + k]
         keys.append(text_of[long] * _SLOTS + (mix(begin) % np.uint64(_SLOTS)).astype(np.int64))
-    found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return found % _SLOTS, counts, np.searchsorted(found // _SLOTS, np.arange(len(texts) + 1))
+    found = np.unique(np.concatenate(keys))
+    return found % _SLOTS, np.searchsorted(found // _SLOTS, np.arange(len(texts) + 1))
 
 
 def _sums(weights: np.ndarray, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -109,13 +109,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, unlabelled: DataFrame | N
     mixed = (pool.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
              .limit(rows_per_class).withColumn("label", F.lit(0)))
     sample = confirmed.withColumn("label", F.lit(1)).unionByName(mixed)
-    kind, slots, _ = training_features(pool, sample, word_slots)
+    kind, slots = training_features(pool, sample, word_slots)
     model = docs.sparkSession.sparkContext.broadcast(
         fit([x for k, x in zip(kind, slots) if k == 1], [x for k, x in zip(kind, slots) if k == 0], share))
 
     def score(texts: pa.Array) -> np.ndarray:
         weights, bias = model.value
-        keys, _, first = word_slots(texts)
+        keys, first = word_slots(texts)
         return 1 / (1 + np.exp(-np.clip(_sums(weights, keys, first) + bias, -30, 30)))
 
     return score_documents(docs, score, column)
