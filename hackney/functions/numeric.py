@@ -23,17 +23,21 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def population_std(n: Column, s: Column, ss: Column) -> Column:
-    """Population deviation from a count, a sum and a sum of squares.
+def moment_parts(value: Column) -> Column:
+    """Aggregate: count, mean and summed squared distance from the mean of the non-NULL values."""
+    n = F.count(value)
+    return F.struct(n.alias("n"), F.coalesce(F.avg(value), F.lit(0.0)).alias("mean"),
+                    F.coalesce(F.var_pop(value) * n, F.lit(0.0)).alias("spread"))
 
-    Clamped at 0 against rounding; NULL when there are no values.
-    """
-    mean = F.try_divide(s, n)
-    var = F.try_divide(ss, n) - mean * mean
-    return F.when(n > 0, F.sqrt(F.greatest(var, F.lit(0.0))))
 
+def merge_moments(parts: Column) -> Column:
+    """Moments of all values from an array of ``moment_parts``; keeps full precision for equal values."""
 
-def sample_std(n: Column, s: Column, ss: Column) -> Column:
-    """Sample deviation from count, sum and sum of squares; NULL below two values."""
-    var = (ss - s * s / n) / (n - 1)
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+    def merge(a: Column, b: Column) -> Column:
+        n = a["n"] + b["n"]
+        gap, share = b["mean"] - a["mean"], F.coalesce(F.try_divide(b["n"], n), F.lit(0.0))
+        return F.struct(n.alias("n"), (a["mean"] + gap * share).alias("mean"),
+                        (a["spread"] + b["spread"] + gap * gap * share * a["n"]).alias("spread"))
+
+    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("spread"))
+    return F.aggregate(parts, zero, merge)

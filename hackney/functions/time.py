@@ -46,11 +46,6 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-def weekday_monday0(ts: Column | str) -> Column:
-    """Day of week, 0 for Monday through 6 for Sunday."""
-    return F.weekday(_col(ts))
-
-
 def day_label(month: Column, day: Column) -> Column:
     """Unpadded ``day-month`` text, for example ``5-1`` for 5 January."""
     return F.concat_ws("-", day.cast("string"), month.cast("string"))
@@ -68,7 +63,7 @@ def year_range_filter(ts: Column | str, first_year: int, last_year: int) -> Colu
     return (t >= lo) & (t < hi)
 
 
-def holiday_calendar(spark: SparkSession, first_year: int = 1971,
+def holiday_calendar(spark: SparkSession, first_year: int = 1900,
                      last_year: int = 2199) -> DataFrame:
     """US federal holidays with their observed days, one row per date.
 

@@ -7,6 +7,7 @@ so a Lloyd step is one partial aggregation per cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,13 +38,17 @@ def lloyd_step(points: DataFrame, features: Sequence[str],
     return new, sizes
 
 
-def polish(points: DataFrame, features: Sequence[str], centres: list[list[float]],
-           max_steps: int = 100) -> tuple[list[list[float]], list[int]]:
-    """Lloyd steps until the centres stop moving, giving an exact fixed point."""
-    sizes: list[int] = []
+def polish(points: DataFrame, features: Sequence[str], centres: list[list[float]], max_steps: int = 1000,
+           tolerance: float = 1e-9) -> tuple[list[list[float]], list[int]]:
+    """Lloyd steps until no coordinate moves by more than ``tolerance`` of its size.
+
+    Sums over partitions can differ in their last digits from pass to pass, so
+    exact equality isn't asked for.  Raises an error if the steps don't suffice.
+    """
     for _ in range(max_steps):
         new, sizes = lloyd_step(points, features, centres)
-        if new == centres:
-            break
+        still = all(math.isclose(x, y, rel_tol=tolerance, abs_tol=tolerance) for a, b in zip(new, centres) for x, y in zip(a, b))
         centres = new
-    return centres, sizes
+        if still:
+            return centres, sizes
+    raise RuntimeError(f"centres still move after {max_steps} steps")

@@ -3,9 +3,8 @@
 Each shape's bounding box is cut into grid cells and every point falls in
 exactly one cell, so the join is an equi-join on the cell key followed by
 an exact containment test on the few shapes sharing that cell.  The shape
-side (one row per shape and cell) is broadcast when it is small enough, so
-points stream past it without a shuffle; beyond the bound the optimizer
-falls back to a shuffle join on the cell key.
+side has one row per shape and cell; the optimizer broadcasts it while its
+size in bytes allows and otherwise shuffles both sides on the cell key.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.geo import shape_bbox, shape_contains
-from hackney.operators.joins import bounded_broadcast
 
 DEFAULT_CELL_SIZE = 5000.0
 
@@ -40,7 +38,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, x: str = "x", y: str
     in the shape.  Points on an edge may fall either way (the even-odd test
     assigns a shared edge to one side).
     """
-    cells = bounded_broadcast(shape_cells(shapes, shape, cell_size))
+    cells = shape_cells(shapes, shape, cell_size)
     pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
            .withColumn("_cell_x", F.floor(F.col(x) / cell_size))
            .withColumn("_cell_y", F.floor(F.col(y) / cell_size)))

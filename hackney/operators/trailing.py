@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hackney.functions.time import hour_start
-from hackney.operators.joins import bounded_broadcast
 
 
 def number_within_key(df: DataFrame, key: str, ts: str, tie_breakers: list[str]) -> DataFrame:
@@ -26,7 +25,7 @@ def number_within_key(df: DataFrame, key: str, ts: str, tie_breakers: list[str])
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     within = Window.partitionBy(key, "_hour").orderBy(ts, *tie_breakers)
-    ranked = tagged.join(bounded_broadcast(counts), [key, "_hour"], "left")
+    ranked = tagged.join(counts, [key, "_hour"], "left")
     return ranked.withColumn("_idx", F.col("_before") + F.row_number().over(within) - 1).drop(
         "_hour", "_before")
 

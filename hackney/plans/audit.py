@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hackney.functions.numeric import safe_ratio
 from hackney.functions.time import month_start
 from hackney.plans.cleaning import TYPED_TRIPS_SQL
-from hackney.operators.quality import audit_scope, any_rule, broken_rules, ordered, rule
+from hackney.operators.quality import audit_scope, any_rule, broken_rules, in_years, ordered, rule
 from hackney.session import new_output_dir
 from hackney.sources.tables import read_table
 from hackney.sources.files import read_back, write_partitioned
@@ -107,9 +107,8 @@ def out_of_range_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records per service and pickup year outside the collection period."""
     frames = []
     for s in SERVICES:
-        lo, hi = s.period
-        df = read_service(spark, tables_dir, s).select("year")
-        frames.append(df.where((F.col("year") < lo) | (F.col("year") > hi))
+        # A timestamp range, so the scans skip row groups without stray pickups.
+        frames.append(read_service(spark, tables_dir, s).where(~in_years(s, s.period, keep_null=False))
                       .groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(s.name).alias("service"), "year", "rows"))
     return _union(frames).select("service", F.col("year").cast("int").alias("year"), "rows")

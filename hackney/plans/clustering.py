@@ -37,7 +37,7 @@ def kmeans_trip_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> Da
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
     best = None
     for seed in SEEDS:
-        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=100, initMode="k-means||").fit(vectors)
+        model = KMeans(k=k, seed=seed, tol=1e-4, maxIter=100, initMode="k-means||").fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions.time import round_to_hour
-from hackney.operators.joins import bounded_broadcast
 from hackney.plans.geography import FEATURE_LAYERS, features_by_location, zone_names_by_location
 from hackney.plans.weather import calendar, hourly_weather_table
 from hackney.session import new_output_dir
@@ -48,7 +47,8 @@ def enrich(trips: DataFrame, feats: DataFrame, weather: DataFrame, holidays: Dat
     pu, do = zones.alias("pu"), zones.alias("do")
     out = out.join(pu, F.col("PULocationID") == F.col("pu.LocationID"), "left")
     out = out.join(do, F.col("DOLocationID") == F.col("do.LocationID"), "left")
-    w = bounded_broadcast(weather.select(F.col("hour").alias("_hour"), *WEATHER_MEASURES))
+    # One row per hour of the calendar, under 1 MB a year.
+    w = F.broadcast(weather.select(F.col("hour").alias("_hour"), *WEATHER_MEASURES))
     out = out.join(w, F.col("pickup_hour") == F.col("_hour"), "left")
     trip_cols = [F.col(c) for c in YELLOW_TYPED.fieldNames() if c not in drop]
     zone_cols = [F.col(f"{alias}.{c}").alias(f"{c}_{role}")

@@ -64,7 +64,7 @@ def convert_new_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     folder read back.
     """
     path = table_path(tables_dir, table)
-    key = hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+    key = hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:16]
     state = state_dir or f"{shared_dir(spark)}/hackney-output/convert_{table}/{key}"
     out = out_dir or f"{state}/csv"
     schema = spark.read.parquet(path).schema

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from hackney.session import new_output_dir
+from hackney.session import new_output_dir, run_stamp
 from hackney.sources.files import read_back, write_partitioned
 from hackney.sources.trips import (FHV, GREEN, HVFHV, HVFHV_TYPED, YELLOW, Service,
                                    read_service)
@@ -24,10 +24,15 @@ def with_year_schema(typed: StructType) -> StructType:
 
 def partition_by_year(spark: SparkSession, tables_dir: str, service: Service,
                       keep: StructType, out_dir: str | None = None) -> DataFrame:
-    """Typed rows of ``service`` written partitioned by pickup year, read back."""
+    """Typed rows of ``service`` written partitioned by pickup year, read back.
+
+    Each run writes a version of its own below ``out_dir`` and returns that
+    version alone, so a rerun neither fails nor repeats rows, and readers of an
+    earlier version aren't disturbed.
+    """
     out_schema = with_year_schema(keep)
     df = read_service(spark, tables_dir, service).select(*out_schema.fieldNames())
-    path = out_dir or new_output_dir(spark, f"{service.name}_by_year")
+    path = f"{out_dir}/{run_stamp()}" if out_dir else new_output_dir(spark, f"{service.name}_by_year")
     write_partitioned(df, path, ("year",))
     return read_back(spark, path, out_schema)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from hackney.functions.time import year_range_filter
 from hackney.plans.cleaning import TYPED_TRIPS_SQL, cleaned
 from hackney.session import new_output_dir, run_stamp, shared_dir
-from hackney.sources.files import is_complete
+from hackney.sources.files import read_if_written
 from hackney.sources.trips import HVFHV, YELLOW
 
 SOURCE_TAGS = {"hvfhv": "High Volume For Hire", "yellow": "Yellow Taxi"}
@@ -86,40 +86,53 @@ def trip_message(cols=MESSAGE_ORDER):
 MESSAGE_SCHEMA = StructType([StructField("seq", LongType(), False), StructField("value", StringType(), True)])
 
 
+COMMIT_SCHEMA = StructType([StructField("first_page", LongType(), False), StructField("end_page", LongType(), False),
+                            StructField("path", StringType(), False)])
+
+
 def publish_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          page_rows: int = PAGE_ROWS, pages_per_job: int = 1) -> DataFrame:
+                          page_rows: int = PAGE_ROWS, pages_per_job: int = 1000) -> DataFrame:
     """Write the replay source as time-ordered JSON messages, page by page.
 
     Messages are numbered once (into a staging table sorted by ``seq``, so a
     page range reads only its own row groups).  Pages are then written in
     order, ``pages_per_job`` per Spark job, one file per page sorted by
-    ``seq``.  A rerun on the same ``out_dir`` skips every committed group of
-    pages and continues with the next, so no message is repeated or skipped.
+    ``seq``.  Every job writes a fresh folder and then adds an entry with its
+    page range to ``commits``.  A rerun on the same ``out_dir`` continues after
+    the last entry, whatever a stopped job left behind and however many pages
+    a job takes now, so no message is repeated or skipped.
     """
     root = out_dir or new_output_dir(spark, "trip_messages")
-    staging = f"{root}/numbered"
-    if not is_complete(spark, staging):
+
+    def commit(first: int, end: int, path: str) -> None:
+        spark.createDataFrame([(first, end, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/commits")
+
+    def committed() -> list[tuple[int, int, str]]:
+        found = read_if_written(spark, f"{root}/commits", COMMIT_SCHEMA, "json")
+        return sorted(tuple(r) for r in found.collect())
+
+    done = committed()
+    if not done:
         staging = f"{root}/numbered-{run_stamp()}"
         order = [F.asc_nulls_first(c) for c in MESSAGE_ORDER]
         msgs = number_rows(combined_trips(spark, tables_dir), order).select(
             "seq", trip_message().alias("value"))
         msgs.sortWithinPartitions("seq").write.parquet(staging)
-        marker = spark.createDataFrame([(staging,)], "path string")
-        marker.coalesce(1).write.json(f"{root}/numbered")
-    else:
-        staging = spark.read.json(f"{root}/numbered").first()["path"]
-    numbered = spark.read.schema(MESSAGE_SCHEMA).parquet(staging)
-    total = numbered.count()
-    pages = (total + page_rows - 1) // page_rows
-    for first in range(0, pages, pages_per_job):
-        target = f"{root}/pages/from={first:08d}"
-        if is_complete(spark, target):
-            continue
-        lo, hi = first * page_rows, min(pages, first + pages_per_job) * page_rows
-        part = (numbered.where((F.col("seq") >= lo) & (F.col("seq") < hi))
+        commit(-1, 0, staging)
+        done = [(-1, 0, staging)]
+    numbered = spark.read.schema(MESSAGE_SCHEMA).parquet(done[0][2])
+    pages = -(-numbered.count() // page_rows)
+    for first in range(done[-1][1], pages, pages_per_job):
+        end = min(pages, first + pages_per_job)
+        target = f"{root}/pages/{first:08d}-{end:08d}-{run_stamp()}"
+        part = (numbered.where((F.col("seq") >= first * page_rows) & (F.col("seq") < end * page_rows))
                 .withColumn("page", F.floor(F.col("seq") / page_rows)))
         part.repartition("page").sortWithinPartitions("seq").write.partitionBy("page").json(target)
-    return spark.read.schema(MESSAGE_SCHEMA).json(f"{root}/pages").select("seq", "value").orderBy("seq")
+        commit(first, end, target)
+    written = [path for first, _, path in committed() if first >= 0]
+    if not written:
+        return spark.createDataFrame([], MESSAGE_SCHEMA)
+    return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").json(written).select("seq", "value").orderBy("seq")
 
 
 # SQL statement of the replay source, for checks.

@@ -79,5 +79,8 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def job_state_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for a job's streaming checkpoint and keyed state."""
+    """A fresh folder for one run's streaming checkpoint and keyed state.
+
+    To resume a stream, pass the same ``state_dir`` to its job instead.
+    """
     return f"{shared_dir(spark)}/{_OUTPUT_FOLDER}/{job}/state-{run_stamp()}"

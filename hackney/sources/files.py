@@ -31,13 +31,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...],
     return path
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+def read_if_written(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """The rows at ``path``, or none when nothing was written there yet."""
     try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:

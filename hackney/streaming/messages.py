@@ -17,7 +17,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 from hackney.functions.numeric import nan_to_null
@@ -112,7 +112,9 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     # Strict about quoting (a Python-style dict is not JSON); NaN stays readable
     # because the yellow topic sends it for missing passenger counts.
-    j = F.from_json(F.col("value"), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    # Read as the only element of an array, text after the object makes it invalid.
+    listed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+    j = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     yellow = F.col("topic") == YELLOW_TOPIC
     parsed = messages.withColumn("_j", j)
     pickup = parse_wall_clock(F.col("_j.pickup_datetime"))

@@ -34,7 +34,9 @@ class BatchStore:
     def _read_log(self, pattern: str) -> list[tuple[int, str, str]]:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(pattern).collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r.batch_id, r.name, r.path) for r in rows)
 

@@ -2,7 +2,7 @@
 
 For every key (pickup borough or watch-list zone) and 5-minute window the
 stream keeps a count and, for distance, fare and passengers, the number of
-values, their sum and their sum of squares.  These sums are additive, so
+values, their mean and their summed squared distance from it.  These merge, so
 each micro-batch aggregates its own events first (partial aggregation on
 every task) and only the small per-window partials are merged into state.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType, TimestampType)
 
-from hackney.functions.numeric import population_std
+from hackney.functions.numeric import merge_moments, moment_parts
 from hackney.operators.scans import prefix_max_before
 from hackney.session import job_state_dir
 from hackney.sources.dimensions import read_zones
@@ -62,10 +62,9 @@ BY_MESSAGE_TIME = WindowSpec("window_stats_message_time", "borough", StringType(
 def _sums_schema(spec: WindowSpec) -> StructType:
     fields = [StructField("window_start", spec.time_type, True),
               StructField(spec.key, spec.key_type, True), StructField("n", LongType(), True)]
-    for m, _ in METRICS:
-        fields += [StructField(f"cnt_{m}", LongType(), True), StructField(f"sum_{m}", DoubleType(), True),
-                   StructField(f"ssq_{m}", DoubleType(), True)]
-    return StructType(fields)
+    parts = StructType([StructField("n", LongType(), True), StructField("mean", DoubleType(), True),
+                        StructField("spread", DoubleType(), True)])
+    return StructType(fields + [StructField(m, parts, True) for m, _ in METRICS])
 
 
 def _marks_schema(spec: WindowSpec) -> StructType:
@@ -74,10 +73,6 @@ def _marks_schema(spec: WindowSpec) -> StructType:
                        StructField("max_time", spec.time_type, True)])
 
 
-def _sum_columns() -> list[str]:
-    return ["n"] + [f"{p}_{m}" for m, _ in METRICS for p in ("cnt", "sum", "ssq")]
-
-
 def _seconds(n: int) -> Column:
     return F.expr(f"INTERVAL {n} SECONDS")
 
@@ -99,16 +94,15 @@ def _keyed(ev: DataFrame, spec: WindowSpec, zones: DataFrame) -> DataFrame:
 
 
 def _partials(ev: DataFrame, spec: WindowSpec) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for m, c in METRICS:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"cnt_{m}"), F.sum(v).alias(f"sum_{m}"), F.sum(v * v).alias(f"ssq_{m}")]
-    return ev.groupBy("window_start", spec.key).agg(*aggs)
+    return ev.groupBy("window_start", spec.key).agg(
+        F.count(F.lit(1)).alias("n"), *[moment_parts(F.col(c).cast("double")).alias(m) for m, c in METRICS])
 
 
 def _merge(frames: DataFrame, spec: WindowSpec) -> DataFrame:
+    """One row per window and key; each has at most one part per micro-batch that touched it."""
     return frames.groupBy("window_start", spec.key).agg(
-        *[F.sum(c).alias(c) for c in _sum_columns()]).select(*_sums_schema(spec).fieldNames())
+        F.sum("n").alias("n"), *[merge_moments(F.collect_list(m)).alias(m) for m, _ in METRICS]).select(
+        *_sums_schema(spec).fieldNames())
 
 
 def moments(sums: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -116,8 +110,8 @@ def moments(sums: DataFrame, spec: WindowSpec) -> DataFrame:
     cols = [F.col("window_start"), (F.col("window_start") + _seconds(WINDOW_SECONDS)).alias("window_end"),
             F.col(spec.key), F.col("n").alias("rides")]
     for m, _ in METRICS:
-        n, s, ss = F.col(f"cnt_{m}"), F.col(f"sum_{m}"), F.col(f"ssq_{m}")
-        cols += [F.try_divide(s, n).alias(f"mean_{m}"), population_std(n, s, ss).alias(f"std_{m}")]
+        n, mean, spread = (F.col(f"{m}.{part}") for part in ("n", "mean", "spread"))
+        cols += [F.when(n > 0, mean).alias(f"mean_{m}"), F.when(n > 0, F.sqrt(spread / n)).alias(f"std_{m}")]
     return sums.select(*cols)
 
 
@@ -164,8 +158,14 @@ class WindowStatsStream:
             threshold = F.lit(low_mark).cast(spec.time_type) - _seconds(EXPIRY_SECONDS)
             closing = (F.col("window_start") + _seconds(WINDOW_SECONDS)) <= threshold
         touched = merged.join(partial.select("window_start", spec.key), ["window_start", spec.key], "left_semi")
+        # Another log partition may bring rides for a window that is closed already: publish them with its earlier ones.
+        oldest = touched.agg(F.date_format(F.min("window_start"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+        earlier = (store.read_all("closed", _sums_schema(spec)).where(F.col("window_start") >= F.lit(oldest).cast(spec.time_type))
+                   .join(touched.select("window_start", spec.key), ["window_start", spec.key], "left_semi")
+                   .select(*_sums_schema(spec).fieldNames()))
+        whole = _merge(touched.select(*_sums_schema(spec).fieldNames()).unionByName(earlier), spec)
         tables = {"active": merged.where(~closing), "closed": merged.where(closing), "marks": marks,
-                  "updates": publishable(moments(touched, spec), spec)}
+                  "updates": publishable(moments(whole, spec), spec)}
         formats = {"updates": "json"}
         if self.report:
             tables["report"] = current_windows(merged, spec, batch_id).persist()
@@ -263,15 +263,16 @@ _PUBLISHED_SCHEMA = StructType([
     *[StructField(f"{p}_{m}", DoubleType(), True) for m, _ in METRICS for p in ("mean", "std")]])
 
 
-def publish_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_window_stats(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Statistics messages of boroughs and watch-list zones, last message per key and window.
 
     Each micro-batch sends one JSON message per window it updated; a later
-    message for the same entity and window replaces the earlier one.
+    message for the same entity and window replaces the earlier one.  With the
+    same ``state_dir`` a later run continues after the messages already read.
     """
     frames = []
     for spec in (BY_BOROUGH, BY_LOCATION):
-        stream = WindowStatsStream(spark, tables_dir, spec).run()
+        stream = WindowStatsStream(spark, tables_dir, spec, f"{state_dir}/{spec.name}" if state_dir else None).run()
         msgs = stream.store.read_all("updates", _PUBLISHED_SCHEMA, fmt="json")
         frames.append(msgs.withColumn("_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1)
                                       .cast("long")))

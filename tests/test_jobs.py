@@ -6,10 +6,12 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hackney.plans import clustering, enrichment, formats, geography, ingest, replay
 from hackney.plans.cleaning import clean_yellow_trips, unify_trip_services
+from hackney.sources import trips
 from hackney.sources.trips import YELLOW, read_service
 
 
@@ -20,7 +22,8 @@ def test_partition_by_year_keeps_every_row(spark, odd, tmp_path):
     assert df.count() == raw.count()
     by_year = {r.year: r["count"] for r in df.groupBy("year").count().collect()}
     assert by_year == {r.year: r["count"] for r in raw.groupBy("year").count().collect()}
-    years = sorted(int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("year="))
+    [version] = os.listdir(out)
+    years = sorted(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, version)) if d.startswith("year="))
     assert years == sorted(y for y in by_year if y is not None)
     assert df.where(F.year("tpep_pickup_datetime") != F.col("year")).count() == 0
 
@@ -88,14 +91,38 @@ def test_trip_messages_are_numbered_and_resume(spark, small, tmp_path):
     values = [json.loads(r.value) for r in first]
     keys = [(v["pickup_datetime"], v["dropoff_datetime"], v["PULocationID"]) for v in values]
     assert keys == sorted(keys)
-    pages = sorted(os.listdir(os.path.join(out, "pages")))
-    os.remove(os.path.join(out, "pages", pages[-1], "_SUCCESS"))     # a page write that did not commit
-    shutil.rmtree(os.path.join(out, "pages", pages[-1]))
-    again = replay.publish_trip_messages(spark, small, out, page_rows=100).collect()
+    assert [tuple(r) for r in replay.publish_trip_messages(spark, small, out, page_rows=100).collect()] == [tuple(r) for r in first]
+
+
+def test_trip_messages_resume_after_a_stop_with_another_job_size(spark, small, tmp_path, monkeypatch):
+    out, first = str(tmp_path / "msgs"), replay.publish_trip_messages(spark, small, str(tmp_path / "whole"), page_rows=10).collect()
+    writer, calls = type(spark.range(1).write), []
+    write = writer.json
+
+    def stop_in_third_group(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if "/pages/" in path:
+            calls.append(path)
+            if len(calls) == 3:
+                os.remove(os.path.join(path, "_SUCCESS"))
+                raise KeyboardInterrupt
+
+    monkeypatch.setattr(writer, "json", stop_in_third_group)
+    with pytest.raises(KeyboardInterrupt):
+        replay.publish_trip_messages(spark, small, out, page_rows=10, pages_per_job=2)
+    monkeypatch.undo()
+    again = replay.publish_trip_messages(spark, small, out, page_rows=10, pages_per_job=5).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in first]
-    grouped = replay.publish_trip_messages(spark, small, str(tmp_path / "grouped"), page_rows=100,
-                                           pages_per_job=3).collect()
-    assert [tuple(r) for r in grouped] == [tuple(r) for r in first]
+
+
+@pytest.mark.parametrize("job, service", [(ingest.partition_yellow_by_year, trips.YELLOW), (ingest.partition_green_by_year, trips.GREEN),
+                                          (ingest.partition_fhv_by_year, trips.FHV), (ingest.partition_hvfhv_by_year, trips.HVFHV)])
+def test_partitioning_again_returns_exactly_the_input_rows(spark, small, tmp_path, job, service):
+    source = trips.read_service(spark, small, service)
+    for _ in range(2):
+        written = job(spark, small, str(tmp_path / "out"))
+        expected = source.select(*written.columns)
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
 
 
 def test_convert_new_files_only_converts_new_ones(spark, small, tmp_path):

@@ -8,13 +8,16 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from brute import decode_one, window_stats
+from hackney.functions.numeric import merge_moments, moment_parts
 from hackney.operators.trailing import trailing_window
 from hackney.streaming import decode as D
 from hackney.streaming import kmeans as K
+from hackney.streaming import messages as M
 from hackney.streaming import rolling as R
 from hackney.streaming import windows as W
 from pyspark.sql import functions as F
@@ -268,3 +271,38 @@ def test_location_windows_over_several_batches(spark, medium, tmp_path):
     expected = window_stats(_messages(medium), lambda e: e["pu_location_id"] if e["pu_location_id"] in watch else None)
     stream = W.WindowStatsStream(spark, tables, W.BY_LOCATION, str(tmp_path / "state")).run(max_files_per_trigger=1)
     _check_windows(stream.final().collect(), expected, "location_id")
+
+
+def test_last_message_holds_the_whole_window_after_a_restart(spark, medium, tmp_path):
+    """A second log partition brings rides for windows that the first one closed."""
+    tables, state = tmp_path / "tables", str(tmp_path / "state")
+    folder = tables / "ride_messages.parquet"
+    folder.mkdir(parents=True)
+    shutil.copy(os.path.join(medium, "taxi_zones.parquet"), tables / "taxi_zones.parquet")
+    log = pq.read_table(os.path.join(medium, "ride_messages.parquet"))
+    for partition in sorted(set(log["partition"].to_pylist())):
+        pq.write_table(log.filter(pc.equal(log["partition"], partition)), folder / f"{partition}.parquet")
+        messages = W.publish_window_stats(spark, str(tables), state).collect()
+    for spec, ident in ((W.BY_BOROUGH, "entity_name"), (W.BY_LOCATION, "entity_id")):
+        last = {(r.window_start, r[ident]): (r["count"], r.mean_fare) for r in messages if r.entity_type == spec.entity_type}
+        final = W.WindowStatsStream(spark, str(tables), spec, f"{state}/{spec.name}").final().collect()
+        assert set(last) == {(r.window_start, r[spec.key]) for r in final}
+        for r in final:
+            count, fare = last[r.window_start, r[spec.key]]
+            assert count == r.rides and (fare == r.mean_fare or math.isclose(fare, r.mean_fare, rel_tol=1e-12))
+
+
+def test_text_after_the_object_makes_a_message_invalid(spark):
+    # Made-up payloads: one whole object, and the same one with text after it.
+    whole = ('{"pickup_datetime": "2021-01-01 00:00:00", "dropoff_datetime": "2021-01-01 00:10:00", "PULocationID": 1, '
+             '"DOLocationID": 2, "trip_distance": 1.0, "fare_amount": 5.0, "source": "Yellow Taxi"}')
+    rows = [("trips-combined", 0, i, datetime(2021, 1, 1), v) for i, v in enumerate((whole, whole + " x", whole + whole, whole + "}", whole + "," + whole))]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value string")
+    assert [r.is_valid for r in M.decode(log).orderBy("offset").collect()] == [True, False, False, False, False]
+
+
+def test_equal_values_have_no_deviation(spark):
+    fares = spark.range(50).select((F.col("id") % 3).alias("part"), F.lit(329.71).alias("fare"))
+    parts = fares.groupBy("part").agg(moment_parts(F.col("fare")).alias("m"))
+    merged = parts.agg(merge_moments(F.collect_list("m")).alias("m")).first().m
+    assert merged.n == 50 and merged.mean == pytest.approx(329.71) and merged.spread == pytest.approx(0, abs=1e-20)
