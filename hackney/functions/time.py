@@ -69,9 +69,8 @@ def holiday_calendar(spark: SparkSession, first_year: int = 1900,
 
     Fixed-date holidays falling on a Saturday are also observed on the
     Friday before, those on a Sunday on the Monday after.  Floating holidays
-    follow their weekday rules.  Juneteenth counts from 2021, Martin Luther
-    King Jr. Day from 1986, and Veterans Day was the fourth Monday of October
-    from 1971 to 1977.  The table is small (about 12 rows per year) and is
+    follow their weekday rules.  Juneteenth counts from 2021; the other rules
+    hold in every year.  The table is small (about 12 rows per year) and is
     built with Spark from the year range alone.
     """
     y = F.col("y")
@@ -90,17 +89,16 @@ def holiday_calendar(spark: SparkSession, first_year: int = 1900,
         d = day if since is None else F.when(y >= since, day)
         return F.struct(F.lit(name).alias("name"), d.alias("day"), F.lit(observed).alias("observed"))
 
-    veterans = F.when((y >= 1971) & (y <= 1977), nth_weekday(10, "Mon", 4)).otherwise(fixed(11, 11))
     entries = F.array(
         entry("New Year's Day", fixed(1, 1), True),
-        entry("Martin Luther King Jr. Day", nth_weekday(1, "Mon", 3), False, since=1986),
+        entry("Martin Luther King Jr. Day", nth_weekday(1, "Mon", 3), False),
         entry("Washington's Birthday", nth_weekday(2, "Mon", 3), False),
         entry("Memorial Day", last_weekday(5, 31, "Mon"), False),
         entry("Juneteenth National Independence Day", fixed(6, 19), True, since=2021),
         entry("Independence Day", fixed(7, 4), True),
         entry("Labor Day", nth_weekday(9, "Mon", 1), False),
         entry("Columbus Day", nth_weekday(10, "Mon", 2), False),
-        entry("Veterans Day", veterans, True),
+        entry("Veterans Day", fixed(11, 11), True),
         entry("Thanksgiving", nth_weekday(11, "Thu", 4), False),
         entry("Christmas Day", fixed(12, 25), True),
     )

@@ -54,6 +54,30 @@ SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, hvfhs_licens
 FROM hvfhv_clean GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
+def wait_times_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from request to pickup of cleaned high-volume rides, per pickup zone and hour of the request.
+
+    Shows where and when riders wait longest.  Median and 90th percentile are
+    waits that occur.  Rides without a request time, or requested after the
+    pickup, are left out.
+    """
+    wait = F.expr("timestampdiff(MICROSECOND, request_datetime, pickup_datetime) / 60000000D")
+    rides = cleaned(spark, tables_dir, HVFHV).select("PULocationID", F.hour("request_datetime").alias("hour"), wait.alias("wait"))
+    reached = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY wait)")
+    return rides.where("wait >= 0").groupBy("PULocationID", "hour").agg(
+        F.count(F.lit(1)).alias("rides"), reached(0.5).alias("median_wait"), reached(0.9).alias("p90_wait"))
+
+
+WAIT_TIMES_BY_ZONE_SQL = TYPED_TRIPS_SQL + """,
+waits AS (SELECT PULocationID, CAST(hour(request_datetime) AS INTEGER) AS hour,
+                 date_diff('microsecond', request_datetime, pickup_datetime) / 60000000.0 AS wait FROM hvfhv_clean),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY PULocationID, hour ORDER BY wait) AS place,
+                  count(*) OVER (PARTITION BY PULocationID, hour) AS rides FROM waits WHERE wait >= 0)
+SELECT PULocationID, hour, count(*) AS rides, min(wait) FILTER (WHERE place * 2 >= rides) AS median_wait,
+       min(wait) FILTER (WHERE place * 10 >= rides * 9) AS p90_wait
+FROM ranked GROUP BY PULocationID, hour"""
+
+
 def tip_rate_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned yellow rides per payment type: mean tip and tips as a share of fares.
 

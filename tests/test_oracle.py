@@ -42,6 +42,7 @@ CASES = [
     (market.hvfhv_license_share_by_month, market.HVFHV_LICENSE_SHARE_BY_MONTH_SQL),
     (market.tip_rate_by_payment_type, market.TIP_RATE_BY_PAYMENT_TYPE_SQL),
     (market.airport_trip_share, market.AIRPORT_TRIP_SHARE_SQL),
+    (market.wait_times_by_zone, market.WAIT_TIMES_BY_ZONE_SQL),
 ]
 
 
