@@ -63,15 +63,14 @@ def year_range_filter(ts: Column | str, first_year: int, last_year: int) -> Colu
     return (t >= lo) & (t < hi)
 
 
-def holiday_calendar(spark: SparkSession, first_year: int = 1900,
-                     last_year: int = 2199) -> DataFrame:
-    """US federal holidays with their observed days, one row per date.
+def holidays(years: DataFrame) -> DataFrame:
+    """US federal holidays of the years in column ``y``: holiday_date, name, is_observed.
 
     Fixed-date holidays falling on a Saturday are also observed on the
     Friday before, those on a Sunday on the Monday after.  Floating holidays
     follow their weekday rules.  Juneteenth counts from 2021; the other rules
-    hold in every year.  The table is small (about 12 rows per year) and is
-    built with Spark from the year range alone.
+    hold in every year.  No date occurs twice.  A New Year's Day on a Saturday
+    adds 31 December of the year before.
     """
     y = F.col("y")
 
@@ -102,13 +101,16 @@ def holiday_calendar(spark: SparkSession, first_year: int = 1900,
         entry("Thanksgiving", nth_weekday(11, "Thu", 4), False),
         entry("Christmas Day", fixed(12, 25), True),
     )
-    base = (spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
-            .select(F.explode(entries).alias("h")).select("h.*")
-            .where(F.col("day").isNotNull()))
+    base = years.select(F.explode(entries).alias("h")).select("h.*").where(F.col("day").isNotNull())
     dow = F.dayofweek("day")  # 1 Sunday .. 7 Saturday
-    observed = (base.where(F.col("observed") & dow.isin(1, 7))
-                .select(F.concat(F.col("name"), F.lit(" (observed)")).alias("name"),
-                        F.when(dow == 7, F.date_sub("day", 1)).otherwise(F.date_add("day", 1)).alias("day")))
-    return (base.select("name", "day").unionByName(observed)
-            .groupBy(F.col("day").alias("holiday_date"))
-            .agg(F.concat_ws("; ", F.sort_array(F.collect_set("name"))).alias("holiday_name")))
+    free_day = F.when(dow == 7, F.date_sub("day", 1)).when(dow == 1, F.date_add("day", 1))
+    days = F.array(F.struct(F.col("day"), F.lit(False).alias("is_observed")),
+                   F.struct(F.when(F.col("observed"), free_day).alias("day"), F.lit(True).alias("is_observed")))
+    return (base.select("name", F.explode(days).alias("d")).where("d.day IS NOT NULL")
+            .select(F.col("d.day").alias("holiday_date"), "name", "d.is_observed"))
+
+
+def holiday_calendar(spark: SparkSession, first_year: int = 1900,
+                     last_year: int = 2199) -> DataFrame:
+    """:func:`holidays` of a range of years; about 12 rows per year."""
+    return holidays(spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y")))

@@ -114,6 +114,44 @@ def out_of_range_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(frames).select("service", F.col("year").cast("int").alias("year"), "rows")
 
 
+def repeated_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records per service and pickup year, and how many repeat another record of their table exactly.
+
+    Rows are grouped on all their columns: NULL equals NULL, NaN equals NaN
+    and 0.0 equals -0.0.  Copies combine within each task before the shuffle,
+    so a record delivered very often stays cheap.
+    """
+    frames = []
+    for s in SERVICES:
+        for table, _ in s.layouts:
+            raw = read_table(spark, tables_dir, table)
+            copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            frames.append(copies.groupBy(F.year(s.pickup).alias("year")).agg(
+                F.sum("_copies").alias("total_rows"), F.sum(F.col("_copies") - 1).alias("surplus_rows"))
+                .withColumn("service", F.lit(s.name)))
+    return _union(frames).groupBy("service", "year").agg(
+        F.sum("total_rows").alias("total_rows"), F.sum("surplus_rows").alias("surplus_rows")).withColumn(
+        "surplus_share", safe_ratio(F.col("surplus_rows"), F.col("total_rows")))
+
+
+REPEATED_TRIP_RECORDS_SQL = """
+WITH counted AS (
+  SELECT 'yellow' AS service, year(tpep_pickup_datetime) AS year, 1 AS delivered, 0 AS different FROM yellow_trips
+  UNION ALL SELECT 'yellow', year(tpep_pickup_datetime), 0, 1 FROM (SELECT DISTINCT * FROM yellow_trips)
+  UNION ALL SELECT 'yellow', year(tpep_pickup_datetime), 1, 0 FROM yellow_trips_legacy
+  UNION ALL SELECT 'yellow', year(tpep_pickup_datetime), 0, 1 FROM (SELECT DISTINCT * FROM yellow_trips_legacy)
+  UNION ALL SELECT 'green', year(lpep_pickup_datetime), 1, 0 FROM green_trips
+  UNION ALL SELECT 'green', year(lpep_pickup_datetime), 0, 1 FROM (SELECT DISTINCT * FROM green_trips)
+  UNION ALL SELECT 'fhv', year(pickup_datetime), 1, 0 FROM fhv_trips
+  UNION ALL SELECT 'fhv', year(pickup_datetime), 0, 1 FROM (SELECT DISTINCT * FROM fhv_trips)
+  UNION ALL SELECT 'hvfhv', year(pickup_datetime), 1, 0 FROM hvfhv_trips
+  UNION ALL SELECT 'hvfhv', year(pickup_datetime), 0, 1 FROM (SELECT DISTINCT * FROM hvfhv_trips))
+SELECT service, CAST(year AS INTEGER) AS year, CAST(sum(delivered) AS BIGINT) AS total_rows,
+       CAST(sum(delivered) - sum(different) AS BIGINT) AS surplus_rows,
+       (sum(delivered) - sum(different)) / sum(delivered) AS surplus_share
+FROM counted GROUP BY 1, 2"""
+
+
 def dataset_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, stored bytes and pickup range of the raw trip data per service.
 

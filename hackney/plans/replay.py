@@ -13,7 +13,9 @@ are combined on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,7 +23,7 @@ from hackney.functions.time import year_range_filter
 from hackney.plans.cleaning import TYPED_TRIPS_SQL, cleaned
 from hackney.session import new_output_dir, run_stamp, shared_dir
 from hackney.sources.files import read_if_written
-from hackney.sources.trips import HVFHV, YELLOW
+from hackney.sources.trips import HVFHV, YELLOW, read_service
 
 SOURCE_TAGS = {"hvfhv": "High Volume For Hire", "yellow": "Yellow Taxi"}
 PAGE_ROWS = 100_000
@@ -90,20 +92,18 @@ COMMIT_SCHEMA = StructType([StructField("first_page", LongType(), False), Struct
                             StructField("path", StringType(), False)])
 
 
-def publish_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          page_rows: int = PAGE_ROWS, pages_per_job: int = 1000) -> DataFrame:
-    """Write the replay source as time-ordered JSON messages, page by page.
+def publish_pages(spark: SparkSession, rows: DataFrame, order: Sequence[str], value: Column, root: str,
+                  page_rows: int, pages_per_job: int) -> DataFrame:
+    """Write ``value`` of every row below ``root``, numbered in ``order`` (NULL first), page by page.
 
     Messages are numbered once (into a staging table sorted by ``seq``, so a
     page range reads only its own row groups).  Pages are then written in
     order, ``pages_per_job`` per Spark job, one file per page sorted by
     ``seq``.  Every job writes a fresh folder and then adds an entry with its
-    page range to ``commits``.  A rerun on the same ``out_dir`` continues after
+    page range to ``commits``.  A rerun on the same ``root`` continues after
     the last entry, whatever a stopped job left behind and however many pages
     a job takes now, so no message is repeated or skipped.
     """
-    root = out_dir or new_output_dir(spark, "trip_messages")
-
     def commit(first: int, end: int, path: str) -> None:
         spark.createDataFrame([(first, end, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/commits")
 
@@ -114,9 +114,7 @@ def publish_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | N
     done = committed()
     if not done:
         staging = f"{root}/numbered-{run_stamp()}"
-        order = [F.asc_nulls_first(c) for c in MESSAGE_ORDER]
-        msgs = number_rows(combined_trips(spark, tables_dir), order).select(
-            "seq", trip_message().alias("value"))
+        msgs = number_rows(rows, [F.asc_nulls_first(c) for c in order]).select("seq", value.alias("value"))
         msgs.sortWithinPartitions("seq").write.parquet(staging)
         commit(-1, 0, staging)
         done = [(-1, 0, staging)]
@@ -135,6 +133,42 @@ def publish_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").json(written).select("seq", "value").orderBy("seq")
 
 
+def publish_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          page_rows: int = PAGE_ROWS, pages_per_job: int = 1000) -> DataFrame:
+    """Write the replay source as time-ordered JSON messages, in pages that a restart continues."""
+    return publish_pages(spark, combined_trips(spark, tables_dir), MESSAGE_ORDER, trip_message(),
+                         out_dir or new_output_dir(spark, "trip_messages"), page_rows, pages_per_job)
+
+
+YELLOW_ORDER = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "trip_distance",
+                "fare_amount", "passenger_count", "payment_type")
+
+
+def yellow_message() -> Column:
+    """The JSON value of one yellow ride as the yellow topic carries it; NULL and infinite numbers are null."""
+    def time(column: str) -> Column:
+        return F.date_format(column, "yyyy-MM-dd HH:mm:ss")
+
+    def number(column: str) -> Column:
+        return F.when(F.abs(column) < float("inf"), F.col(column))
+
+    return F.to_json(F.struct(
+        time("tpep_pickup_datetime").alias("pickup_datetime"), time("tpep_dropoff_datetime").alias("dropoff_datetime"),
+        "PULocationID", "DOLocationID", number("trip_distance").alias("distance"), number("fare_amount").alias("base_fare"),
+        number("passenger_count").alias("passenger_count"), "payment_type"), {"ignoreNullFields": "false"})
+
+
+def publish_yellow_trip_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, year: int = 2021,
+                                 page_rows: int = 1_000_000, pages_per_job: int = 100) -> DataFrame:
+    """Write all yellow rides of a year, uncleaned, as time-ordered messages of the yellow topic.
+
+    A restart on the same ``out_dir`` continues after the last completed page.
+    """
+    rides = read_service(spark, tables_dir, YELLOW).where(year_range_filter("tpep_pickup_datetime", year, year))
+    return publish_pages(spark, rides.select(*YELLOW_ORDER), YELLOW_ORDER, yellow_message(),
+                         out_dir or new_output_dir(spark, "yellow_trip_messages"), page_rows, pages_per_job)
+
+
 # SQL statement of the replay source, for checks.
 COMBINE_STREAM_SOURCE_SQL = TYPED_TRIPS_SQL + """
 SELECT pickup_datetime, dropoff_datetime, PULocationID, DOLocationID, trip_miles AS trip_distance,

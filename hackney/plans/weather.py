@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.functions.time import holiday_calendar, round_to_hour
+from hackney.functions.time import holiday_calendar, holidays, round_to_hour
 from hackney.sources.dimensions import WEATHER_MEASURES, read_weather
+from hackney.sources.tables import read_table
+from hackney.sources.trips import SERVICES
 
 
 def hourly_weather(weather: DataFrame) -> DataFrame:
@@ -47,6 +49,23 @@ def calendar(spark: SparkSession) -> DataFrame:
     return holiday_calendar(spark)
 
 
+def trip_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The holidays of every calendar year from the earliest to the latest pickup of all services.
+
+    Pickups count at the nearest hour, as for the holiday flag of trips.
+    """
+    ends = None
+    for s in SERVICES:
+        for table, _ in s.layouts:
+            found = read_table(spark, tables_dir, table).agg(F.min(s.pickup).alias("first"), F.max(s.pickup).alias("last"))
+            ends = found if ends is None else ends.unionByName(found)
+    span = ends.agg(F.year(round_to_hour(F.min("first"))).alias("first"), F.year(round_to_hour(F.max("last"))).alias("last"))
+    # The next year's New Year's Day can make 31 December a holiday.
+    years = span.select("first", "last", F.explode(F.sequence(F.col("first"), F.col("last") + 1)).alias("y"))
+    found = holidays(years.select("y")).join(F.broadcast(span), F.year("holiday_date").between(F.col("first"), F.col("last")))
+    return found.select("holiday_date", "name", "is_observed").orderBy("holiday_date")
+
+
 # SQL statement of the hourly weather table (nearest hour, ties to the even hour), for checks.
 HOURLY_WEATHER_TABLE_SQL = """
 SELECT h AS hour,

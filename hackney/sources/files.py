@@ -82,7 +82,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV written by ``write_csv`` with a declared schema."""
-    return (spark.read.option("header", "true")
+    """Read headed CSV written by ``write_csv`` with a declared schema.
+
+    An empty field is NULL and a quoted empty one is empty text.  Spark tells
+    them apart only if NULL is read as some text of its own.
+    """
+    return (spark.read.option("header", "true").option("nullValue", "\0").option("emptyValue", "")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .schema(schema).csv(path))

@@ -21,3 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One input table as a stream of its files, the earliest first.
+
+    The path is given as a pattern, which Spark accepts for a table of one file
+    as well as for a folder that new files arrive in, on any file system.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(tables_dir, f"[{name[0]}]{name[1:]}"))

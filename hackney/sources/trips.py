@@ -168,6 +168,11 @@ def read_layouts(spark: SparkSession, tables_dir: str,
     return out
 
 
+def with_year(service: Service, layout: StructType, raw: DataFrame) -> DataFrame:
+    """Typed rows of one physical layout, with ``year`` = pickup year."""
+    return raw.selectExpr(*typed_exprs(service.typed, layout), f"CAST(year(`{service.pickup}`) AS INT) AS year")
+
+
 def read_service(spark: SparkSession, tables_dir: str, service: Service,
                  tables: tuple[str, ...] | None = None) -> DataFrame:
     """All raw rows of a service, typed, with ``year`` = pickup year.

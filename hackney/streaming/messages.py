@@ -13,15 +13,13 @@ zone ids are JSON integers; anything else is quarantined with its raw value.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 from hackney.functions.numeric import nan_to_null
-from hackney.sources.tables import table_path
+from hackney.sources.tables import stream_table, table_path
 
 YELLOW_TOPIC = "trips-yellow"
 COMBINED_TOPIC = "trips-combined"
@@ -75,13 +73,7 @@ def stream_messages(spark: SparkSession, tables_dir: str,
     or a single file; the stream's checkpoint remembers which files were
     read, so a restarted stream neither loses nor repeats messages.
     """
-    path = table_path(tables_dir, "ride_messages")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    return stream_table(spark, tables_dir, "ride_messages", MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 def stream_kafka(spark: SparkSession, servers: str, topics: str) -> DataFrame:

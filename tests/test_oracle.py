@@ -2,7 +2,8 @@
 
 import pytest
 
-from hackney.plans import audit, cleaning, demand, geography, market, replay, weather, yellow_analytics as ya
+from hackney.plans import audit, borough_demand, cleaning, demand, geography, market, replay, weather, yellow_analytics as ya
+from hackney.streaming import monthly
 from oracle import assert_same_rows
 
 CASES = [
@@ -43,6 +44,9 @@ CASES = [
     (market.tip_rate_by_payment_type, market.TIP_RATE_BY_PAYMENT_TYPE_SQL),
     (market.airport_trip_share, market.AIRPORT_TRIP_SHARE_SQL),
     (market.wait_times_by_zone, market.WAIT_TIMES_BY_ZONE_SQL),
+    (audit.repeated_trip_records, audit.REPEATED_TRIP_RECORDS_SQL),
+    (borough_demand.unusual_demand_days, borough_demand.UNUSUAL_DEMAND_DAYS_SQL),
+    (monthly.refresh_monthly_summary, monthly.MONTHLY_SUMMARY_SQL),
 ]
 
 
