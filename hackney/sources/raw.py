@@ -3,9 +3,10 @@ snapshot exports, and SQL views over a tables folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hackney.functions.numeric import nan_to_null
 from hackney.sources.dimensions import WEATHER_MEASURES
 from hackney.sources.tables import table_path
 
@@ -28,20 +29,17 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
-    """Rolling-statistics snapshot lines ``mean,<TAB>std`` written below ``root``.
+    """Rolling-statistics lines ``mean,<TAB>std`` below ``root``, numbered from 0 per key and metric.
 
-    The key and metric come from the ``key=`` and ``metric=`` folders of
-    each file; ``line_no`` is the position within its file.
+    Key, metric and time of writing come from the folders of each file
+    (``key=``, ``metric=``, ``written=``).
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(root)
-    path = F.col("_metadata.file_path")
-    parts = F.split(F.col("value"), ",")
-    return df.select(
-        F.regexp_extract(path, r"key=([^/]+)", 1).alias("key"),
-        F.regexp_extract(path, r"metric=([^/]+)", 1).alias("metric"),
-        path.alias("file"),
-        F.trim(parts[0]).try_cast("double").alias("mean"),
-        F.trim(parts[1]).try_cast("double").alias("std"))
+    df = spark.read.schema("value string, key string, metric string, written string").text(root)
+    parts = F.split("value", ",")
+    order = Window.partitionBy("key", "metric").orderBy("written")
+    return df.select("key", "metric", "written", (F.row_number().over(order) - 1).alias("line_no"),
+                     nan_to_null(F.trim(parts[0], F.lit(" \t")).try_cast("double")).alias("mean"),
+                     nan_to_null(F.trim(parts[1], F.lit(" \t")).try_cast("double")).alias("std"))
 
 
 def register_views(spark: SparkSession, tables_dir: str) -> list[str]:

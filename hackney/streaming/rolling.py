@@ -5,25 +5,27 @@ per-group limit (each task keeps at most 1,000 rows per key before the
 shuffle, so a key holding a third of the stream moves no more than that),
 merged with the key's previous 1,000 and cut back to 1,000.  The window per
 key is the state; mean and sample deviation of duration, distance and fare
-are computed from it.  Every micro-batch also records a snapshot of those
-statistics per key and metric.
+are computed from it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DataType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 from hackney.functions.time import duration_seconds
 from hackney.operators.ranking import top_k_per_group
 from hackney.operators.reshape import pivot_mean
-from hackney.session import job_state_dir
+from hackney.session import job_state_dir, run_stamp
 from hackney.sources.dimensions import read_zones
-from hackney.streaming.keys import on_watch_list, with_borough
+from hackney.sources.raw import read_snapshot_files
+from hackney.streaming.batches import run_with_ticks, start_batches
+from hackney.streaming.keys import UNKNOWN_BOROUGH, on_watch_list, with_borough
 from hackney.streaming.messages import COMBINED_TOPIC, stream_messages, valid_trips
 from hackney.streaming.state import BatchStore
 
@@ -55,14 +57,6 @@ def _window_schema(spec: RollingSpec) -> StructType:
                        *[StructField(m, DoubleType(), True) for m in METRICS]])
 
 
-SNAPSHOT_SCHEMA = StructType([StructField("batch_id", LongType(), True),
-                              StructField("snapshot_time", TimestampNTZType(), True),
-                              StructField("key", StringType(), True),
-                              StructField("metric", StringType(), True),
-                              StructField("mean", DoubleType(), True),
-                              StructField("std", DoubleType(), True)])
-
-
 def trips_with_key(messages: DataFrame, spec: RollingSpec, zones: DataFrame) -> DataFrame:
     """Valid combined-topic trips with the key, order columns and the three metrics."""
     ev = valid_trips(messages, COMBINED_TOPIC)
@@ -104,41 +98,23 @@ class RollingStatsStream:
         recent = top_k_per_group(trips_with_key(batch, self.spec, self.zones), [key], newest_first(), self.n)
         prev = self.store.read_latest("window", schema, before=batch_id)
         merged = prev.unionByName(recent.select(*schema.fieldNames()))
-        window = top_k_per_group(merged, [key], newest_first(), self.n).select(*schema.fieldNames()).persist()
-        stats = window_statistics(window, key)
-        snap = stats.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.localtimestamp().alias("snapshot_time"), F.col(key).cast("string").alias("key"),
-            F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"mean_{m}").alias("mean"),
-                                         F.col(f"std_{m}").alias("std")) for m in METRICS])).alias("s")
-        ).select("batch_id", "snapshot_time", "key", "s.metric", "s.mean", "s.std")
-        self.store.commit(batch_id, {"window": window, "snapshots": snap})
-        window.unpersist()
-
-    def run(self, trigger_seconds: int | None = None, timeout_s: float | None = None) -> "RollingStatsStream":
-        """Process all available messages (or keep running on a processing-time trigger)."""
-        stream = stream_messages(self.spark, self.tables_dir)
-        writer = (stream.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", f"{self.state_dir}/checkpoint"))
-        if trigger_seconds:
-            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        q = writer.start()
-        q.awaitTermination(timeout_s)
-        if trigger_seconds and q.isActive:
-            q.stop()
-        if q.exception() is not None:
-            raise q.exception()
+        window = top_k_per_group(merged, [key], newest_first(), self.n).select(*schema.fieldNames())
+        self.store.commit(batch_id, {"window": window})
+
+    def start(self, max_files_per_trigger: int | None = None, trigger_seconds: int | None = None) -> StreamingQuery:
+        """Start the stream: over all available messages, or live with a batch every ``trigger_seconds``."""
+        stream = stream_messages(self.spark, self.tables_dir, max_files_per_trigger)
+        return start_batches(stream, self.process, f"{self.state_dir}/checkpoint", trigger_seconds)
+
+    def run(self, max_files_per_trigger: int | None = None) -> "RollingStatsStream":
+        """Process every available message, then stop."""
+        self.start(max_files_per_trigger).awaitTermination()
         return self
 
     def final(self) -> DataFrame:
         window = self.store.read_latest("window", _window_schema(self.spec))
         return window_statistics(window, self.spec.key).orderBy(self.spec.key)
 
-    def snapshots(self) -> DataFrame:
-        return self.store.read_all("snapshots", SNAPSHOT_SCHEMA)
-
 
 def rolling_stats_by_borough(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Mean and sample deviation over each pickup borough's latest 1,000 combined-topic trips."""
@@ -150,37 +126,52 @@ def rolling_stats_by_location(spark: SparkSession, tables_dir: str, state_dir: s
     return RollingStatsStream(spark, tables_dir, BY_LOCATION, state_dir).run().final()
 
 
+def snapshot(stats: DataFrame, key: str) -> DataFrame:
+    """Long form of ``window_statistics``: one row per key and metric, its value as ``mean,<TAB>std`` text."""
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.concat_ws(",\t", *[
+        F.coalesce(F.col(f"{part}_{m}").cast("string"), F.lit("NaN")) for part in ("mean", "std")]).alias("value")) for m in METRICS]))
+    return stats.select(F.col(key).cast("string").alias("key"), values.alias("v")).select("key", "v.*")
+
+
 def write_rolling_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            every_seconds: int | None = None, run_seconds: float | None = None) -> DataFrame:
-    """Append each borough's current rolling mean and deviation per metric after every trigger.
-
-    With ``every_seconds`` (10 in a live deployment) the stream runs on a
-    processing-time trigger for ``run_seconds``; without it, it processes
-    what is available and stops.  The snapshots are exported as headerless
-    ``mean,<TAB>std`` text, one folder per key and metric; the returned
-    table is the snapshot log.
+                            every_seconds: int | None = None, run_seconds: float | None = None,
+                            state_dir: str | None = None) -> DataFrame:
+    """Append the rolling mean and deviation of each borough and watch-list zone to its files.
+
+    Live, ``every_seconds=10`` appends a line per key and metric every 10
+    seconds, with or without new rides, until ``run_seconds`` have passed.  By
+    default the available messages are processed and one line is appended.
+    Each key and metric has a folder of its own below ``out_dir``; its files
+    are named by the time of writing.  Returns all snapshots there, in order.
     """
-    stream = RollingStatsStream(spark, tables_dir, BY_BOROUGH).run(every_seconds, run_seconds)
-    snaps = stream.snapshots()
-    out = out_dir or f"{stream.state_dir}/snapshot-files"
-    (snaps.orderBy("batch_id").select("key", "metric", F.format_string("%s,\t%s", F.col("mean").cast("string"),
-                                                                        F.col("std").cast("string")).alias("value"))
-     .write.partitionBy("key", "metric").text(out))
-    return snaps.orderBy("batch_id", "key", "metric")
+    state = state_dir or job_state_dir(spark, "rolling_snapshots")
+    out = out_dir or f"{state}/snapshots"
+    streams = [RollingStatsStream(spark, tables_dir, spec, f"{state}/{spec.name}") for spec in (BY_BOROUGH, BY_LOCATION)]
+
+    def append() -> None:
+        # At most one row for each borough, watched zone and metric.
+        lines = [snapshot(s.final(), s.spec.key) for s in streams]
+        (lines[0].unionByName(lines[1]).withColumn("written", F.lit(run_stamp())).coalesce(1)
+         .write.mode("append").partitionBy("key", "metric", "written").text(out))
+
+    run_with_ticks([s.start(trigger_seconds=every_seconds and 1) for s in streams], append, every_seconds, run_seconds)
+    return read_snapshot_files(spark, out).orderBy("key", "metric", "line_no")
 
 
-def align_duration_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number each borough's duration snapshots from 0 and line boroughs up side by side.
+def align_duration_snapshots(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Each borough's mean trip durations side by side: one row per snapshot number, one column per borough.
 
-    Returns the wide form: one row per snapshot number, one column per borough.
+    Reads the files of ``write_rolling_snapshots`` below ``snapshot_dir``; by
+    default they are first written from the message log.
     """
-    snaps = RollingStatsStream(spark, tables_dir, BY_BOROUGH).run().snapshots()
-    long = snapshot_index(snaps.where(F.col("metric") == "trip_time"))
-    return pivot_mean(long, ["index"], "borough", "mean_trip_time", places=None).orderBy("index")
+    return pivot_mean(duration_snapshots(spark, tables_dir, snapshot_dir), ["index"], "borough", "mean_trip_time",
+                      places=None).orderBy("index")
 
 
-def snapshot_index(snaps: DataFrame) -> DataFrame:
-    """Long form: (index, borough, mean_trip_time), numbering each borough's snapshots from 0."""
-    w = Window.partitionBy("key").orderBy("batch_id")
-    return snaps.select((F.row_number().over(w) - 1).alias("index"), F.col("key").alias("borough"),
-                        F.col("mean").alias("mean_trip_time"))
+def duration_snapshots(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The long form: (index, borough, mean_trip_time), numbering each borough's snapshots from 0."""
+    snaps = read_snapshot_files(spark, snapshot_dir) if snapshot_dir else write_rolling_snapshots(spark, tables_dir)
+    boroughs = read_zones(spark, tables_dir).select(F.col("Borough").alias("key")).union(
+        spark.createDataFrame([(UNKNOWN_BOROUGH,)], "key string")).distinct()
+    return snaps.where(F.col("metric") == "trip_time").join(boroughs, "key").select(
+        F.col("line_no").alias("index"), F.col("key").alias("borough"), F.col("mean").alias("mean_trip_time"))

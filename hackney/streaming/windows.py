@@ -22,13 +22,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DataType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType, TimestampType)
 
 from hackney.functions.numeric import merge_moments, moment_parts
 from hackney.operators.scans import prefix_max_before
-from hackney.session import job_state_dir
+from hackney.session import job_state_dir, run_stamp
 from hackney.sources.dimensions import read_zones
+from hackney.streaming.batches import run_with_ticks, start_batches
 from hackney.streaming.keys import on_watch_list, with_borough
 from hackney.streaming.messages import YELLOW_TOPIC, stream_messages, valid_trips
 from hackney.streaming.state import BatchStore
@@ -77,7 +79,7 @@ def _seconds(n: int) -> Column:
     return F.expr(f"INTERVAL {n} SECONDS")
 
 
-def _events(batch: DataFrame, spec: WindowSpec, zones: DataFrame) -> DataFrame:
+def _events(batch: DataFrame, spec: WindowSpec) -> DataFrame:
     """Valid yellow-topic events with event time ``_t``, window start and key."""
     ev = valid_trips(batch, YELLOW_TOPIC)
     t = F.col(spec.time_col)
@@ -119,22 +121,21 @@ class WindowStatsStream:
     """A restartable tumbling-window statistics stream for one :class:`WindowSpec`."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, spec: WindowSpec,
-                 state_dir: str | None = None, report: bool = False):
+                 state_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.spec = spec
         self.state_dir = state_dir or job_state_dir(spark, spec.name)
         self.store = BatchStore(spark, f"{self.state_dir}/store")
         self.zones = read_zones(spark, tables_dir)
-        self.report = report
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch into the window state (skipped when already committed)."""
         if self.store.is_committed(batch_id):
             return
         spec, store = self.spec, self.store
-        batch = batch.persist()
-        ev = _events(batch, spec, self.zones)
+        events = _events(batch, spec).persist()
+        ev = events
         marks_prev = store.read_latest("marks", _marks_schema(spec), before=batch_id)
         if spec.late_rule:
             ev = prefix_max_before(ev, ["topic", "partition"], "offset", "_t", "_m_batch")
@@ -144,7 +145,7 @@ class WindowStatsStream:
             window_end = F.col("window_start") + _seconds(WINDOW_SECONDS)
             ev = ev.where(high.isNull() | (window_end > high - _seconds(EXPIRY_SECONDS)))
         marks = (marks_prev.unionByName(
-            _events(batch, spec, self.zones).groupBy("topic", "partition").agg(F.max("_t").alias("max_time")))
+            events.groupBy("topic", "partition").agg(F.max("_t").alias("max_time")))
             .groupBy("topic", "partition").agg(F.max("max_time").alias("max_time")))
         partial = _partials(_keyed(ev, spec, self.zones), spec)
         active_prev = store.read_latest("active", _sums_schema(spec), before=batch_id)
@@ -165,40 +166,25 @@ class WindowStatsStream:
                    .select(*_sums_schema(spec).fieldNames()))
         whole = _merge(touched.select(*_sums_schema(spec).fieldNames()).unionByName(earlier), spec)
         tables = {"active": merged.where(~closing), "closed": merged.where(closing), "marks": marks,
-                  "updates": publishable(moments(whole, spec), spec)}
-        formats = {"updates": "json"}
-        if self.report:
-            tables["report"] = current_windows(merged, spec, batch_id).persist()
-        store.commit(batch_id, tables, formats)
-        if self.report:
-            for row in tables["report"].select("line").toLocalIterator():
-                print(row.line)
-            tables["report"].unpersist()
+                  "updates": publishable(moments(whole, spec), spec), "current": newest_windows(merged, spec)}
+        store.commit(batch_id, tables, {"updates": "json"})
         merged.unpersist()
-        batch.unpersist()
+        events.unpersist()
 
-    def run(self, max_files_per_trigger: int | None = None, timeout_s: float | None = None,
-            trigger_seconds: int | None = None) -> "WindowStatsStream":
-        """Process every available message, then stop.
-
-        With ``trigger_seconds`` the stream runs on a processing-time trigger
-        (a live deployment) until ``timeout_s`` passes.
-        """
+    def start(self, max_files_per_trigger: int | None = None, trigger_seconds: int | None = None) -> StreamingQuery:
+        """Start the stream: over all available messages, or live with a batch every ``trigger_seconds``."""
         stream = stream_messages(self.spark, self.tables_dir, max_files_per_trigger)
-        writer = (stream.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", f"{self.state_dir}/checkpoint"))
-        if trigger_seconds:
-            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        q = writer.start()
-        q.awaitTermination(timeout_s)
-        if trigger_seconds and q.isActive:
-            q.stop()
-        if q.exception() is not None:
-            raise q.exception()
+        return start_batches(stream, self.process, f"{self.state_dir}/checkpoint", trigger_seconds)
+
+    def run(self, max_files_per_trigger: int | None = None) -> "WindowStatsStream":
+        """Process every available message, then stop."""
+        self.start(max_files_per_trigger).awaitTermination()
         return self
 
+    def current(self) -> DataFrame:
+        """The newest window of every key, as of the last finished batch."""
+        return moments(self.store.read_latest("current", _sums_schema(self.spec)), self.spec)
+
     def final(self) -> DataFrame:
         """Every window's statistics: closed windows plus those still active."""
         schema = _sums_schema(self.spec)
@@ -224,20 +210,21 @@ def publishable(stats: DataFrame, spec: WindowSpec) -> DataFrame:
                         F.col("rides").alias("count"), *[f"{p}_{m}" for m, _ in METRICS for p in ("mean", "std")])
 
 
-def current_windows(merged: DataFrame, spec: WindowSpec, batch_id: int) -> DataFrame:
-    """The newest window of every key that has data, as report lines to two decimals."""
-    stats = moments(merged, spec)
-    newest = stats.groupBy(spec.key).agg(F.max("window_start").alias("window_start"))
-    cur = stats.join(newest, [spec.key, "window_start"], "left_semi")
+def newest_windows(sums: DataFrame, spec: WindowSpec) -> DataFrame:
+    """The newest window of every key."""
+    newest = F.max_by(F.struct(*sums.columns), F.col("window_start"))
+    return sums.groupBy(F.col(spec.key).alias("_key")).agg(newest.alias("w")).select("w.*")
+
+
+def report_lines(stats: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Window statistics as report lines to two decimals; a missing value reads ``NaN``."""
     line = F.format_string(
         "%s %s window %s: rides=%d distance=%.2f±%.2f fare=%.2f±%.2f passengers=%.2f±%.2f",
         F.lit(spec.entity_type), F.col(spec.key).cast("string"), F.col("window_start").cast("string"),
         F.col("rides"), *[F.coalesce(F.col(f"{p}_{m}"), F.lit(float("nan")))
                           for m, _ in METRICS for p in ("mean", "std")])
-    return cur.select(F.lit(batch_id).cast("long").alias("batch_id"),
-                      F.lit(spec.entity_type).alias("entity_type"),
-                      F.col(spec.key).cast("string").alias("entity"), "window_start",
-                      F.col("rides"), line.alias("line"))
+    return stats.select(F.lit(spec.entity_type).alias("entity_type"), F.col(spec.key).cast("string").alias("entity"),
+                        "window_start", "rides", line.alias("line"))
 
 
 def window_stats_by_borough(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -285,23 +272,32 @@ def publish_window_stats(spark: SparkSession, tables_dir: str, state_dir: str |
         *MESSAGE_SCHEMA_FIELDS)
 
 
+_REPORT_SCHEMA = StructType([
+    StructField("reported_at", TimestampType(), True), StructField("entity_type", StringType(), True),
+    StructField("entity", StringType(), True), StructField("window_start", TimestampNTZType(), True),
+    StructField("rides", LongType(), True), StructField("line", StringType(), True)])
+
+
 def current_window_report(spark: SparkSession, tables_dir: str, every_seconds: int | None = None,
-                          run_seconds: float | None = None) -> DataFrame:
-    """Per micro-batch, the current window's statistics of each borough and watch-list zone.
+                          run_seconds: float | None = None, state_dir: str | None = None) -> DataFrame:
+    """Print the current window of each borough and watch-list zone that has data, again and again.
 
-    Live, ``every_seconds=30`` reports every 30 seconds while the stream
-    runs; by default the available messages are processed and reported once.
-    Each report line is also logged to the driver's standard output.
+    Live, ``every_seconds=30`` prints a report every 30 seconds, with or without
+    new rides, until ``run_seconds`` have passed.  By default the available
+    messages are processed and reported once.  Returns all reports of the run.
     """
-    frames = []
-    for spec in (BY_BOROUGH, BY_LOCATION):
-        stream = WindowStatsStream(spark, tables_dir, spec, report=True).run(
-            timeout_s=run_seconds, trigger_seconds=every_seconds)
-        schema = StructType([StructField("batch_id", LongType(), True),
-                             StructField("entity_type", StringType(), True),
-                             StructField("entity", StringType(), True),
-                             StructField("window_start", TimestampNTZType(), True),
-                             StructField("rides", LongType(), True),
-                             StructField("line", StringType(), True)])
-        frames.append(stream.store.read_all("report", schema))
-    return frames[0].unionByName(frames[1]).orderBy("batch_id", "entity_type", "entity")
+    state = state_dir or job_state_dir(spark, "current_window_report")
+    streams = [WindowStatsStream(spark, tables_dir, spec, f"{state}/{spec.name}") for spec in (BY_BOROUGH, BY_LOCATION)]
+    reports = f"{state}/reports-{run_stamp()}"
+
+    def report() -> None:
+        lines = [report_lines(s.current(), s.spec) for s in streams]
+        now = lines[0].unionByName(lines[1]).select(F.current_timestamp().alias("reported_at"), "*")
+        # One line for each borough and watched zone.
+        rows = now.orderBy("entity_type", "entity").collect()
+        for row in rows:
+            print(row.line)
+        spark.createDataFrame(rows, _REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(reports)
+
+    run_with_ticks([s.start(trigger_seconds=every_seconds and 1) for s in streams], report, every_seconds, run_seconds)
+    return spark.read.schema(_REPORT_SCHEMA).parquet(reports).orderBy("reported_at", "entity_type", "entity")

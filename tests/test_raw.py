@@ -19,12 +19,14 @@ def test_weather_csv_with_preamble(spark, tmp_path):
 
 
 def test_snapshot_files(spark, tmp_path):
-    d = tmp_path / "snaps" / "key=Central" / "metric=trip_time"
-    d.mkdir(parents=True)
-    (d / "part-0.txt").write_text("812.5,\t301.25\n820.0,\t299.0\n")
+    # Made-up snapshots for this test.
+    for written, line in (("20240101T000010", "812.5,\t301.25\n"), ("20240101T000020", "820.0,\tNaN\n")):
+        folder = tmp_path / "snaps" / "key=132" / "metric=trip_time" / f"written={written}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text(line)
     rows = read_snapshot_files(spark, str(tmp_path / "snaps")).collect()
-    assert {(r.key, r.metric, r.mean, r.std) for r in rows} == {("Central", "trip_time", 812.5, 301.25),
-                                                               ("Central", "trip_time", 820.0, 299.0)}
+    assert [(r.key, r.metric, r.line_no, r.mean, r.std) for r in rows] == [("132", "trip_time", 0, 812.5, 301.25),
+                                                                          ("132", "trip_time", 1, 820.0, None)]
 
 
 def test_register_views(spark, small):

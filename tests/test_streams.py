@@ -61,9 +61,9 @@ def _check_windows(got_rows, expected, key):
 
 def test_decode_matches_brute_force(spark, odd, tmp_path):
     msgs = _messages(odd)
-    state = D.run_decoder(spark, odd, str(tmp_path / "dec"))
-    got = {(r.topic, r.partition, r.offset): r for r in spark.read.parquet(f"{state}/decoded").collect()}
-    bad = D.quarantined_messages(spark, state).count()
+    store = D.run_decoder(spark, odd, str(tmp_path / "dec"))
+    got = {(r.topic, r.partition, r.offset): r for r in D.decode_ride_messages(spark, odd, str(tmp_path / "dec")).collect()}
+    bad = D.quarantined_messages(store).count()
     assert len(got) + bad == len(msgs)
     for m in msgs:
         e = decode_one(m["topic"], m["value"])
@@ -306,3 +306,41 @@ def test_equal_values_have_no_deviation(spark):
     parts = fares.groupBy("part").agg(moment_parts(F.col("fare")).alias("m"))
     merged = parts.agg(merge_moments(F.collect_list("m")).alias("m")).first().m
     assert merged.n == 50 and merged.mean == pytest.approx(329.71) and merged.spread == pytest.approx(0, abs=1e-20)
+
+
+def _rides_in(rows):
+    return {r.entity: r.rides for r in rows}
+
+
+def test_report_repeats_without_new_rides(spark, small, capsys):
+    rows = W.current_window_report(spark, small, every_seconds=12, run_seconds=36).collect()
+    times = sorted({r.reported_at for r in rows})
+    assert len(times) >= 2
+    last, before = ([r for r in rows if r.reported_at == t] for t in (times[-1], times[-2]))
+    assert {r.entity_type for r in last} == {"borough", "location"} and _rides_in(last) == _rides_in(before)
+    assert capsys.readouterr().out.count(last[0].line) >= 2
+    final = W.window_stats_by_borough(spark, small).collect()
+    for r in last:
+        if r.entity_type == "borough":
+            newest = max((w for w in final if w.borough == r.entity), key=lambda w: w.window_start)
+            assert (r.window_start, r.rides) == (newest.window_start, newest.rides)
+            assert f"fare={newest.mean_fare:.2f}" in r.line
+
+
+def test_snapshots_are_appended_and_aligned(spark, small, tmp_path):
+    out, state = str(tmp_path / "snapshots"), str(tmp_path / "state")
+    for _ in range(2):
+        snaps = R.write_rolling_snapshots(spark, small, out, state_dir=state).collect()
+    stats = {r.borough: r for r in R.rolling_stats_by_borough(spark, small).collect()}
+    stats |= {str(r.location_id): r for r in R.rolling_stats_by_location(spark, small).collect()}
+    assert {(r.key, r.metric, r.line_no) for r in snaps} == {(k, m, i) for k in stats for m in R.METRICS for i in (0, 1)}
+    for r in snaps:
+        for part in ("mean", "std"):
+            expected = getattr(stats[r.key], f"{part}_{r.metric}")
+            assert getattr(r, part) == (None if expected is None else pytest.approx(expected, rel=1e-12))
+    boroughs = {k for k in stats if not k.isdigit()}
+    wide = R.align_duration_snapshots(spark, small, out)
+    assert set(wide.columns) == {"index"} | boroughs
+    assert [r["index"] for r in wide.collect()] == [0, 1]
+    assert all(r[b] == pytest.approx(stats[b].mean_trip_time) for r in wide.collect() for b in boroughs)
+    assert R.duration_snapshots(spark, small, out).count() == 2 * len(boroughs)
