@@ -2,14 +2,15 @@
 
 Each shape's bounding box is cut into grid cells and every point falls in
 exactly one cell, so the join is an equi-join on the cell key followed by
-an exact containment test on the few shapes sharing that cell.  The shape
-side has one row per shape and cell; the optimizer broadcasts it while its
-size in bytes allows and otherwise shuffles both sides on the cell key.
+an exact containment test on the few shapes sharing that cell.  The cell
+table holds ids and boxes only; outlines join by id afterwards, one row per
+shape.  The optimizer broadcasts either while its size in bytes allows and
+otherwise shuffles both sides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hackney.functions.geo import shape_bbox, shape_contains
@@ -17,34 +18,29 @@ from hackney.functions.geo import shape_bbox, shape_contains
 DEFAULT_CELL_SIZE = 5000.0
 
 
-def shape_cells(shapes: DataFrame, shape: str = "shape",
+def shape_cells(shapes: DataFrame, key: str, shape: str = "shape",
                 cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """One row per shape and grid cell that its bounding box touches."""
-    box = shape_bbox(F.col(shape))
-    with_box = shapes.withColumn("_bbox", box)
-    lo_x = F.floor(F.col("_bbox.min_x") / cell_size)
-    hi_x = F.floor(F.col("_bbox.max_x") / cell_size)
-    lo_y = F.floor(F.col("_bbox.min_y") / cell_size)
-    hi_y = F.floor(F.col("_bbox.max_y") / cell_size)
-    return (with_box.withColumn("_cell_x", F.explode(F.sequence(lo_x, hi_x)))
-            .withColumn("_cell_y", F.explode(F.sequence(lo_y, hi_y))))
-
-
-def points_in_shapes(points: DataFrame, shapes: DataFrame, x: str = "x", y: str = "y",
+    """Id and bounding box of each shape, one row per grid cell that the box touches."""
+    boxes = shapes.select(key, shape_bbox(F.col(shape)).alias("_bbox"))
+
+    def cells(axis: str) -> Column:
+        return F.explode(F.sequence(*[F.floor(F.col(f"_bbox.{end}_{axis}") / cell_size) for end in ("min", "max")]))
+
+    return boxes.withColumn("_cell_x", cells("x")).withColumn("_cell_y", cells("y"))
+
+
+def points_in_shapes(points: DataFrame, shapes: DataFrame, key: str, x: str = "x", y: str = "y",
                      shape: str = "shape", cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Pairs of point rows and shape rows where the shape strictly contains the point.
 
-    Points with a NULL coordinate match nothing.  A point in a hole is not
-    in the shape.  Points on an edge may fall either way (the even-odd test
-    assigns a shared edge to one side).
+    ``key`` identifies a shape and isn't a column of ``points``.  Points with a
+    NULL coordinate match nothing.  A point in a hole is not in the shape.
+    Points on an edge may fall either way (the even-odd test assigns a shared
+    edge to one side).
     """
-    cells = shape_cells(shapes, shape, cell_size)
-    pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-           .withColumn("_cell_x", F.floor(F.col(x) / cell_size))
-           .withColumn("_cell_y", F.floor(F.col(y) / cell_size)))
-    joined = pts.join(cells, ["_cell_x", "_cell_y"], "inner")
     px, py = F.col(x), F.col(y)
-    in_box = ((px >= F.col("_bbox.min_x")) & (px <= F.col("_bbox.max_x"))
-              & (py >= F.col("_bbox.min_y")) & (py <= F.col("_bbox.max_y")))
-    return joined.where(in_box & shape_contains(F.col(shape), px, py)).drop(
-        "_cell_x", "_cell_y", "_bbox")
+    pts = (points.where(px.isNotNull() & py.isNotNull())
+           .withColumn("_cell_x", F.floor(px / cell_size)).withColumn("_cell_y", F.floor(py / cell_size)))
+    near = pts.join(shape_cells(shapes, key, shape, cell_size), ["_cell_x", "_cell_y"]).where(
+        px.between(F.col("_bbox.min_x"), F.col("_bbox.max_x")) & py.between(F.col("_bbox.min_y"), F.col("_bbox.max_y")))
+    return near.drop("_cell_x", "_cell_y", "_bbox").join(shapes, key).where(shape_contains(F.col(shape), px, py))

@@ -68,7 +68,7 @@ def amenity_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (amenity row, zone outline row) pair where the outline contains the point."""
     pts = reprojected_points(read_amenities(spark, tables_dir))
     zones = zone_outlines(spark, tables_dir).select("OBJECTID", "LocationID", "shape")
-    return points_in_shapes(pts, zones, x="x_ft", y="y_ft")
+    return points_in_shapes(pts, zones, "OBJECTID", x="x_ft", y="y_ft")
 
 
 def amenities_in_zones(spark: SparkSession, tables_dir: str) -> DataFrame:

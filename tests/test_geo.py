@@ -115,7 +115,7 @@ def test_points_in_shapes_uses_grid_cells(spark):
         .withColumn("shape", parse_shape("wkt"))
     pts = spark.createDataFrame([(1, 1.0, 1.0), (2, 3.0, 3.0), (3, 12.0, 12.0), (4, None, 1.0)],
                                 "pid int, x double, y double")
-    got = sorted((r.pid, r.id) for r in points_in_shapes(pts, shapes, cell_size=3.0).collect())
+    got = sorted((r.pid, r.id) for r in points_in_shapes(pts, shapes, "id", cell_size=3.0).collect())
     assert got == [(1, 1), (1, 2), (3, 2)]
 
 

@@ -1,6 +1,7 @@
 """Physical plans: pushed filters, pruned columns, broadcast dimensions, no Python in batch plans."""
 
-from hackney.plans import cleaning, demand, enrichment, yellow_analytics
+from hackney.operators.spatial import shape_cells
+from hackney.plans import audit, cleaning, demand, enrichment, geography, yellow_analytics
 from hackney.sources.trips import YELLOW
 
 
@@ -40,3 +41,13 @@ def test_batch_plans_have_no_python(spark, small):
                demand.zone_flow_balance(spark, small)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_stray_year_filter_reaches_every_scan(spark, small):
+    scans = [line for line in _plan(audit.out_of_range_years(spark, small)).split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 5 and not any("PushedFilters: []" in s for s in scans)
+
+
+def test_cell_table_holds_no_outlines(spark, small):
+    cells = shape_cells(geography.zone_outlines(spark, small), "OBJECTID")
+    assert cells.columns == ["OBJECTID", "_bbox", "_cell_x", "_cell_y"]
