@@ -68,6 +68,19 @@ def test_licence_places_equal_a_plain_search(spark, odd_docs):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+def test_licence_notices_with_other_wording(spark):
+    # Made-up files with customary notices.
+    notices = {"Licensed under the Mozilla Public License 2.0": ["mpl"],
+               "Permission to use, copy, modify, and distribute this software for any purpose": ["isc"],
+               "Permission to use, copy, modify, and distribute this software and its documentation for any purpose": ["isc"],
+               "Redistribution and use of this software in source and binary forms, with or without changes, are permitted": ["bsd"],
+               "Downloads are available in source and binary forms": [], "You need permission to use, copy, modify": []}
+    for others in ([], ["the software for any purpose"] * 50, ["mozilla public copy modify"] * 50):
+        docs = spark.createDataFrame(list(enumerate([*notices, *others])), "doc_id long, text string")
+        found = {r.text: [m.label for m in r.matches] for r in licences.scan_licences(docs).collect()}
+        assert {t: found[t] for t in notices} == notices
+
+
 def test_main_text_on_unseen_pages(spark):
     field = main_text.train_field(main_text.sample_pages())
     pages = list(main_text.sample_pages(200, seed=99))
