@@ -28,11 +28,17 @@ _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+")
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-              "strike strong sub sup time tt u var wbr".split())
+              "strike strong sub sup time tt u var wbr object "
+              "annotation annotation-xml maction math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+              "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never page text.
-_SILENT = set("iframe math noembed noframes object script select style svg template textarea title".split())
+_SILENT = set("iframe noembed noframes script select style svg template textarea title".split())
 _SILENT_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in _SILENT}
+#: Silent elements that hold markup: an end tag closes the last one open.
+_SILENT_TAGS = {t: re.compile(rf"</{t}\s*>|<{t}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I) for t in ("select", "svg", "template")}
+#: Elements that a slash at the end of the start tag closes.
+_SELF_CLOSING = set("math object svg".split())
 
 
 class Block(NamedTuple):
@@ -40,6 +46,18 @@ class Block(NamedTuple):
     features: tuple[str, ...]
 
 
+def _element_ends(page: str, tag: str) -> dict[int, int]:
+    """The end of each closed element of a silent tag by its start."""
+    opened, ends = [], {}
+    for mark in _SILENT_TAGS[tag].finditer(page):
+        if not mark[0].startswith("</"):
+            if tag not in _SELF_CLOSING or not mark[0].endswith("/>"):
+                opened.append(mark.start())
+        elif opened:
+            ends[opened.pop()] = mark.end()
+    return ends
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The non-empty leaf blocks of a page in order, with their features."""
     blocks: list[Block] = []
@@ -47,6 +65,20 @@ def leaf_blocks(page: str) -> list[Block]:
     active: Counter[str] = Counter()
     parts: list[str] = []
     linked = 0
+    ends: dict[str, dict[int, int]] = {}
+    unclosed: set[str] = set()
+
+    def silent_end(tag: str, start: int, at: int) -> int:
+        """Where the page goes on: after the element, or after its start tag if nothing closes it."""
+        if tag in _SILENT_TAGS:
+            if tag not in ends:
+                ends[tag] = _element_ends(page, tag)
+            return ends[tag].get(start, at)
+        found = None if tag in unclosed else _SILENT_END[tag].search(page, at)
+        if found:
+            return found.end()
+        unclosed.add(tag)
+        return len(page) if tag in ("script", "style") else at
 
     def close() -> None:
         (_, names) = stack.pop()
@@ -84,9 +116,10 @@ def leaf_blocks(page: str) -> list[Block]:
                 while stack[-1][0] != tag:
                     close()
                 close()
+        elif tag in _SELF_CLOSING and mark[3].endswith("/"):
+            continue
         elif tag in _SILENT:
-            found = _SILENT_END[tag].search(page, at)
-            at = found.end() if found else len(page)
+            at = silent_end(tag, mark.start(), at)
         elif tag not in _VOID:
             if tag not in _INLINE:  # a new block ends an open paragraph and what is open in it
                 while stack and (stack[-1][0] in _INLINE or stack[-1][0] == "p"):

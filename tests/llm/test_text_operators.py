@@ -93,6 +93,16 @@ def test_main_text_on_unseen_pages(spark):
     assert texts[1] == "A & B One twothree. Four five. Six < seven." and texts[2] == texts[3] == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>One <svg width='1'/> two.<p>Three <svg><svg></svg><text>no</text></svg> four.", "One two. Three four."),
+    ("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then <math/> stop.<p>End", "If x=2 then stop. End"),
+    ("<p>See <object data='a'>a chart</object> or <object data='b'/> here.<p>End", "See a chart or here. End"),
+    ("<select><p>One<p>Two<select><option>no</select><p>Three", "One Two Three"),
+    ("<textarea><p>One<svg><p>Two<script>no<p>no", "One Two")])
+def test_only_silent_elements_are_left_out(page, text):
+    assert " ".join(b.text for b in main_text.leaf_blocks(page)) == text
+
+
 def test_automaton_encodes_like_the_tokenizer(spark, odd_docs):
     reference = Tokenizer.from_file(_tokenizer("word_bpe_49k.json"))
     automaton = TokenAutomaton(open(_tokenizer("word_bpe_49k.json"), encoding="utf-8").read())
