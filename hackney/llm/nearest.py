@@ -31,9 +31,12 @@ class VantageTree:
         keys = np.ascontiguousarray(directions).view(f"V{8 * directions.shape[1]}").ravel()
         _, group = np.unique(keys, return_inverse=True)
         order = np.lexsort((ids, group))
-        first = np.flatnonzero(np.diff(group[order], prepend=-1))
-        rank = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
-        kept = order[rank <= k]  # of equal vectors only the smallest ids can be among the k nearest
+        new_group = np.diff(group[order], prepend=-1) != 0
+        new_id = new_group | (np.diff(ids[order], prepend=ids[order[:1]]) != 0)
+        place, nth_id = np.arange(len(order)), np.cumsum(new_id)
+        first = lambda new: np.maximum.accumulate(np.where(new, place, 0))
+        # Of equal vectors only k rows of each of the k + 1 smallest ids can be among the k nearest: one id may be the query's.
+        kept = order[(nth_id - nth_id[first(new_group)] <= k) & (place - first(new_id) < k)]
         self.ids, self.rows, self.directions, self.k = ids[kept], rows[kept], directions[kept], k
         self.root = self._build(np.arange(len(kept)), np.random.default_rng(0))
 

@@ -95,3 +95,11 @@ def test_nearest_vectors_reach_the_recall(spark, vectors):
             found.setdefault(r.query_id, []).append(r.vec_id)
         assert np.mean([len(set(found[q]) & set(exact[q])) / 5 for q in exact]) >= least
     assert nearest_vectors(df.limit(3), queries.limit(1)).count() == 2
+
+
+def test_nearest_vectors_find_copies_of_a_repeated_row(spark):
+    copies = [(1, [1.0, 2.0])] * 9 + [(i, [1.0, 2.0]) for i in (2, 2, 3, 4, 5, 6, 7)] + [(i, [1.0, 1.0 + i]) for i in range(10, 20)]
+    df = spark.createDataFrame(copies, "vec_id long, embedding array<float>")
+    for query, expected in ((1, [2, 2, 3, 4, 5]), (7, [1] * 5)):
+        found = nearest_vectors(df, df.where(f"vec_id = {query}"), relax=1.0).orderBy("rank").collect()
+        assert [r.vec_id for r in found] == expected
