@@ -10,6 +10,8 @@ vectors, and the triangle inequality says which cells a vector must visit:
 - All other vectors go to the *cell* of their nearest pivot, and visit each
   cell whose border is at most r away.
 
+Vectors of each length have pivots, balls and cells of their own.
+
 Homes are split into blocks, and visitors stream past a block.  So a task holds
 one block and one batch of visitors, and cells join independently.
 """
@@ -21,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hackney.llm.components import checkpointed, connected_components
@@ -81,6 +84,21 @@ def _visits(home: np.ndarray, to_balls: np.ndarray, to_cells: np.ndarray, pivots
     return np.concatenate([row, free[who]]), np.concatenate([ball, cell + n_balls])
 
 
+class Space(NamedTuple):
+    """The pivots for vectors of one length, and the number of their first unit."""
+
+    pivots: Pivots
+    first: int
+
+
+def _by_length(batch: pa.RecordBatch, spaces: dict[int, Space]) -> Iterator[tuple[Space, np.ndarray, np.ndarray]]:
+    """The space, nodes and directions of a batch's vectors of each length."""
+    lengths = pc.list_value_length(batch["embedding"])
+    for length in pc.unique(lengths).to_pylist():
+        part = batch.filter(pc.equal(lengths, length))
+        yield spaces[length], part["vec_id"].to_numpy(), unit(matrix(part["embedding"]))
+
+
 def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect the same nodes as all links (a, b) do."""
     root: dict[int, int] = {}
@@ -113,66 +131,68 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     must lie between 0 and 1.  ``n_links`` counts a row's directly linked other
     rows, and ``component_id`` is the smallest vec_id reachable by links.
     Vectors without a direction (null, zero, or with null or non-finite
-    components) link with nothing, and vectors of another length than most
-    neither.  Repeated rows are vectors of their own.
+    components) link with nothing, and vectors of different lengths don't link
+    with each other.  Repeated rows are vectors of their own.
     """
     spark, radius = vectors.sparkSession, float(np.sqrt(2 - 2 * least_cosine))
     rows = checkpointed(vectors.select(F.monotonically_increasing_id().alias("node"), F.col("vec_id").cast("long"), "embedding"))
-    sizes = valid_vectors(rows).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if sizes is None:
-        return alone
-    valid = valid_vectors(rows.select(F.col("node").alias("vec_id"), "embedding")).where(F.size("embedding") == sizes["size"])
-    sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE).toArrow()
-    n_cells = min(-(-sizes["count"] // (2 * _BLOCK)), _MOST_PIVOTS)
-    shared = spark.sparkContext.broadcast(choose_pivots(unit(matrix(sample["embedding"])), n_cells, radius))
+    valid = valid_vectors(rows.select(F.col("node").alias("vec_id"), "embedding"))
+    sizes = valid.groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()
+    if not sizes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    spaces, balls, first = {}, set(), 0
+    for size, count in sizes:
+        sample = valid.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE).toArrow()
+        pivots = choose_pivots(unit(matrix(sample["embedding"])), min(-(-count // (2 * _BLOCK)), _MOST_PIVOTS), radius)
+        spaces[size] = Space(pivots, first)
+        balls.update(range(first, first + len(pivots.balls)))
+        first += len(pivots.balls) + len(pivots.cells)
+    shared = spark.sparkContext.broadcast(spaces)
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                yield pa.record_batch({"unit": pa.array(_home(unit(matrix(batch["embedding"])), shared.value)[0], pa.int32())})
+            for space, _, directions in _by_length(batch, shared.value):
+                yield pa.record_batch({"unit": pa.array(space.first + _home(directions, space.pivots)[0], pa.int32())})
 
     counts = {r["unit"]: r["count"] for r in valid.mapInArrow(homes, "unit int").groupBy("unit").count().collect()}
     blocks = {u: -(-n // _BLOCK) for u, n in counts.items()}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            directions, node = unit(matrix(batch["embedding"])), batch["vec_id"].to_numpy()
-            home, to_balls, to_cells = _home(directions, shared.value)
-            who, where = _visits(home, to_balls, to_cells, shared.value)
-            times = np.array([blocks.get(u, 0) for u in range(len(shared.value.balls) + len(shared.value.cells))])[where]
-            row = np.concatenate([np.arange(len(home)), np.repeat(who, times)])
-            place = np.concatenate([home, np.repeat(where, times)])
-            block = np.concatenate([node % np.array([blocks[u] for u in home]), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)])
-            visits = np.arange(len(row)) >= len(home)
-            for at in range(0, len(row), 8192):
-                part = slice(at, at + 8192)
-                yield pa.record_batch({"unit": pa.array(place[part], pa.int32()), "block": pa.array(block[part], pa.int32()), "visits": visits[part],
-                                       "node": node[row[part]], "direction": pa.array([d.tobytes() for d in directions[row[part]]], pa.binary())})
-
-    n_balls = len(shared.value.balls)
+            for (pivots, first), node, directions in _by_length(batch, shared.value):
+                home, to_balls, to_cells = _home(directions, pivots)
+                who, where = _visits(home, to_balls, to_cells, pivots)
+                home, where = home + first, where + first
+                times = np.array([blocks.get(first + u, 0) for u in range(len(pivots.balls) + len(pivots.cells))])[where - first]
+                row = np.concatenate([np.arange(len(home)), np.repeat(who, times)])
+                place = np.concatenate([home, np.repeat(where, times)])
+                block = np.concatenate([node % np.array([blocks[u] for u in home]), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)])
+                visits = np.arange(len(row)) >= len(home)
+                for at in range(0, len(row), 8192):
+                    part = slice(at, at + 8192)
+                    yield pa.record_batch({"unit": pa.array(place[part], pa.int32()), "block": pa.array(block[part], pa.int32()), "visits": visits[part],
+                                           "node": node[row[part]], "direction": pa.array([d.tobytes() for d in directions[row[part]]], pa.binary())})
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, nodes, held, found = None, [], [], None
         for batch in batches:
             place, block, visits, node = (batch[c].to_numpy(zero_copy_only=False) for c in ("unit", "block", "visits", "node"))
-            directions = np.frombuffer(b"".join(batch["direction"].to_pylist())).reshape(len(batch), -1)
+            packed = batch["direction"].to_pylist()
             cuts = np.flatnonzero((np.diff(place) != 0) | (np.diff(block) != 0) | (np.diff(visits.astype(int)) != 0)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            for a, b in zip([0, *cuts], [*cuts, len(batch)] if len(batch) else []):
+                directions = np.frombuffer(b"".join(packed[a:b])).reshape(b - a, -1)
                 if key != (place[a], block[a]):
                     if found is not None:
                         yield _table([], np.concatenate(nodes), found)
                     key, nodes, held, found = (place[a], block[a]), [], [], None
                 if not visits[a]:
                     nodes.append(node[a:b])
-                    held.append(directions[a:b])
+                    held.append(directions)
                     continue
                 if not held:
                     continue
-                own, ball = np.concatenate(nodes), key[0] < n_balls
-                linked = np.concatenate(held) @ directions[a:b].T >= least_cosine
+                own, ball = np.concatenate(nodes), int(key[0]) in balls
+                linked = np.concatenate(held) @ directions.T >= least_cosine
                 linked &= own[:, None] != node[a:b]
                 found = linked.sum(axis=1) + (0 if found is None else found)
                 if ball:  # members are all connected, so one link connects a visitor
@@ -186,12 +206,12 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                home = _home(unit(matrix(batch["embedding"])), shared.value)[0]
-                inside = np.flatnonzero(home < n_balls)
-                node = batch["vec_id"].to_numpy()[inside]
-                others = np.array([counts[u] - 1 for u in home[inside]], dtype=int)
-                yield _table(list(zip(node.tolist(), (-1 - home[inside]).tolist())), node, others)
+            for (pivots, first), node, directions in _by_length(batch, shared.value):
+                home = _home(directions, pivots)[0]
+                inside = np.flatnonzero(home < len(pivots.balls))
+                node, home = node[inside], home[inside] + first
+                others = np.array([counts[u] - 1 for u in home], dtype=int)
+                yield _table(list(zip(node.tolist(), (-1 - home).tolist())), node, others)
 
     schema = "a long, b long, n long"
     dealt = valid.mapInArrow(deal, "unit int, block int, visits boolean, node long, direction binary")

@@ -82,6 +82,17 @@ def test_vector_links_equal_all_pairs(spark, vectors):
     assert link_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark, vectors):
+    df, cosines, _ = vectors
+    n = len(cosines)
+    longer = df.where(f"vec_id < {n // 2}").selectExpr("vec_id + 10000 AS vec_id", "concat(embedding, array(0f, 0f)) AS embedding")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(df.where(f"vec_id < {n}").unionByName(longer)).collect()}
+    for first, part in ((0, cosines), (10000, cosines[:n // 2, :n // 2])):
+        linked = (part >= 0.9) & ~np.eye(len(part), dtype=bool)
+        groups = _groups(len(part), zip(*np.nonzero(linked)))
+        assert {i: got[first + i] for i in range(len(part))} == {i: (int(linked[i].sum()), first + groups[i]) for i in range(len(part))}
+
+
 def test_nearest_vectors_reach_the_recall(spark, vectors):
     df, cosines, _ = vectors
     exact = {}
