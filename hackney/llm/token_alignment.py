@@ -34,7 +34,7 @@ from hackney.llm.textbytes import text_slices
 from hackney.session import new_output_dir
 from hackney.sources.tables import read_table
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 #: White space next to a blank or at an end of the text: tokens may then span the blank.
