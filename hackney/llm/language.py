@@ -146,12 +146,16 @@ def train_language_model(docs: DataFrame, documents: int = 6000) -> LanguageMode
     Documents without language, id or letters teach nothing.
     """
     known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-    languages = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(documents).collect()]
-    languages.sort()
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(documents).collect()
+    languages = sorted(r["lang"] for r in counts)
     if not languages:
         return LanguageModel([], np.zeros((_ROWS, _WIDTH), np.float32), np.zeros((_WIDTH, 0), np.float32), 1.0, 0.0)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("place", place).where(F.col("place") <= documents // len(languages)).select("doc_id").distinct().limit(documents)
+    # About twice the wanted documents of a language pass by their hash, so that few rows are ranked however common it is.
+    each = documents // len(languages)
+    passing = docs.sparkSession.createDataFrame([(r["lang"], (2.0 * each + 100) / r["count"] * 2**32) for r in counts], "lang string, below double")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    chosen = (known.withColumn("hash", F.pmod(F.xxhash64("doc_id"), F.lit(2**32))).join(F.broadcast(passing), "lang").where("hash < below").distinct()
+              .withColumn("place", place).where(F.col("place") <= each).select("doc_id").distinct())
     sample = (docs.where("lang IS NOT NULL").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
               .groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).select("doc_id", "row.*"))
 
