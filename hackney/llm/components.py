@@ -7,10 +7,22 @@ from pyspark.sql import DataFrame, functions as F
 from hackney.session import shared_dir
 
 
+_FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so that lost executors cost no recomputation."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written to the shared checkpoint folder, so that lost executors cost no recomputation.
+
+    The shuffle files behind it are never read again, so Spark removes them at once.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(_FREES_SHUFFLES, "false")
+    spark.conf.set(_FREES_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_FREES_SHUFFLES, before)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
