@@ -1,170 +1,174 @@
 """Online k-means over the yellow trip stream.
 
-Rides are taken in order (pickup time, partition, offset) and grouped into
-consecutive batches of 2,000; after each batch every ride is assigned to
-its nearest centre and each centre moves to the count-weighted mean of its
-old position and its new rides, ``(c*n + s) / (n + m)`` (Sculley's
-mini-batch update with cumulative counts).  A shorter tail waits for the
-next micro-batch.
-
-Batches depend on each other, so within a micro-batch the ordered rides
-pass once through a single task (bounded by the micro-batch size, set with
-``maxFilesPerTrigger``) that applies the updates with NumPy.  Centres,
-counts and the pending tail are versioned per micro-batch in a
-:class:`~hackney.streaming.state.BatchStore`, so a replayed micro-batch
-changes nothing.
+Rides are numbered in order of arrival.  After every 2,000 of them each ride of
+that stretch goes to its nearest centre, and each centre moves to the
+count-weighted mean of its old position and its new rides,
+``(c*n + s) / (n + m)``.  A shorter tail waits for the next micro-batch.
+
+Every update depends on the one before, but the rides need not pass one by one.
+A ride whose nearest centre leads by more than twice a certain slack keeps that
+centre as long as no centre has moved further than the slack.  So Spark sums such
+rides per update and centre, for many updates at once.  Only these sums and the
+few open rides are replayed in order, up to the update where a centre has moved too
+far; the next pass begins there.  The result is that of the plain sequence.
+
+Centres, counts and waiting rides are versioned per micro-batch, so a replayed
+micro-batch changes nothing.  Each version of the centres is also sent as a
+message, once, even if the job stops between updating and sending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
+from hackney.plans.replay import number_rows
 from hackney.session import job_state_dir
+from hackney.sources.files import read_if_written
+from hackney.sources.trips import DOUBLE, INT, LONG, STRING, TS, schema
+from hackney.streaming.batches import start_batches
 from hackney.streaming.messages import YELLOW_TOPIC, stream_messages, valid_trips
 from hackney.streaming.state import BatchStore
 
-# The per-task fold below is shipped to Python workers by value, so they do
-# not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BATCH_RIDES = 2000
+RIDES_PER_UPDATE = 2000
 CLUSTERS = 8
 FEATURES = ("trip_distance", "fare_amount", "passenger_count")
-
-RIDE_SCHEMA = StructType([StructField("pickup_datetime", TimestampNTZType(), True),
-                          StructField("partition", IntegerType(), True),
-                          StructField("offset", LongType(), True),
-                          *[StructField(f, DoubleType(), True) for f in FEATURES]])
-
-STEP_SCHEMA = StructType([StructField("kind", StringType(), False),
-                          StructField("batch_no", LongType(), True),
-                          StructField("rides_seen", LongType(), True),
-                          StructField("last_pickup", TimestampNTZType(), True),
-                          StructField("centroids", ArrayType(ArrayType(DoubleType())), True),
-                          StructField("counts", ArrayType(LongType()), True),
-                          *RIDE_SCHEMA.fields])
-
-MODEL_SCHEMA = StructType([f for f in STEP_SCHEMA.fields if f.name in
-                           ("batch_no", "rides_seen", "last_pickup", "centroids", "counts")])
-
-
-def initial_centres(x: np.ndarray, k: int = CLUSTERS) -> np.ndarray:
-    """The first ``k`` distinct rides of the first batch (repeated if fewer are distinct)."""
-    seen: list[tuple] = []
-    for row in map(tuple, x):
-        if row not in seen:
-            seen.append(row)
-        if len(seen) == k:
-            break
-    while len(seen) < k:
-        seen.append(seen[len(seen) % max(1, len(seen))])
-    return np.array(seen, dtype=float)
-
-
-def update(centres: np.ndarray, counts: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Assign one batch to its nearest centres (ties to the lower index) and move them."""
-    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    near = d.argmin(axis=1)
-    new_c, new_n = centres.copy(), counts.copy()
-    for j in range(len(centres)):
-        mine = x[near == j]
-        m = len(mine)
-        if m:
-            new_c[j] = (centres[j] * counts[j] + mine.sum(axis=0)) / (counts[j] + m)
-            new_n[j] = counts[j] + m
-    return new_c, new_n
-
-
-def fit_in_order(model: dict | None, batch_rides: int = BATCH_RIDES):
-    """A ``mapInPandas`` function folding ordered rides into the model batch by batch."""
-    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centres = None if model is None else np.array(model["centroids"], dtype=float)
-        counts = None if model is None else np.array(model["counts"], dtype=np.int64)
-        batch_no = 0 if model is None else int(model["batch_no"])
-        pending = pd.DataFrame(columns=RIDE_SCHEMA.fieldNames())
-        for chunk in chunks:
-            pending = pd.concat([pending, chunk], ignore_index=True) if len(pending) else chunk
-            while len(pending) >= batch_rides:
-                ride, pending = pending.iloc[:batch_rides], pending.iloc[batch_rides:].reset_index(drop=True)
-                x = ride[list(FEATURES)].to_numpy(dtype=float)
-                if centres is None:
-                    centres, counts = initial_centres(x), np.zeros(CLUSTERS, dtype=np.int64)
-                centres, counts = update(centres, counts, x)
-                batch_no += 1
-                yield pd.DataFrame({"kind": ["batch"], "batch_no": [batch_no],
-                                    "rides_seen": [batch_no * batch_rides],
-                                    "last_pickup": [ride["pickup_datetime"].iloc[-1]],
-                                    "centroids": [centres.tolist()], "counts": [counts.tolist()],
-                                    **{c: [None] for c in RIDE_SCHEMA.fieldNames()}})
-        if len(pending):
-            out = pending.copy()
-            out.insert(0, "kind", "pending")
-            for c in ("batch_no", "rides_seen", "last_pickup", "centroids", "counts"):
-                out[c] = None
-            yield out[STEP_SCHEMA.fieldNames()]
-    return run
+ARRIVAL = ("read", "partition", "offset")
+
+RIDE_SCHEMA = schema(("read", LONG), ("partition", INT), ("offset", LONG), ("pickup_datetime", TS), *[(f, DOUBLE) for f in FEATURES])
+MODEL_SCHEMA = StructType([StructField("batch_no", LongType()), StructField("rides_seen", LongType()),
+                           StructField("last_pickup", TimestampNTZType()), StructField("centroids", ArrayType(ArrayType(DoubleType()))),
+                           StructField("counts", ArrayType(LongType()))])
+CENTROID_MESSAGE_SCHEMA = schema(("batch_no", LONG), ("value", STRING))
+
+#: Most open rides that one pass brings to the driver; at least those of one update.
+_OPEN_RIDES = 20_000
+_MOST_UPDATES = 512
+
+
+class Centres(NamedTuple):
+    """Positions and the number of rides that each centre has received."""
+
+    positions: np.ndarray
+    counts: np.ndarray
+
+    def moved(self, received: np.ndarray, sums: np.ndarray) -> Centres:
+        counts = self.counts + received
+        positions = (self.positions * self.counts[:, None] + sums) / np.maximum(counts, 1)[:, None]
+        return Centres(np.where(received[:, None] > 0, positions, self.positions), counts)
+
+
+def first_centres(rides: DataFrame, clusters: int) -> Centres:
+    """The first different rides; the last one repeats if there are too few."""
+    rows = rides.groupBy(*FEATURES).agg(F.min("seq").alias("seq")).orderBy("seq").limit(clusters).collect()
+    positions = [[r[f] for f in FEATURES] for r in rows]
+    return Centres(np.array(positions + positions[-1:] * (clusters - len(positions))), np.zeros(clusters, np.int64))
+
+
+def _with_nearest(rides: DataFrame, centres: Centres, slack: float) -> DataFrame:
+    """Add each ride's nearest centre (ties to the lower number), and whether another may be nearer once centres have moved by ``slack``."""
+    squares = [sum((F.col(f) - F.lit(float(x))) ** 2 for f, x in zip(FEATURES, position)) for position in centres.positions]
+    ranked = F.array_sort(F.array(*[F.struct(s.alias("square"), F.lit(i).alias("centre")) for i, s in enumerate(squares)]))
+    lead = F.sqrt(F.get("ranked", F.lit(1))["square"]) - F.sqrt(F.get("ranked", F.lit(0))["square"])
+    return rides.withColumn("ranked", ranked).select("*", F.get("ranked", F.lit(0))["centre"].alias("centre"), (lead <= 2 * slack).alias("open"))
+
+
+def update_centres(rides: DataFrame, centres: Centres, updates: int, rides_per_update: int) -> list[Centres]:
+    """The centres after each of the ``updates`` stretches of ``rides`` (``seq`` from 0, features)."""
+    rides = rides.withColumn("stretch", F.floor(F.col("seq") / rides_per_update))
+    found: list[Centres] = []
+    span, slack = 1, 0.05
+    while len(found) < updates:
+        begin, end = len(found), min(len(found) + span, updates)
+        near = _with_nearest(rides.where((F.col("stretch") >= begin) & (F.col("stretch") < end)), centres, slack)
+        most = max(_OPEN_RIDES, rides_per_update) + 1
+        single = near.where("open").select("stretch", "seq", *FEATURES).orderBy("seq").limit(most).collect()
+        complete = end if len(single) < most else single[-1]["stretch"]
+        received = np.zeros((end - begin, len(centres.counts)), np.int64)
+        sums = np.zeros((*received.shape, len(FEATURES)))
+        for r in near.where("NOT open").groupBy("stretch", "centre").agg(F.count("*").alias("n"), *[F.sum(f).alias(f) for f in FEATURES]).collect():
+            received[r["stretch"] - begin, r["centre"]] = r["n"]
+            sums[r["stretch"] - begin, r["centre"]] = [r[f] for f in FEATURES]
+        open_rides = defaultdict(list)
+        for r in single:
+            open_rides[r["stretch"]].append([r[f] for f in FEATURES])
+
+        start = centres.positions
+        while len(found) < complete and np.linalg.norm(centres.positions - start, axis=1).max() <= slack:
+            at = len(found) - begin
+            x = np.array(open_rides[len(found)]).reshape(-1, len(FEATURES))
+            nearest = ((x[:, None] - centres.positions) ** 2).sum(axis=2).argmin(axis=1)
+            np.add.at(received[at], nearest, 1)
+            np.add.at(sums[at], nearest, x)
+            centres = centres.moved(received[at], sums[at])
+            found.append(centres)
+        if len(found) == end:
+            span = min(2 * span, _MOST_UPDATES)
+        else:
+            slack = slack / 2 if len(found) == complete else slack * 2
+    return found
 
 
 class OnlineKMeansStream:
+    """Keeps ``clusters`` centres up to date; a run with the same ``state_dir`` continues where the last one stopped."""
+
     def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                 batch_rides: int = BATCH_RIDES):
+                 rides_per_update: int = RIDES_PER_UPDATE, clusters: int = CLUSTERS):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.batch_rides = batch_rides
+        self.rides_per_update = rides_per_update
+        self.clusters = clusters
         self.state_dir = state_dir or job_state_dir(spark, "online_kmeans")
         self.store = BatchStore(spark, f"{self.state_dir}/store")
+        self.topic = f"{self.state_dir}/kmeans_centroids"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.is_committed(batch_id):
-            return
+        if not self.store.is_committed(batch_id):
+            self._update(batch, batch_id)
+        self.publish()
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         rides = (valid_trips(batch, YELLOW_TOPIC)
-                 .select("pickup_datetime", "partition", "offset",
-                         *[F.col(f).cast("double").alias(f) for f in FEATURES])
-                 .where(F.col("trip_distance").isNotNull() & F.col("fare_amount").isNotNull()
-                        & F.col("passenger_count").isNotNull()))
-        pending = self.store.read_latest("pending", RIDE_SCHEMA, before=batch_id)
-        models = self.store.read_latest("model", MODEL_SCHEMA, before=batch_id).collect()
-        model = models[0].asDict() if models else None
-        ordered = (pending.unionByName(rides).coalesce(1)
-                   .sortWithinPartitions("pickup_datetime", "partition", "offset"))
-        steps = ordered.mapInPandas(fit_in_order(model, self.batch_rides), STEP_SCHEMA).persist()
-        batches = steps.where(F.col("kind") == "batch").select(*MODEL_SCHEMA.fieldNames())
-        new_model = batches.orderBy(F.desc("batch_no")).limit(1)
-        if model is not None and batches.isEmpty():
-            new_model = self.spark.createDataFrame([tuple(model[c] for c in MODEL_SCHEMA.fieldNames())],
-                                                   MODEL_SCHEMA)
-        messages = batches.select(F.date_format("last_pickup", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
-                                  "centroids")
+                 .select(F.lit(batch_id).cast("long").alias("read"), "partition", "offset", "pickup_datetime", *[F.col(f).cast("double") for f in FEATURES])
+                 .dropna(subset=list(FEATURES)))
+        waiting = self.store.read_latest("waiting", RIDE_SCHEMA, before=batch_id)
+        numbered = number_rows(waiting.unionByName(rides), list(ARRIVAL))
+        model = self.store.read_latest("model", MODEL_SCHEMA, before=batch_id).collect()
+        done = model[0]["batch_no"] if model else 0
+        updates = numbered.count() // self.rides_per_update
+        made = []
+        if updates:
+            centres = (Centres(np.array(model[0]["centroids"]), np.array(model[0]["counts"])) if model
+                       else first_centres(numbered.where(F.col("seq") < self.rides_per_update), self.clusters))
+            last = numbered.where((F.col("seq") + 1) % self.rides_per_update == 0).orderBy("seq").select("pickup_datetime").limit(updates).collect()
+            made = [(n, n * self.rides_per_update, r["pickup_datetime"], c.positions.tolist(), c.counts.tolist()) for n, r, c in
+                    zip(range(done + 1, done + updates + 1), last, update_centres(numbered, centres, updates, self.rides_per_update))]
         self.store.commit(batch_id, {
-            "batches": batches, "model": new_model, "centroid_messages": messages,
-            "pending": steps.where(F.col("kind") == "pending").select(*RIDE_SCHEMA.fieldNames())},
-            {"centroid_messages": "json"})
-        steps.unpersist()
-
-    def run(self, max_files_per_trigger: int | None = 1, timeout_s: float | None = None) -> "OnlineKMeansStream":
-        """Fold all available rides, a bounded number of log files per micro-batch.
-
-        The fold of one micro-batch runs in a single task, so the micro-batch
-        size is capped (one file by default; ``maxOffsetsPerTrigger`` plays
-        this part for a broker source).
-        """
+            "batches": self.spark.createDataFrame(made, MODEL_SCHEMA),
+            "model": self.spark.createDataFrame(made[-1:] or [tuple(m) for m in model], MODEL_SCHEMA),
+            "waiting": numbered.where(F.col("seq") >= updates * self.rides_per_update).select(*RIDE_SCHEMA.fieldNames())})
+
+    def publish(self) -> None:
+        """Send every version of the centres that the topic doesn't hold yet, as one file that appears as a whole."""
+        message = F.to_json(F.struct(F.date_format("last_pickup", "yyyy-MM-dd HH:mm:ss").alias("timestamp"), "centroids"))
+        sent = self.published().agg(F.coalesce(F.max("batch_no"), F.lit(0))).first()[0]
+        due = self.centroids().where(F.col("batch_no") > sent).select("batch_no", message.alias("value"))
+        if not due.isEmpty():
+            due.coalesce(1).write.mode("append").parquet(self.topic)
+
+    def published(self) -> DataFrame:
+        """The messages sent so far."""
+        return read_if_written(self.spark, self.topic, CENTROID_MESSAGE_SCHEMA)
+
+    def run(self, max_files_per_trigger: int | None = 1, trigger_seconds: int | None = None) -> OnlineKMeansStream:
+        """Use all available rides, or keep going live every ``trigger_seconds``."""
         stream = stream_messages(self.spark, self.tables_dir, max_files_per_trigger)
-        q = (stream.writeStream.foreachBatch(self.process)
-             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-        q.awaitTermination(timeout_s)
-        if q.exception() is not None:
-            raise q.exception()
+        start_batches(stream, self.process, f"{self.state_dir}/checkpoint", trigger_seconds).awaitTermination()
         return self
 
     def centroids(self) -> DataFrame:

@@ -165,52 +165,70 @@ def test_trailing_window_with_hot_key(spark):
             assert (mean_v is None and not vals) or math.isclose(mean_v, sum(vals) / len(vals))
 
 
-def _kmeans_expected(rides, batch=2000):
-    """Sequential NumPy fold of rides in the given order."""
-    x = np.array([r[1] for r in rides], dtype=float)
-    centres, counts, out = None, None, []
-    for b in range(len(x) // batch):
-        chunk = x[b * batch:(b + 1) * batch]
-        if centres is None:
-            centres, counts = K.initial_centres(chunk), np.zeros(8, dtype=np.int64)
-        centres, counts = K.update(centres, counts, chunk)
-        out.append(centres.copy())
+def _kmeans_expected(x, size, clusters):
+    """Centres after each stretch of ``size`` rides, one ride at a time."""
+    different = list(dict.fromkeys(map(tuple, x[:size])))[:clusters]
+    centres = np.array(different + different[-1:] * (clusters - len(different)), dtype=float)
+    counts, out = np.zeros(clusters), []
+    for begin in range(0, len(x) - size + 1, size):
+        received, sums = np.zeros(clusters), np.zeros((clusters, 3))
+        for ride in x[begin:begin + size]:
+            nearest = int(((centres - ride) ** 2).sum(axis=1).argmin())
+            received[nearest] += 1
+            sums[nearest] += ride
+        hit = received > 0
+        centres = centres.copy()
+        centres[hit] = (centres * counts[:, None] + sums)[hit] / (counts + received)[hit, None]
+        counts += received
+        out.append(centres)
     return out
 
 
-def test_online_kmeans_equals_numpy_fold_and_ignores_replays(spark, tmp_path):
+def _ride_log(folder, rides, first=0):
+    """A message file of made-up yellow rides with these distances, fares and passengers."""
+    begin = datetime(2021, 1, 1)
+    rows = [{"topic": "trips-yellow", "partition": 0, "offset": first + i, "timestamp": begin, "key": None, "value": json.dumps(
+        {"pickup_datetime": str(begin + timedelta(seconds=7 * ((first + i) % 1000))), "dropoff_datetime": "2021-01-02 00:00:00", "PULocationID": 1,
+         "DOLocationID": 5, "distance": d, "base_fare": f, "passenger_count": p, "payment_type": 1})} for i, (d, f, p) in enumerate(rides)]
+    types = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                       ("timestamp", pa.timestamp("us")), ("key", pa.string()), ("value", pa.string())])
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema=types), folder / f"{first:09d}.parquet")
+
+
+def test_online_kmeans_equals_the_plain_sequence_across_restarts(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(3)
-    base = datetime(2021, 1, 1)
-    msgs, rides = [], []
-    for i in range(4500):
-        # Made-up ride messages for this test.
-        t = base + timedelta(seconds=int(rng.integers(0, 10_000_000)))
-        d, f, p = round(float(rng.gamma(2, 2)), 2), round(float(rng.gamma(3, 5)), 2), float(rng.integers(1, 6))
-        v = {"pickup_datetime": t.strftime("%Y-%m-%d %H:%M:%S"),
-             "dropoff_datetime": (t + timedelta(minutes=10)).strftime("%Y-%m-%d %H:%M:%S"),
-             "PULocationID": int(rng.integers(1, 266)), "DOLocationID": 5, "distance": d, "base_fare": f,
-             "passenger_count": p, "payment_type": 1}
-        msgs.append({"topic": "trips-yellow", "partition": 0, "offset": i, "timestamp": base, "key": None,
-                     "value": json.dumps(v)})
-        rides.append(((t, 0, i), (d, f, p)))
-    tables = tmp_path / "tables"
-    (tables / "ride_messages.parquet").mkdir(parents=True)
-    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
-                        ("timestamp", pa.timestamp("us")), ("key", pa.string()), ("value", pa.string())])
-    pq.write_table(pa.Table.from_pylist(msgs[:3000], schema=schema), tables / "ride_messages.parquet" / "a.parquet")
-    pq.write_table(pa.Table.from_pylist(msgs[3000:], schema=schema), tables / "ride_messages.parquet" / "b.parquet")
-    state = str(tmp_path / "state")
-    # Rides arrive in two files; each file is in pickup order only within itself,
-    # so the expected fold follows the order in which the stream folds them.
-    first = sorted(rides[:3000], key=lambda r: r[0])
-    rest = sorted(first[2000:] + rides[3000:], key=lambda r: r[0])
-    expected = _kmeans_expected(first[:2000] + rest)
+    rides = np.column_stack([rng.gamma(2, 2, 4700), rng.gamma(3, 5, 4700), rng.integers(1, 6, 4700)]).round(2).tolist()
+    log, state = tmp_path / "tables" / "ride_messages.parquet", str(tmp_path / "state")
+    expected = _kmeans_expected(rides, 100, 8)
+    stream = lambda: K.OnlineKMeansStream(spark, str(tmp_path / "tables"), state, rides_per_update=100)
+    _ride_log(log, rides[:3050])
+    with monkeypatch.context() as stopped:
+        # The job stops after the centres are updated and before their messages are sent.
+        stopped.setattr(K.OnlineKMeansStream, "publish", lambda self: 1 / 0)
+        with pytest.raises(Exception):
+            stream().run()
+    assert stream().published().count() == 0 and stream().centroids().count() == 30
+    _ride_log(log, rides[3050:], first=3050)
     for _ in range(2):
-        got = K.OnlineKMeansStream(spark, str(tables), state).run(max_files_per_trigger=1).centroids().collect()
-        assert [r.batch_no for r in got] == [1, 2]
-        assert [r.rides_seen for r in got] == [2000, 4000]
-        for r, e in zip(got, expected):
-            assert np.allclose(np.array(r.centroids), e, rtol=1e-12)
+        done = stream().run()
+        rows = done.centroids().collect()
+        assert [(r.batch_no, r.rides_seen) for r in rows] == [(n, 100 * n) for n in range(1, 48)]
+        assert [r.last_pickup for r in rows] == [datetime(2021, 1, 1) + timedelta(seconds=7 * ((100 * n - 1) % 1000)) for n in range(1, 48)]
+        assert np.allclose([r.centroids for r in rows], expected, rtol=1e-9)
+        sent = done.published().orderBy("batch_no").collect()
+        assert [m.batch_no for m in sent] == list(range(1, 48))
+        assert np.allclose([json.loads(m.value)["centroids"] for m in sent], expected, rtol=1e-9)
+
+
+def test_centres_stay_exact_when_few_open_rides_fit_a_pass(spark, monkeypatch):
+    monkeypatch.setattr(K, "_OPEN_RIDES", 50)
+    rng = np.random.default_rng(4)
+    # Rides on a grid, so that many are as near to one centre as to another.
+    rides = rng.integers(0, 6, (900, 3)).astype(float).tolist()
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rides)], "seq long, trip_distance double, fare_amount double, passenger_count double")
+    found = K.update_centres(table, K.first_centres(table.where("seq < 30"), 3), 30, 30)
+    assert np.allclose([c.positions for c in found], _kmeans_expected(rides, 30, 3), rtol=1e-9)
 
 
 def test_trailing_last_rows_equal_rolling_state(spark, small):
