@@ -25,3 +25,19 @@ def prefix_max_before(df: DataFrame, keys: list[str], order: str, value: str, ou
     joined = tagged.join(blocks, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.greatest(F.col("_prior"), F.max(value).over(within))).drop(
         "_blk", "_prior")
+
+
+def carry_forward(df: DataFrame, order: str, block: str, columns: list[str]) -> DataFrame:
+    """Fill NULLs in ``columns`` with the latest earlier value by ``order``.
+
+    ``block`` names consecutive stretches of the order, such as months.  Each
+    stretch is filled by itself; the last known values of earlier stretches
+    come from a window with one row per stretch.  NULL remains where nothing
+    came before.
+    """
+    known = df.groupBy(block).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in columns])
+    over_blocks = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    before = known.select(block, *[F.last(c, ignorenulls=True).over(over_blocks).alias(f"_before_{c}") for c in columns])
+    within = Window.partitionBy(block).orderBy(order)
+    return df.join(before, block).select(
+        *[F.coalesce(F.last(c, ignorenulls=True).over(within), f"_before_{c}").alias(c) if c in columns else c for c in df.columns])

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions.time import round_to_hour
+from hackney.operators.scans import carry_forward
+from hackney.plans.cleaning import TYPED_TRIPS_SQL, unified_trips
 from hackney.plans.geography import FEATURE_LAYERS, features_by_location, zone_names_by_location
-from hackney.plans.weather import calendar, hourly_weather_table
+from hackney.plans.weather import HOURLY_WEATHER_TABLE_SQL, calendar, hourly_weather_table
 from hackney.session import new_output_dir
 from hackney.sources.dimensions import WEATHER_MEASURES
 from hackney.sources.files import read_back, read_csv, write_csv
@@ -57,6 +59,29 @@ def enrich(trips: DataFrame, feats: DataFrame, weather: DataFrame, holidays: Dat
                       *zone_cols, *[F.col(m) for m in WEATHER_MEASURES])
 
 
+def latest_weather(weather: DataFrame, first: str = "hour") -> DataFrame:
+    """Every clock hour from the first reading to the last, each measure with its latest known value."""
+    ends = weather.agg(F.min(first).alias("low"), F.max(first).alias("high")).where("low IS NOT NULL")
+    hours = ends.select(F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    filled = hours.join(weather, "hour", "left").withColumn("month", F.date_trunc("month", "hour"))
+    return carry_forward(filled, "hour", "month", list(WEATHER_MEASURES)).drop("month")
+
+
+def weather_at_pickup(spark: SparkSession, tables_dir: str, trips: DataFrame | None = None) -> DataFrame:
+    """Every cleaned ride with the latest weather known at its pickup, each measure by itself.
+
+    Readings are hourly, so the gaps are filled once per hour of the calendar and
+    each ride looks up its own clock hour, or the last one known.  The filled
+    hours are broadcast (under 1 MB a year), and the rides are not shuffled.
+    """
+    trips = unified_trips(spark, tables_dir) if trips is None else trips
+    weather = latest_weather(hourly_weather_table(spark, tables_dir))
+    last = weather.agg(F.max("hour")).first()[0]
+    hour = F.least(F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    return (trips.withColumn("_hour", hour).join(F.broadcast(weather), F.col("_hour") == F.col("hour"), "left")
+            .select("service", "pickup_datetime", "pu_location_id", "do_location_id", *WEATHER_MEASURES))
+
+
 def enriched_yellow(spark: SparkSession, tables_dir: str, keep_hour: bool = False,
                     drop: tuple[str, ...] = ()) -> DataFrame:
     """Every recent yellow trip, enriched (lazy plan)."""
@@ -124,3 +149,9 @@ def top_borough_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return df.orderBy(F.desc("trips"), F.asc_nulls_last("borough_pickup"),
                       F.asc_nulls_last("borough_dropoff")).limit(k)
 
+
+# SQL statement of the latest known weather at each pickup, for checks.
+WEATHER_AT_PICKUP_SQL = TYPED_TRIPS_SQL + ", hourly AS (" + HOURLY_WEATHER_TABLE_SQL + """)
+SELECT service, pickup_datetime, pu_location_id, do_location_id, """ + ", ".join(f"{m}.{m}" for m in WEATHER_MEASURES) + """
+FROM unified""" + "".join(f"""
+ASOF LEFT JOIN (SELECT hour, {m} FROM hourly WHERE {m} IS NOT NULL) {m} ON pickup_datetime >= {m}.hour""" for m in WEATHER_MEASURES)

@@ -14,9 +14,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Int
 
 from hackney.functions.geo import (lonlat_to_stateplane_ft, map_shape, parse_point, parse_shape,
                                    shape_centroid, stateplane_ft_to_web_mercator)
+from hackney.operators.nearest import nearest_points
 from hackney.operators.spatial import points_in_shapes
 from hackney.plans.cleaning import unified_trips
-from hackney.session import new_output_dir
+from hackney.session import new_output_dir, shared_dir
 from hackney.sources.dimensions import read_amenities, read_zone_shapes
 from hackney.sources.files import read_csv, write_csv
 
@@ -125,6 +126,17 @@ def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
                          c["y"].alias("centroid_y"))
 
 
+def nearest_amenities_by_zone(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` amenities of each layer nearest to the area centroid of every zone outline, in feet, inside the zone or not."""
+    shared_dir(spark)
+    centre = shape_centroid("shape")
+    zones = zone_outlines(spark, tables_dir).select("OBJECTID", "LocationID", centre["x"].alias("x"), centre["y"].alias("y"))
+    points = reprojected_points(read_amenities(spark, tables_dir)).select("layer", "amenity_id", F.col("x_ft").alias("x"), F.col("y_ft").alias("y"))
+    found = nearest_points(zones, points, "OBJECTID", "layer", [layer for layer, _ in FEATURE_LAYERS], "amenity_id", k)
+    return (found.join(zones.select("OBJECTID", "LocationID"), "OBJECTID")
+            .select("OBJECTID", "LocationID", "layer", "rank", "amenity_id", F.col("distance").alias("distance_ft")))
+
+
 def zone_demand_vs_amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone with an outline: cleaned pickups of all services next to amenity counts."""
     pickups = (unified_trips(spark, tables_dir).where(F.col("pu_location_id").isNotNull())
