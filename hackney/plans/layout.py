@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from hackney.plans.cleaning import UNIFIED_SCHEMA
 from hackney.plans.demand import trips_of
-from hackney.session import new_output_dir
+from hackney.session import new_output_dir, run_stamp
 from hackney.sources.files import read_back
 
 #: Measured size of one cleaned trip in Parquet.
 ROW_BYTES = 25
 FILE_BYTES = 200 * 1024 * 1024
-#: A zone lookup names one zone, a time lookup a whole year, so zones get the finer steps first.
+#: 2 to this power steps along each of the two.
 STEPS_BITS = 8
 
 
@@ -43,7 +43,8 @@ def lay_out_trips_for_lookup(spark: SparkSession, tables_dir: str, out_dir: str
                              file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write all cleaned trips along the curve in files of about ``file_bytes`` and return them read back.
 
-    Trips without a zone lie together.  Writing again replaces the table.
+    Trips without a zone lie together.  Each run writes a version of its own below
+    ``out_dir`` and returns that version alone, so nobody's files are removed.
     """
     trips = trips_of(spark, tables_dir, trips)
     # One row per zone and day: bounded by the calendar, however many trips there are.
@@ -51,11 +52,11 @@ def lay_out_trips_for_lookup(spark: SparkSession, tables_dir: str, out_dir: str
     zones = even_steps(counts.groupBy("zone").agg(F.sum("rows").alias("rows")), "zone", "zone_step")
     days = even_steps(counts.groupBy("day").agg(F.sum("rows").alias("rows")), "day", "day_step")
     files = max(1, round((counts.agg(F.sum("rows")).first()[0] or 0) * ROW_BYTES / file_bytes))
-    path = out_dir or new_output_dir(spark, "trips_for_lookup")
+    path = f"{out_dir}/{run_stamp()}" if out_dir else new_output_dir(spark, "trips_for_lookup")
     (trips.join(F.broadcast(zones), F.col("pu_location_id").eqNullSafe(F.col("zone")))
      .join(F.broadcast(days), F.to_date("pickup_datetime").eqNullSafe(F.col("day")))
      .withColumn("place", interleaved(F.col("zone_step"), F.col("day_step")))
      .repartitionByRange(files, "place", "pu_location_id", "pickup_datetime")
      .sortWithinPartitions("place", "pu_location_id", "pickup_datetime")
-     .select(*UNIFIED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path))
+     .select(*UNIFIED_SCHEMA.fieldNames()).write.parquet(path))
     return read_back(spark, path, UNIFIED_SCHEMA)

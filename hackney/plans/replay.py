@@ -49,8 +49,12 @@ def combined_trips(spark: SparkSession, tables_dir: str, year: int = 2021) -> Da
 
 def combine_stream_source(spark: SparkSession, tables_dir: str, table: str = "combined_trip_source",
                           out_dir: str | None = None) -> DataFrame:
-    """Save the replay source, sorted by pickup, as a named table and return it."""
-    path = out_dir or new_output_dir(spark, table)
+    """Save the replay source, sorted by pickup, as a named table and return it.
+
+    Each run writes its files to a folder of its own, below ``out_dir`` if given,
+    and points the table there.
+    """
+    path = f"{out_dir}/{run_stamp()}" if out_dir else new_output_dir(spark, table)
     (combined_trips(spark, tables_dir).orderBy("pickup_datetime").write
      .option("path", path).mode("overwrite").saveAsTable(table))
     return spark.table(table).orderBy("pickup_datetime")

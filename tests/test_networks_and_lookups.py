@@ -1,6 +1,5 @@
 """Nearest amenities, zone ranks, weather carried forward and the lookup layout against plain calculations."""
 
-import glob
 import math
 
 import numpy as np
@@ -71,10 +70,10 @@ def test_values_are_carried_across_blocks(spark):
         (0, None, 5), (1, 1, 5), (2, 1, 5), (35, 1, 7), (36, 4, 7), (77, 4, 7)]
 
 
-def _row_groups(folder):
+def _row_groups(table):
     """(least and greatest zone, least and greatest pickup) of every row group."""
-    for path in sorted(glob.glob(f"{folder}/*.parquet")):
-        meta = pq.ParquetFile(path).metadata
+    for path in table.inputFiles():
+        meta = pq.ParquetFile(path.removeprefix("file://")).metadata
         names = [meta.schema.column(i).name for i in range(meta.num_columns)]
         for g in range(meta.num_row_groups):
             zone, pickup = (meta.row_group(g).column(names.index(c)).statistics for c in ("pu_location_id", "pickup_datetime"))
@@ -88,7 +87,7 @@ def test_lookups_read_few_parts(spark, medium, tmp_path):
         table = layout.lay_out_trips_for_lookup(spark, medium, str(tmp_path / "curve"), trips, file_bytes=size)
         assert table.exceptAll(trips).count() == trips.exceptAll(table).count() == 0
     trips.repartitionByRange(400, "pickup_datetime").sortWithinPartitions("pickup_datetime").write.parquet(str(tmp_path / "by_time"))
-    curve, by_time = (list(_row_groups(tmp_path / n)) for n in ("curve", "by_time"))
+    curve, by_time = (list(_row_groups(t)) for t in (table, spark.read.parquet(str(tmp_path / "by_time"))))
     lookups = trips.where("pu_location_id IS NOT NULL").select("pu_location_id", F.year("pickup_datetime")).distinct().collect()
     read = lambda groups: np.mean([sum(a is None or (a <= z <= b and lo.year <= y <= hi.year) for a, b, lo, hi in groups) for z, y in lookups])
     assert read(curve) < read(by_time) / 2

@@ -1,6 +1,7 @@
 """Jobs that continue where they stopped, and results that SQL can't state."""
 
 import json
+import os
 import shutil
 from datetime import date, timedelta
 
@@ -104,11 +105,12 @@ def test_forecast_beats_last_years_average_without_seeing_the_year(spark, small,
 
     # Without the rides of the forecast year, nothing about the forecast changes.
     tables = tmp_path / "tables"
-    shutil.copytree(small, tables)
+    tables.mkdir()
+    for file in os.listdir(small):
+        shutil.copyfile(os.path.join(small, file), tables / file)
     for name, pickup in zip(TRIPS, ("tpep_pickup_datetime", "tpep_pickup_datetime", "lpep_pickup_datetime", "pickup_datetime", "pickup_datetime")):
         table = pq.read_table(f"{small}/{name}.parquet")
-        pq.write_table(table.filter([t.year != 2024 for t in table[pickup].to_pylist()]), tables / f"{name}.new")
-        shutil.move(tables / f"{name}.new", tables / f"{name}.parquet")
+        pq.write_table(table.filter([t.year != 2024 for t in table[pickup].to_pylist()]), tables / f"{name}.parquet")
     blind = {(r.borough, r.hour): r for r in borough_demand.forecast_borough_demand(spark, str(tables)).collect()}
     assert all(r.rides == 0 for r in blind.values())
     for r in forecast.collect():
