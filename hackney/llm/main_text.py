@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hackney.llm.textbytes import text_slices
 from hackney.sources.tables import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A tag's attributes.  Quotes count only after an equals sign, and a tag that nothing ends takes the rest of the page.
+_ATTRIBUTES = r"""((?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s"'>][^\s>]*+|(?=>)|\Z))*+)(?:>|\Z)"""
+_MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)" + _ATTRIBUTES, re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+")
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -36,7 +38,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _SILENT = set("iframe noembed noframes script select style svg template textarea title".split())
 _SILENT_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in _SILENT}
 #: Silent elements that hold markup: an end tag closes the last one open.
-_SILENT_TAGS = {t: re.compile(rf"</{t}\s*>|<{t}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I) for t in ("select", "svg", "template")}
+_SILENT_TAGS = {t: re.compile(rf"</{t}\s*>|<{t}(?=[\s/>]){_ATTRIBUTES}", re.I) for t in ("select", "svg", "template")}
 #: Elements that a slash at the end of the start tag closes.
 _SELF_CLOSING = set("math object svg".split())
 
