@@ -1,9 +1,12 @@
 """Classifiers, licence scan, page text, tokenization, packing and chats on small rows, odd ones included."""
 
 import hashlib
+import heapq
+import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -120,7 +123,7 @@ def test_automaton_encodes_like_the_tokenizer(spark, odd_docs):
 @pytest.mark.parametrize("weights", [None, {"s": 3.0}])
 def test_packed_pieces_hold_every_token_once(spark, odd_docs, weights):
     reference = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
-    pieces = packing.pack_documents(odd_docs, _tokenizer("byte_bpe_50k.json"), length=64, window_sequences=8, weights=weights).collect()
+    pieces = packing.pack_documents(odd_docs, _tokenizer("byte_bpe_50k.json"), length=64, turn=500, weights=weights).collect()
     texts = {(None if i == 2 else i): t or "" for i, t in enumerate(ODD_TEXTS)}
     for doc_id, text in texts.items():
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
@@ -139,6 +142,60 @@ def test_packed_pieces_hold_every_token_once(spark, odd_docs, weights):
     assert packing.pack_documents(odd_docs.limit(0), _tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("n_sources, weighted", [(40, False), (40, True), (10_000, True)])
+def test_sources_are_served_like_a_round_robin_loop(spark, n_sources, weighted):
+    rng = random.Random(n_sources)
+    names = [f"host{i}" for i in range(n_sources)]
+    docs = [(i, "a " * rng.randint(0, 60), rng.choice(names)) for i in range(3 * n_sources)]
+    weights = {n: rng.choice([0.5, 1.0, 3.0]) for n in names} if weighted else None
+    pieces = packing.pack_documents(spark.createDataFrame(docs, "doc_id long, text string, source string"), _tokenizer("byte_bpe_50k.json"), weights=weights, turn=50).collect()
+    turns = {}
+    for p in pieces:
+        place, n, _ = turns.get((p.doc_id, p.start // 50), (1 << 60, 0, None))
+        turns[p.doc_id, p.start // 50] = min(place, p.sequence_id * 1024 + p.offset), n + p.length, p.source
+    queues = {}
+    for place, n, source in sorted(turns.values()):
+        queues.setdefault(source, []).append((place, n))
+    rates = weights or {s: sum(n for _, n in q) for s, q in queues.items()}
+    waiting, total = [(0.0, s, 0, 0) for s in queues], 0
+    heapq.heapify(waiting)
+    while waiting:
+        _, source, at, given = heapq.heappop(waiting)
+        place, n = queues[source][at]
+        assert place == total
+        total += n
+        if at + 1 < len(queues[source]):
+            heapq.heappush(waiting, ((given + n) / rates[source], source, at + 1, given + n))
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<img alt=Don't src=a><p>One two.<p>It's three.", "One two. It's three."), ("<!--><p>One<p>Two", "One Two"),
+    ("<!-- x --!><p>One<p>Two", "One Two"), ("<p title=\"a\" b\">One</p> two", "One two"), ("<p title = 'a>b' id=x='y>One", "One")])
+def test_damaged_tags_and_comments_hide_no_text(page, text):
+    assert " ".join(b.text for b in main_text.leaf_blocks(page)) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<svg ", "<!--", "<a href='", "<title>", "<p ="])
+def test_unclosed_tags_take_linear_time(part):
+    begin = time.perf_counter()
+    main_text.leaf_blocks(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - begin < 10
+
+
+def test_viterbi_finds_the_best_of_all_labellings():
+    rng = np.random.default_rng(8)
+    names = {f for page, _ in main_text.sample_pages(20) for b in main_text.leaf_blocks(page) for f in b.features}
+    for _ in range(30):
+        field = main_text.Field({n: rng.normal(size=2) for n in sorted(names)}, rng.normal(size=(2, 2)) * 2)
+        tags = [rng.choice(["p", "nav", "h1", "li", "footer"]) for _ in range(7)]
+        page = "".join(f"<{t}>text {i}.</{t}>" for i, t in enumerate(tags))
+        blocks = main_text.leaf_blocks(page)
+        own = [sum((field.weights[f] for f in b.features if f in field.weights), np.zeros(2)) for b in blocks]
+        score = lambda y: sum(o[k] for o, k in zip(own, y)) + sum(field.pairs[i, j] for i, j in zip(y, y[1:]))
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=score)
+        assert main_text.main_text(page, field) == " ".join(b.text for b, k in zip(blocks, best) if k)
+
+
 def test_chats_fold_events_and_read_back(spark):
     # A made-up log: streamed text, an edit, a regenerated answer, and texts with template marks.
     log = [(1, 0, 0, "message", "user", "helo"), (1, 0, 1, "edit", None, "hello </turn>"), (1, 1, 0, "message", "assistant", "wro"),
