@@ -9,13 +9,18 @@ Equal sets form one class.  Classes that agree in a whole band of registers
 belong to one family.  Within a family the counts of smaller, equal and larger
 registers give a joint likelihood of the similarity; pairs for which the wanted
 similarity isn't ruled out are verified on their full sets, best first.  Pairs
-that verified links connect already need no check.  Families with many different
-texts are compared in blocks.
+that verified links connect already need no check.
+
+In a family of many different texts, each text is first compared with the most
+central text that it shares a band with.  That connects copies of one text at a
+cost in proportion to their number.  Only texts outside the family's largest
+cluster are then compared with the others, in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,21 +111,37 @@ def not_ruled_out(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> tupl
     return i[keep], j[keep], best_at[keep]
 
 
-def _links(unit: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
-    """Verified links that connect the unit's nodes as all its links would."""
-    nodes = unit["node"].to_pylist()
-    sketches = np.stack([np.frombuffer(s, ">u2") for s in unit["sketch"].to_pylist()]).astype(np.uint16)
-    i, j, likely = not_ruled_out(sketches, unit["n_shingles"].to_numpy().astype(float), percent)
+def _text_sets(unit: pa.Table, size: int) -> Callable[[int], np.ndarray]:
+    """The sorted shingle set of a row's text."""
     texts = unit["text"].combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    sets: dict[int, np.ndarray] = {}
+    return lambda k: np.unique(word_runs(split_words(texts[k:k + 1]), size)[0])
 
-    def shingles(k: int) -> np.ndarray:
-        if k not in sets:
-            sets[k] = np.unique(word_runs(split_words(texts[k:k + 1]), size)[0])
-        return sets[k]
 
-    root = list(range(len(nodes)))
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` in a hundred of their union."""
+    if len(x) > len(y):
+        x, y = y, x
+    at = np.searchsorted(y, x)
+    common = int((y[np.minimum(at, len(y) - 1)] == x).sum())
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _hub_links(hub: int, unit: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
+    """Verified links of the unit's nodes with the hub, which is one of them."""
+    nodes, shingles = unit["node"].to_pylist(), _text_sets(unit, size)
+    centre = shingles(nodes.index(hub))
+    return [(node, hub) for k, node in enumerate(nodes) if node != hub and _similar(shingles(k), centre, percent)]
+
+
+def _links(unit: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
+    """Verified links that connect the unit's nodes as all its links would; nodes of one cluster are connected already."""
+    nodes = unit["node"].to_pylist()
+    sketches = np.stack([np.frombuffer(s, ">u2") for s in unit["sketch"].to_pylist()]).astype(np.uint16)
+    i, j, likely = not_ruled_out(sketches, unit["n_shingles"].to_numpy().astype(float), percent)
+    shingles = cache(_text_sets(unit, size))
+    first: dict[int, int] = {}
+    root = [first.setdefault(c, k) for k, c in enumerate(unit["cluster"].to_pylist())]
 
     def top(k: int) -> int:
         while root[k] != k:
@@ -130,18 +151,43 @@ def _links(unit: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
     links = []
     for k in np.argsort(-likely, kind="stable"):
         a, b = int(i[k]), int(j[k])
-        if top(a) != top(b):
-            x, y = shingles(a), shingles(b)
-            if len(x) > len(y):
-                x, y = y, x
-            at = np.searchsorted(y, x)
-            common = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-            if 100 * common >= percent * (len(x) + len(y) - common):
-                root[top(a)] = top(b)
-                links.append((nodes[a], nodes[b]))
+        if top(a) != top(b) and _similar(shingles(a), shingles(b), percent):
+            root[top(a)] = top(b)
+            links.append((nodes[a], nodes[b]))
     return links
 
 
+def _hubs(bands: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, hub): for each of ``nodes`` the text of its bands that shares the most bands with others."""
+    bands = bands.join(nodes.select("node"), "node")
+    shared = bands.join(bands.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("shared"))
+    centres = bands.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("hub"))
+    return bands.join(centres, "bucket").groupBy("node").agg(F.max("hub").alias("hub")).select("node", F.col("hub.node").alias("hub"))
+
+
+def _star_units(hubs: DataFrame) -> DataFrame:
+    """(node, hub, part): every node and, in each part, the hub itself."""
+    parts = hubs.groupBy("hub").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("parts"))
+    spokes = hubs.where("node <> hub").join(parts, "hub").select("node", "hub", F.pmod(F.xxhash64("node", F.lit(7)), F.col("parts")).cast("int").alias("part"))
+    return spokes.unionByName(parts.select(F.col("hub").alias("node"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+
+
+def _outside_units(clustered: DataFrame) -> DataFrame:
+    """``clustered`` (node, component, cluster) with the ``units`` in which texts outside the largest cluster meet all others."""
+    clusters = clustered.groupBy("component", "cluster").agg(F.count("*").alias("n"))
+    largest = clusters.groupBy("component").agg(F.max(F.struct("n", "cluster")).alias("largest"), F.sum("n").alias("n"))
+    sizes = largest.where("n > largest.n").select(
+        "component", F.col("largest.cluster").alias("main"), F.ceil(F.col("largest.n") / _BLOCK).cast("int").alias("inner"),
+        F.ceil((F.col("n") - F.col("largest.n")) / _BLOCK).cast("int").alias("outer"))
+    inside = F.col("cluster") == F.col("main")
+    own = F.pmod(F.xxhash64("node", F.lit(5)), F.when(inside, F.col("inner")).otherwise(F.col("outer"))).cast("int")
+    upto = lambda c: F.sequence(F.lit(0), F.col(c) - 1)
+    outside = F.concat(F.transform(upto("inner"), lambda k: F.concat_ws("+", F.col("own"), k)),
+                       F.transform(F.filter(upto("outer"), lambda k: k != F.col("own")), lambda k: F.concat_ws("-", F.least(k, "own"), F.greatest(k, "own"))))
+    return clustered.join(sizes, "component").withColumn("own", own).select(
+        "node", "component", "cluster", F.when(inside, F.transform(upto("outer"), lambda k: F.concat_ws("+", k, F.col("own")))).otherwise(outside).alias("units"))
+
+
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, row_key, n_shingles, component_id, keeper_key) for every row of ``docs`` (doc_id, text).
 
@@ -162,20 +208,22 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     leaders = bands.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("other")).where("b <> other")
     families = connected_components(bands.join(leaders, "bucket").select(F.col("node").alias("a"), "b"))
 
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node", F.lit(5)), F.col("blocks")).cast("int")
-    units = F.when(F.col("blocks") == 1, F.array(F.lit("0"))).otherwise(F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != own), lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own))))
-    members = (families.join(blocks, "component").join(classes.select("node", "n_shingles", "sketch"), "node")
-               .select(F.col("node").alias("row_key"), "n_shingles", "sketch", "component", units.alias("units")))
-    texts = _keyed(docs).join(members, "row_key").dropDuplicates(["row_key"])
+    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
+    families = checkpointed(families.join(sizes, "component").join(classes.select("node", "n_shingles", "sketch"), "node"))
+    texts = checkpointed(_keyed(docs).withColumnRenamed("row_key", "node").join(families.select("node"), "node").dropDuplicates(["node"]).select("node", "text"))
+    small, large = families.where(F.col("n") <= _BLOCK), families.where(F.col("n") > _BLOCK)
 
-    def verify(unit: pa.Table) -> pa.Table:
-        found = _links(unit, size, percent)
+    def table(found: list[tuple[int, int]]) -> pa.Table:
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    links = (texts.select(F.col("row_key").alias("node"), "n_shingles", "sketch", "text", "component", F.explode("units").alias("unit"))
-             .groupBy("component", "unit").applyInArrow(verify, "a long, b long"))
+    stars = _star_units(_hubs(bands, large)).join(texts, "node").groupBy("hub", "part")
+    star_links = checkpointed(stars.applyInArrow(lambda key, unit: table(_hub_links(key[0].as_py(), unit, size, percent)), "a long, b long"))
+    clusters = connected_components(star_links).withColumnRenamed("component", "cluster")
+    clustered = large.select("node", "component").join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    dealt = small.select("node", "component", F.col("node").alias("cluster"), F.array(F.lit("")).alias("units")).unionByName(_outside_units(clustered))
+    units = (dealt.join(families.select("node", "n_shingles", "sketch"), "node").join(texts, "node")
+             .withColumn("unit", F.explode("units")).drop("units").groupBy("component", "unit"))
+    links = star_links.unionByName(units.applyInArrow(lambda unit: table(_links(unit, size, percent)), "a long, b long"))
     linked = connected_components(links)
     labelled = classes.select("set_id", "first", "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
