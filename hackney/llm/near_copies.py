@@ -216,14 +216,18 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def table(found: list[tuple[int, int]]) -> pa.Table:
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    stars = _star_units(_hubs(bands, large)).join(texts, "node").groupBy("hub", "part")
-    star_links = checkpointed(stars.applyInArrow(lambda key, unit: table(_hub_links(key[0].as_py(), unit, size, percent)), "a long, b long"))
-    clusters = connected_components(star_links).withColumnRenamed("component", "cluster")
-    clustered = large.select("node", "component").join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
-    dealt = small.select("node", "component", F.col("node").alias("cluster"), F.array(F.lit("")).alias("units")).unionByName(_outside_units(clustered))
+    dealt = small.select("node", "component", F.col("node").alias("cluster"), F.array(F.lit("")).alias("units"))
+    star_links = None
+    if not large.isEmpty():
+        stars = _star_units(_hubs(bands, large)).join(texts, "node").groupBy("hub", "part")
+        star_links = checkpointed(stars.applyInArrow(lambda key, unit: table(_hub_links(key[0].as_py(), unit, size, percent)), "a long, b long"))
+        # A node has one hub at most, and texts with the same hub are connected through it.
+        clustered = large.select("node", "component").join(star_links.select(F.col("a").alias("node"), F.col("b").alias("cluster")), "node", "left")
+        dealt = dealt.unionByName(_outside_units(clustered.withColumn("cluster", F.coalesce("cluster", "node"))))
     units = (dealt.join(families.select("node", "n_shingles", "sketch"), "node").join(texts, "node")
              .withColumn("unit", F.explode("units")).drop("units").groupBy("component", "unit"))
-    links = star_links.unionByName(units.applyInArrow(lambda unit: table(_links(unit, size, percent)), "a long, b long"))
+    links = units.applyInArrow(lambda unit: table(_links(unit, size, percent)), "a long, b long")
+    links = links if star_links is None else links.unionByName(star_links)
     linked = connected_components(links)
     labelled = classes.select("set_id", "first", "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
