@@ -60,9 +60,3 @@ def run_delivery(spark: SparkSession, tables_dir: str, state_dir: str | None = N
 def deliver_rides_once(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typed rows of every valid trip message, without redelivered ones."""
     return run_delivery(spark, tables_dir, state_dir).read_all("rides", DECODED_SCHEMA)
-
-
-# SQL statement over the decoded messages ``decoded`` (with their ``value``), for checks.
-FIRST_DELIVERIES_SQL = """
-SELECT * EXCLUDE (value) FROM decoded
-QUALIFY row_number() OVER (PARTITION BY topic, partition, value ORDER BY "offset") = 1"""
