@@ -6,8 +6,9 @@ committed (the batch failed half way) is never read; a micro-batch replayed
 after a restart finds its commit entry and is skipped, so replays change
 nothing.  Nothing is ever overwritten or deleted.
 
-Looking up one batch reads only that batch's entry, so the cost of a
-micro-batch does not grow with the number of batches before it.
+Entries lie in folders of a thousand batches.  Looking up one batch lists one
+folder and reads one entry, so the cost of a micro-batch does not grow with the
+number of batches before it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+_FOLDER_BATCHES = 1000
+
 COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False),
                             StructField("name", StringType(), False),
                             StructField("path", StringType(), False)])
@@ -30,6 +33,10 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
+        self.last: int | None = None
+
+    def _entry_path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.log}/{batch_id // _FOLDER_BATCHES:06d}/batch={batch_id:09d}-{attempt}"
 
     def _read_log(self, pattern: str) -> list[tuple[int, str, str]]:
         try:
@@ -42,10 +49,10 @@ class BatchStore:
 
     def entry(self, batch_id: int) -> dict[str, str]:
         """Tables committed by one batch, by name (empty when not committed)."""
-        return {n: p for _, n, p in self._read_log(f"{self.log}/batch={batch_id:09d}-*")}
+        return {n: p for _, n, p in self._read_log(self._entry_path(batch_id, "*"))}
 
     def commits(self) -> list[tuple[int, str, str]]:
-        return self._read_log(self.log)
+        return self._read_log(f"{self.log}/*/batch=*")
 
     def is_committed(self, batch_id: int) -> bool:
         return bool(self.entry(batch_id))
@@ -57,8 +64,13 @@ class BatchStore:
         """Path of ``name`` from the newest committed batch before ``before``.
 
         Batches commit in order, so the previous batch is tried first; only
-        when it is missing is the whole log read.
+        when it is missing is the whole log read.  Without ``before``, the
+        search starts at the last batch that this store committed itself.
         """
+        if before is None and self.last is not None:
+            before = self.last + 1
+            while self.is_committed(before):
+                before += 1
         if before is not None and before > 0:
             prev = self.entry(before - 1)
             if name in prev:
@@ -88,4 +100,5 @@ class BatchStore:
             df.write.format((formats or {}).get(name, "parquet")).save(path)
             written.append((batch_id, name, path))
         (self.spark.createDataFrame(written, COMMIT_SCHEMA).coalesce(1)
-         .write.parquet(f"{self.log}/batch={batch_id:09d}-{attempt}"))
+         .write.parquet(self._entry_path(batch_id, attempt)))
+        self.last = batch_id

@@ -13,7 +13,9 @@ the active state, once every partition has moved 360 s past its end.
 
 State lives in a :class:`~hackney.streaming.state.BatchStore`: per batch the
 active windows, the closed windows, the per-partition high marks and the
-updated windows published as JSON messages.
+updated windows published as JSON messages.  A batch reads only the tables of
+the batch before it.  Closed windows are read again only when rides of a log
+partition that joined late fall into them.
 """
 
 from __future__ import annotations
@@ -72,7 +74,8 @@ def _sums_schema(spec: WindowSpec) -> StructType:
 def _marks_schema(spec: WindowSpec) -> StructType:
     return StructType([StructField("topic", StringType(), True),
                        StructField("partition", IntegerType(), True),
-                       StructField("max_time", spec.time_type, True)])
+                       StructField("max_time", spec.time_type, True),
+                       StructField("closed_to", spec.time_type, True)])
 
 
 def _seconds(n: int) -> Column:
@@ -139,14 +142,14 @@ class WindowStatsStream:
         marks_prev = store.read_latest("marks", _marks_schema(spec), before=batch_id)
         if spec.late_rule:
             ev = prefix_max_before(ev, ["topic", "partition"], "offset", "_t", "_m_batch")
-            prev = F.broadcast(marks_prev.withColumnRenamed("max_time", "_m_prev"))
+            prev = F.broadcast(marks_prev.select("topic", "partition", F.col("max_time").alias("_m_prev")))
             ev = ev.join(prev, ["topic", "partition"], "left")
             high = F.greatest(F.col("_m_batch"), F.col("_m_prev"))
             window_end = F.col("window_start") + _seconds(WINDOW_SECONDS)
             ev = ev.where(high.isNull() | (window_end > high - _seconds(EXPIRY_SECONDS)))
         marks = (marks_prev.unionByName(
-            events.groupBy("topic", "partition").agg(F.max("_t").alias("max_time")))
-            .groupBy("topic", "partition").agg(F.max("max_time").alias("max_time")))
+            events.groupBy("topic", "partition").agg(F.max("_t").alias("max_time")), allowMissingColumns=True)
+            .groupBy("topic", "partition").agg(F.max("max_time").alias("max_time"), F.max("closed_to").alias("closed_to")))
         partial = _partials(_keyed(ev, spec, self.zones), spec)
         active_prev = store.read_latest("active", _sums_schema(spec), before=batch_id)
         merged = _merge(active_prev.unionByName(partial.select(*_sums_schema(spec).fieldNames())), spec)
@@ -158,19 +161,27 @@ class WindowStatsStream:
         else:
             threshold = F.lit(low_mark).cast(spec.time_type) - _seconds(EXPIRY_SECONDS)
             closing = (F.col("window_start") + _seconds(WINDOW_SECONDS)) <= threshold
+            marks = marks.withColumn("closed_to", F.greatest("closed_to", threshold))
         touched = merged.join(partial.select("window_start", spec.key), ["window_start", spec.key], "left_semi")
-        # Another log partition may bring rides for a window that is closed already: publish them with its earlier ones.
-        oldest = touched.agg(F.date_format(F.min("window_start"), "yyyy-MM-dd HH:mm:ss")).first()[0]
-        earlier = (store.read_all("closed", _sums_schema(spec)).where(F.col("window_start") >= F.lit(oldest).cast(spec.time_type))
-                   .join(touched.select("window_start", spec.key), ["window_start", spec.key], "left_semi")
-                   .select(*_sums_schema(spec).fieldNames()))
-        whole = _merge(touched.select(*_sums_schema(spec).fieldNames()).unionByName(earlier), spec)
+        whole = self._with_closed_parts(touched.select(*_sums_schema(spec).fieldNames()), marks_prev)
         tables = {"active": merged.where(~closing), "closed": merged.where(closing), "marks": marks,
                   "updates": publishable(moments(whole, spec), spec), "current": newest_windows(merged, spec)}
         store.commit(batch_id, tables, {"updates": "json"})
         merged.unpersist()
         events.unpersist()
 
+    def _with_closed_parts(self, touched: DataFrame, marks: DataFrame) -> DataFrame:
+        """``touched`` windows, those closed by an earlier batch together with their earlier rides."""
+        window_end = F.col("window_start") + _seconds(WINDOW_SECONDS)
+        late = touched.where(window_end <= marks.select(F.max("closed_to")).scalar())
+        oldest = late.agg(F.date_format(F.min("window_start"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+        if oldest is None:
+            return touched
+        earlier = (self.store.read_all("closed", _sums_schema(self.spec))
+                   .where(F.col("window_start") >= F.lit(oldest).cast(self.spec.time_type))
+                   .join(late.select("window_start", self.spec.key), ["window_start", self.spec.key], "left_semi"))
+        return _merge(touched.unionByName(earlier), self.spec)
+
     def start(self, max_files_per_trigger: int | None = None, trigger_seconds: int | None = None) -> StreamingQuery:
         """Start the stream: over all available messages, or live with a batch every ``trigger_seconds``."""
         stream = stream_messages(self.spark, self.tables_dir, max_files_per_trigger)

@@ -42,7 +42,9 @@ def split_tables(src, dst, parts=3):
     step = math.ceil(len(rows) / parts)
     for i in range(parts):
         chunk = rows[i * step:(i + 1) * step]
-        pq.write_table(pa.Table.from_pylist(chunk, schema=table.schema), os.path.join(folder, f"part-{i}.parquet"))
+        part = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist(chunk, schema=table.schema), part)
+        os.utime(part, (1_600_000_000 + i, 1_600_000_000 + i))  # a file stream reads the oldest file first
 
 
 def _check_windows(got_rows, expected, key):
@@ -110,6 +112,19 @@ def test_window_stats_over_several_batches_and_restart(spark, medium, tmp_path):
     _check_windows(again.final().collect(), expected, "borough")
 
 
+def test_a_batch_reads_only_the_state_of_the_batch_before(spark, medium, tmp_path, monkeypatch):
+    tables = str(tmp_path / "tables")
+    split_tables(medium, tables, parts=5)
+    stream = W.WindowStatsStream(spark, tables, W.BY_BOROUGH, str(tmp_path / "state"))
+    read_log, entries = stream.store._read_log, []
+    monkeypatch.setattr(stream.store, "_read_log", lambda pattern: entries.append(read_log(pattern)) or entries[-1])
+    monkeypatch.setattr(stream.store, "read_all", lambda *args, **kwargs: pytest.fail("read the state of all batches"))
+    stream.run(max_files_per_trigger=1)
+    assert len(entries) > 5 and all(len({batch for batch, _, _ in found}) <= 1 for found in entries)
+    assert stream.current().count() > 0
+    assert all(len({batch for batch, _, _ in found}) <= 1 for found in entries)
+
+
 def _last_n(path, n):
     zones = _zones(path)
     per = {}
