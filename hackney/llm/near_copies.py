@@ -157,12 +157,20 @@ def _links(unit: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _hubs(bands: DataFrame, nodes: DataFrame) -> DataFrame:
+def _bands(nodes: DataFrame) -> DataFrame:
+    """(node, bucket): a key for each band of registers of every node's sketch."""
+    width = 2 * BAND_SIZE
+    keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", b * width + 1, width)) for b in range(BANDS)])
+    return nodes.select("node", F.explode(keys).alias("bucket"))
+
+
+def _hubs(nodes: DataFrame) -> DataFrame:
     """(node, hub): for each of ``nodes`` the text of its bands that shares the most bands with others."""
-    bands = bands.join(nodes.select("node"), "node")
-    shared = bands.join(bands.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("shared"))
-    centres = bands.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("hub"))
-    return bands.join(centres, "bucket").groupBy("node").agg(F.max("hub").alias("hub")).select("node", F.col("hub.node").alias("hub"))
+    bands = _bands(nodes)
+    shared = bands.join(bands.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("shared"), F.collect_list("bucket").alias("buckets"))
+    ranked = shared.select("node", "shared", F.explode("buckets").alias("bucket"))
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("hub"))
+    return ranked.join(centres, "bucket").groupBy("node").agg(F.max("hub").alias("hub")).select("node", F.col("hub.node").alias("hub"))
 
 
 def _star_units(hubs: DataFrame) -> DataFrame:
@@ -202,9 +210,7 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     classes = checkpointed(sketched.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).withColumn("node", F.col("first.row_key")))
-    width = 2 * BAND_SIZE
-    keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", b * width + 1, width)) for b in range(BANDS)])
-    bands = classes.select("node", F.explode(keys).alias("bucket"))
+    bands = _bands(classes)
     leaders = bands.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("other")).where("b <> other")
     families = connected_components(bands.join(leaders, "bucket").select(F.col("node").alias("a"), "b"))
 
@@ -219,7 +225,7 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     dealt = small.select("node", "component", F.col("node").alias("cluster"), F.array(F.lit("")).alias("units"))
     star_links = None
     if not large.isEmpty():
-        stars = _star_units(_hubs(bands, large)).join(texts, "node").groupBy("hub", "part")
+        stars = _star_units(_hubs(large)).join(texts, "node").groupBy("hub", "part")
         star_links = checkpointed(stars.applyInArrow(lambda key, unit: table(_hub_links(key[0].as_py(), unit, size, percent)), "a long, b long"))
         # A node has one hub at most, and texts with the same hub are connected through it.
         clustered = large.select("node", "component").join(star_links.select(F.col("a").alias("node"), F.col("b").alias("cluster")), "node", "left")

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from hackney.llm import near_copies
 from hackney.llm.components import connected_components
 from hackney.llm.near_copies import drop_near_copies, group_near_copies
 from hackney.llm.nearest import nearest_vectors
@@ -32,8 +33,9 @@ def test_components_of_a_chain_a_star_and_nothing(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
-def test_near_copies_equal_all_pairs(spark, size, percent):
+@pytest.mark.parametrize("size, percent, block", [(3, 85, 256), (5, 80, 256), (5, 80, 8)])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(near_copies, "_BLOCK", block)  # families of more texts are compared through their central texts
     rng = random.Random(size)
     texts = [None, "", "  ", "one", "one", "One", "one two"]
     for base in range(6):
