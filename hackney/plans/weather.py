@@ -56,8 +56,8 @@ def trip_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ends = None
     for s in SERVICES:
-        for table, _ in s.layouts:
-            found = read_table(spark, tables_dir, table).agg(F.min(s.pickup).alias("first"), F.max(s.pickup).alias("last"))
+        for table, layout in s.layouts:
+            found = read_table(spark, tables_dir, table, layout).agg(F.min(s.pickup).alias("first"), F.max(s.pickup).alias("last"))
             ends = found if ends is None else ends.unionByName(found)
     span = ends.agg(F.year(round_to_hour(F.min("first"))).alias("first"), F.year(round_to_hour(F.max("last"))).alias("last"))
     # The next year's New Year's Day can make 31 December a holiday.

@@ -7,10 +7,15 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 # Upper bound on rows per written file, so one hot partition value (a busy
 # year) is spread over several files instead of one huge file.
@@ -90,3 +95,40 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.option("header", "true").option("nullValue", "\0").option("emptyValue", "")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .schema(schema).csv(path))
+
+
+def read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from headed CSV files of any origin, in the file or folder ``path``.
+
+    Columns are found by their exact header name in each file, in whatever order
+    the files have them; a column that a file lacks is NULL there.  Text fields
+    may be quoted, with quotes inside them doubled, and may hold commas and line
+    breaks.  An empty field is NULL.  Whole numbers may be written ``1`` or
+    ``1.0``; a value that doesn't fit its column's type is NULL.  Only the first
+    line of each file is read ahead.
+    """
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+
+    def header(file: str) -> tuple[str, ...]:
+        first = spark.read.text(file).first()
+        return tuple(next(csv.reader([first["value"].removeprefix("\ufeff")]))) if first else ()
+
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(16) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            layouts[names].append(file)
+    out = spark.createDataFrame([], schema)
+    for names, same in layouts.items():
+        if not names:
+            continue
+        text = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        rows = (spark.read.schema(text).option("header", "true").option("multiLine", "true").option("escape", '"')
+                .option("nullValue", "\0").option("emptyValue", "").csv(same))
+        cols = []
+        for f in schema.fields:
+            c = F.col(f"c{names.index(f.name)}") if f.name in names else F.lit(None).cast("string")
+            if isinstance(f.dataType, IntegralType):
+                c = c.try_cast("decimal(38,6)")
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+        out = out.unionByName(rows.select(*cols))
+    return out

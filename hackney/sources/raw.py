@@ -1,33 +1,20 @@
-"""Readers for raw text layouts that feed the tables: weather downloads,
-snapshot exports, and SQL views over a tables folder."""
+"""Snapshot exports read back as a table, and SQL views over a tables folder."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.functions.numeric import nan_to_null
-from hackney.sources.dimensions import WEATHER_MEASURES
-from hackney.sources.tables import table_path
+from hackney.sources.dimensions import read_weather
+from hackney.sources.tables import read_table
+from hackney.sources.trips import SERVICES
 
 TABLES = ("yellow_trips", "yellow_trips_legacy", "green_trips", "fhv_trips", "hvfhv_trips",
           "taxi_zones", "zone_shapes", "amenities", "weather_hourly", "ride_messages")
 
 
-def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly weather from a download whose CSV header follows preamble lines.
-
-    The header carries units (``rain (mm)``); the preamble describes the
-    location.  Only lines starting with a timestamp are data, so the file
-    is read as text, those lines are kept and parsed with ``from_csv``.
-    """
-    ddl = "time STRING, " + ", ".join(f"{m} DOUBLE" for m in WEATHER_MEASURES)
-    lines = spark.read.text(path).where(F.col("value").rlike(r"^\d{4}-\d{2}-\d{2}T?\s?\d{2}:\d{2}"))
-    parsed = lines.select(F.from_csv("value", ddl).alias("r")).select("r.*")
-    return parsed.select(F.to_timestamp_ntz(F.regexp_replace("time", "T", " ")).alias("time"),
-                         *WEATHER_MEASURES)
-
-
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """Rolling-statistics lines ``mean,<TAB>std`` below ``root``, numbered from 0 per key and metric.
 
@@ -43,13 +30,25 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Expose every input table as a temporary view, for ad-hoc ``spark.sql`` queries."""
+    """Expose every input table as a temporary view, for ad-hoc ``spark.sql`` queries.
+
+    Trips delivered as CSV and downloaded weather files give views with the
+    columns that the library reads.
+    """
+    layouts = {table: layout for service in SERVICES for table, layout in service.layouts}
     names = []
     for name in TABLES:
-        try:
-            spark.read.parquet(table_path(tables_dir, name)).createOrReplaceTempView(name)
-            names.append(name)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
+        readers = [lambda: read_table(spark, tables_dir, name)]
+        if name in layouts:
+            readers.append(lambda: read_table(spark, tables_dir, name, layouts[name]))
+        if name == "weather_hourly":
+            readers.append(lambda: read_weather(spark, tables_dir))
+        for read in readers:
+            try:
+                read().createOrReplaceTempView(name)
+                names.append(name)
+                break
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
     return names
