@@ -12,15 +12,22 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hackney.functions.time import hour_start
+from hackney.functions.time import hour_start, year_range_filter
 from hackney.plans.cleaning import TYPED_TRIPS_SQL, unified_trips
 from hackney.plans.weather import calendar, hourly_weather_table
 from hackney.sources.dimensions import WEATHER_MEASURES, read_zones
 
 
-def rides_by_borough(spark: SparkSession, tables_dir: str, period: Column, name: str) -> DataFrame:
-    """Cleaned rides of all services per pickup borough and ``period``; unlisted zones are left out."""
-    per_zone = (unified_trips(spark, tables_dir).groupBy(F.col("pu_location_id").alias("LocationID"), period.alias(name))
+def rides_by_borough(spark: SparkSession, tables_dir: str, period: Column, name: str,
+                     years: tuple[int, int] | None = None) -> DataFrame:
+    """Cleaned rides of all services per pickup borough and ``period``; unlisted zones are left out.
+
+    ``years`` are the first and last pickup year to read; without them all are read.
+    """
+    trips = unified_trips(spark, tables_dir)
+    if years:
+        trips = trips.where(year_range_filter("pickup_datetime", *years))
+    per_zone = (trips.groupBy(F.col("pu_location_id").alias("LocationID"), period.alias(name))
                 .agg(F.count(F.lit(1)).alias("rides")))
     zones = read_zones(spark, tables_dir).select("LocationID", F.col("Borough").alias("borough"))
     return per_zone.join(zones, "LocationID").groupBy("borough", name).agg(F.sum("rides").alias("rides"))
@@ -101,8 +108,7 @@ def forecast_borough_demand(spark: SparkSession, tables_dir: str, year: int = 20
     only reported.  Both tables have one row per borough and hour.
     """
     boroughs = read_zones(spark, tables_dir).select(F.col("Borough").alias("borough")).distinct()
-    counts = rides_by_borough(spark, tables_dir, hour_start("pickup_datetime"), "hour").where(
-        F.year("hour").between(year - 2, year)).persist()
+    counts = rides_by_borough(spark, tables_dir, hour_start("pickup_datetime"), "hour", (year - 2, year)).persist()
     before, last, target = (_year_of_hours(boroughs, y).join(counts, ["borough", "hour"], "left").fillna(0, ["rides"])
                             for y in (year - 2, year - 1, year))
     weather, holidays = hourly_weather_table(spark, tables_dir), calendar(spark)

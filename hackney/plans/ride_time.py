@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hackney.functions.time import year_range_filter
 from hackney.plans.cleaning import unified_trips
 from hackney.sources.dimensions import read_zones
 
@@ -57,7 +58,7 @@ def predict_trip_minutes(spark: SparkSession, tables_dir: str, year: int = 2024)
     """
     rides = _timed(unified_trips(spark, tables_dir), read_zones(spark, tables_dir))
     past = rides.where(F.col("dropoff_datetime") < F.lit(datetime(year, 1, 1)).cast("timestamp_ntz"))
-    new = rides.where(F.col("year") == year)
+    new = rides.where(year_range_filter("pickup_datetime", year, year))
     keys = list(dict.fromkeys(c for step in STEPS for c in step))
     forecast = expected_minutes(past, new.select(*keys).distinct())
     return new.join(forecast, keys).select("service", "pickup_datetime", "pu_location_id", "do_location_id", "minutes", "predicted_minutes")
