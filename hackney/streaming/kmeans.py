@@ -72,10 +72,11 @@ def first_centres(rides: DataFrame, clusters: int) -> Centres:
 
 def _with_nearest(rides: DataFrame, centres: Centres, slack: float) -> DataFrame:
     """Add each ride's nearest centre (ties to the lower number), and whether another may be nearer once centres have moved by ``slack``."""
-    squares = [sum((F.col(f) - F.lit(float(x))) ** 2 for f, x in zip(FEATURES, position)) for position in centres.positions]
-    ranked = F.array_sort(F.array(*[F.struct(s.alias("square"), F.lit(i).alias("centre")) for i, s in enumerate(squares)]))
-    lead = F.sqrt(F.get("ranked", F.lit(1))["square"]) - F.sqrt(F.get("ranked", F.lit(0))["square"])
-    return rides.withColumn("ranked", ranked).select("*", F.get("ranked", F.lit(0))["centre"].alias("centre"), (lead <= 2 * slack).alias("open"))
+    squares = ", ".join(" + ".join(f"power({f} - {float(x)!r}D, 2)" for f, x in zip(FEATURES, position)) for position in centres.positions)
+    # Generated once a ride, so that a filter on what follows doesn't compute the distances again.
+    ranked = rides.selectExpr("*", f"explode(array(array({squares}))) AS squares").selectExpr("*", "sort_array(squares) AS ordered")
+    return ranked.selectExpr(*rides.columns, "array_position(squares, ordered[0]) - 1 AS centre",
+                             f"sqrt(get(ordered, 1)) - sqrt(ordered[0]) <= {2 * slack!r}D AS open")
 
 
 def update_centres(rides: DataFrame, centres: Centres, updates: int, rides_per_update: int) -> list[Centres]:
@@ -85,7 +86,7 @@ def update_centres(rides: DataFrame, centres: Centres, updates: int, rides_per_u
     span, slack = 1, 0.05
     while len(found) < updates:
         begin, end = len(found), min(len(found) + span, updates)
-        near = _with_nearest(rides.where((F.col("stretch") >= begin) & (F.col("stretch") < end)), centres, slack)
+        near = _with_nearest(rides.where((F.col("seq") >= begin * rides_per_update) & (F.col("seq") < end * rides_per_update)), centres, slack)
         most = max(_OPEN_RIDES, rides_per_update) + 1
         single = near.where("open").select("stretch", "seq", *FEATURES).orderBy("seq").limit(most).collect()
         complete = end if len(single) < most else single[-1]["stretch"]
@@ -137,7 +138,8 @@ class OnlineKMeansStream:
                  .select(F.lit(batch_id).cast("long").alias("read"), "partition", "offset", "pickup_datetime", *[F.col(f).cast("double") for f in FEATURES])
                  .dropna(subset=list(FEATURES)))
         waiting = self.store.read_latest("waiting", RIDE_SCHEMA, before=batch_id)
-        numbered = number_rows(waiting.unionByName(rides), list(ARRIVAL))
+        # Every pass reads a range of ``seq``; kept in memory or on local disk, it is numbered once.
+        numbered = number_rows(waiting.unionByName(rides), list(ARRIVAL)).persist()
         model = self.store.read_latest("model", MODEL_SCHEMA, before=batch_id).collect()
         done = model[0]["batch_no"] if model else 0
         updates = numbered.count() // self.rides_per_update
@@ -152,6 +154,7 @@ class OnlineKMeansStream:
             "batches": self.spark.createDataFrame(made, MODEL_SCHEMA),
             "model": self.spark.createDataFrame(made[-1:] or [tuple(m) for m in model], MODEL_SCHEMA),
             "waiting": numbered.where(F.col("seq") >= updates * self.rides_per_update).select(*RIDE_SCHEMA.fieldNames())})
+        numbered.unpersist()
 
     def publish(self) -> None:
         """Send every version of the centres that the topic doesn't hold yet, as one file that appears as a whole."""
@@ -165,7 +168,7 @@ class OnlineKMeansStream:
         """The messages sent so far."""
         return read_if_written(self.spark, self.topic, CENTROID_MESSAGE_SCHEMA)
 
-    def run(self, max_files_per_trigger: int | None = 1, trigger_seconds: int | None = None) -> OnlineKMeansStream:
+    def run(self, max_files_per_trigger: int | None = None, trigger_seconds: int | None = None) -> OnlineKMeansStream:
         """Use all available rides, or keep going live every ``trigger_seconds``."""
         stream = stream_messages(self.spark, self.tables_dir, max_files_per_trigger)
         start_batches(stream, self.process, f"{self.state_dir}/checkpoint", trigger_seconds).awaitTermination()

@@ -48,16 +48,16 @@ DECODED_COLUMNS = ("topic", "partition", "offset", "pickup_datetime", "dropoff_d
                    "pu_location_id", "do_location_id", "trip_distance", "fare_amount",
                    "passenger_count", "payment_type", "source")
 
-_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def parse_wall_clock(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a timestamp without zone; NULL otherwise."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TS_PATTERN, i).try_cast("int")
+    def part(start: int, length: int = 2) -> Column:
+        return F.substring(text, start, length).try_cast("int")
 
     return F.when(text.rlike(_TS_PATTERN), F.try_make_timestamp_ntz(
-        part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(16,6)")))
+        part(1, 4), part(6), part(9), part(12), part(15), part(18).cast("decimal(16,6)")))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,9 +106,11 @@ def decode(messages: DataFrame) -> DataFrame:
     # because the yellow topic sends it for missing passenger counts.
     # Read as the only element of an array, text after the object makes it invalid.
     listed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
-    j = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     yellow = F.col("topic") == YELLOW_TOPIC
-    parsed = messages.withColumn("_j", j)
+    # As a generated column the payload is parsed once a message. A filter on a computed
+    # column would be moved below it and parse the text again for every field it looks at.
+    parsed = (messages.select("*", F.explode_outer(F.array(listed)).alias("_listed"))
+              .withColumn("_j", F.when(F.size("_listed") == 1, F.get("_listed", F.lit(0)))))
     pickup = parse_wall_clock(F.col("_j.pickup_datetime"))
     dropoff = parse_wall_clock(F.col("_j.dropoff_datetime"))
     out = parsed.select(

@@ -236,6 +236,16 @@ def test_online_kmeans_equals_the_plain_sequence_across_restarts(spark, tmp_path
         assert np.allclose([json.loads(m.value)["centroids"] for m in sent], expected, rtol=1e-9)
 
 
+def test_a_backlog_of_many_files_is_read_at_once(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rides = np.column_stack([rng.gamma(2, 2, 400), rng.gamma(3, 5, 400), rng.integers(1, 6, 400)]).round(2).tolist()
+    for first in range(0, 400, 80):
+        _ride_log(tmp_path / "ride_messages.parquet", rides[first:first + 80], first)
+    stream = K.OnlineKMeansStream(spark, str(tmp_path), str(tmp_path / "state"), rides_per_update=50).run()
+    assert len(stream.store.paths("model")) == 1
+    assert np.allclose([r.centroids for r in stream.centroids().collect()], _kmeans_expected(rides, 50, 8), rtol=1e-9)
+
+
 def test_centres_stay_exact_when_few_open_rides_fit_a_pass(spark, monkeypatch):
     monkeypatch.setattr(K, "_OPEN_RIDES", 50)
     rng = np.random.default_rng(4)
@@ -282,6 +292,12 @@ def test_window_stats_do_not_depend_on_session_zone(spark, small):
     assert got == expected
 
 
+def test_payloads_are_parsed_once(spark, small):
+    from hackney.streaming.messages import YELLOW_TOPIC, read_messages, valid_trips
+    plan = valid_trips(read_messages(spark, small), YELLOW_TOPIC)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_decode_rejects_what_is_not_json(spark):
     from hackney.streaming.messages import MESSAGE_SCHEMA, decode
     ok = '{"pickup_datetime": "2021-01-01 00:00:00", "dropoff_datetime": "2021-01-01 00:10:00", ' \
