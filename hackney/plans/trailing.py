@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hackney.operators.trailing import trailing_window
 from hackney.sources.dimensions import read_zones
@@ -18,10 +17,6 @@ def trailing_stats_by_borough(spark: SparkSession, tables_dir: str, rows: int =
     last row equals the final state of the rolling-statistics stream.
     """
     trips = trips_with_key(read_messages(spark, tables_dir), BY_BOROUGH, read_zones(spark, tables_dir))
-    aggs = {"window_rows": F.count(F.lit(1))}
-    for m in METRICS:
-        aggs[f"mean_{m}"] = F.avg(m)
-        aggs[f"std_{m}"] = F.stddev_samp(m)
-    out = trailing_window(trips, "borough", "pickup_datetime", ["partition", "offset"], rows, aggs)
+    out = trailing_window(trips, "borough", "pickup_datetime", ["partition", "offset"], rows, {}, moments=METRICS)
     return out.select("partition", "offset", "borough", "window_rows",
                       *[f"{p}_{m}" for m in METRICS for p in ("mean", "std")])

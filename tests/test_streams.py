@@ -180,6 +180,35 @@ def test_trailing_window_with_hot_key(spark):
             assert (mean_v is None and not vals) or math.isclose(mean_v, sum(vals) / len(vals))
 
 
+def test_trailing_moments_equal_plain_ones_at_any_window_length(spark):
+    base = datetime(2021, 1, 1)
+    rng = np.random.default_rng(6)
+    # A large common part, which running sums of squares would not survive.
+    rows = [(k, base + timedelta(minutes=11 * i), i, None if i % 7 < 3 else 1e9 + float(rng.integers(0, 50)))
+            for k, n in (("hot", 90), ("cold", 4), (None, 13)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, offset long, v double")
+    for length, segment_rows in ((1, 1), (5, 5), (5, 17), (8, 20), (200, 200)):
+        out = trailing_window(df, "k", "ts", ["offset"], length, {"last": F.max("offset")}, segment_rows, moments=["v"])
+        got = {(r.k, r.offset): r for r in out.collect()}
+        assert len(got) == len(rows)
+        for k in ("hot", "cold", None):
+            mine = [r[3] for r in rows if r[0] == k]
+            for i in range(len(mine)):
+                frame = mine[max(0, i - length + 1):i + 1]
+                values = [v for v in frame if v is not None]
+                r = got[(k, i)]
+                assert (r.window_rows, r.last) == (len(frame), i)
+                assert r.mean_v is None if not values else math.isclose(r.mean_v, np.mean(values), rel_tol=1e-12)
+                assert r.std_v is None if len(values) < 2 else math.isclose(r.std_v, np.std(values, ddof=1), rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_trailing_stats_do_not_walk_through_every_window(spark, small):
+    from hackney.plans.trailing import trailing_stats_by_borough
+    plan = trailing_stats_by_borough(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RowFrame, -999, currentrow$())" not in plan
+    assert "specifiedwindowframe(RowFrame, unboundedpreceding$(), currentrow$())" in plan
+
+
 def _kmeans_expected(x, size, clusters):
     """Centres after each stretch of ``size`` rides, one ride at a time."""
     different = list(dict.fromkeys(map(tuple, x[:size])))[:clusters]
